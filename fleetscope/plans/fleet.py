@@ -10,6 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetscope.operators import capacity as cap
+from fleetscope.operators import checks as ck
+from fleetscope.operators import findings as fd
+from fleetscope.operators import locks as lk
+from fleetscope.operators import settings as st
 from fleetscope.operators import slowlog as sl
 from fleetscope.tables import Telemetry
 
@@ -97,3 +102,249 @@ def slow_query_regressions(spark: SparkSession, data_dir: str, start=REPORT_STAR
 def fleet_heavy_shapes(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The most frequent statement shapes over the whole fleet and span."""
     return sl.fleet_heavy_shapes(sl.distinct_rows(Telemetry(spark, data_dir).raw("slow_queries")), k)
+
+
+# --- capacity -----------------------------------------------------------------
+
+def _catalog(spark: SparkSession, data_dir: str):
+    t = Telemetry(spark, data_dir)
+    return t.table_catalog, t.capture_runs
+
+
+def schema_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data and index MiB per schema per catalogue capture."""
+    return cap.schema_sizes(*_catalog(spark, data_dir))
+
+
+def engine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables per table type and engine per catalogue capture."""
+    return cap.engine_counts(*_catalog(spark, data_dir))
+
+
+def size_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base-table total, data and index GiB with shares per catalogue capture."""
+    return cap.size_summary(*_catalog(spark, data_dir))
+
+
+def innodb_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """InnoDB base-table sizes and shares per catalogue capture."""
+    return cap.engine_sizes(*_catalog(spark, data_dir), "innodb")
+
+
+def myisam_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MyISAM base-table sizes and shares per catalogue capture."""
+    return cap.engine_sizes(*_catalog(spark, data_dir), "myisam")
+
+
+def largest_tables(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The n largest tables per catalogue capture."""
+    return cap.largest_tables(*_catalog(spark, data_dir), n)
+
+
+def capacity_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base-table growth per instance between its first and last catalogue."""
+    return cap.capacity_growth(*_catalog(spark, data_dir))
+
+
+def fleet_engine_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleet-wide tables and bytes per engine from each instance's latest catalogue."""
+    return cap.fleet_engine_mix(*_catalog(spark, data_dir))
+
+
+def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables added or dropped between consecutive catalogues of an instance."""
+    return cap.catalog_changes(*_catalog(spark, data_dir))
+
+
+# --- settings and checks ----------------------------------------------------------
+
+def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Telemetry(spark, data_dir)
+    return st.settings_snapshot(t.setting_lines, t.capture_runs)
+
+
+def settings_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variables and status maps per successful capture."""
+    return _snapshot(spark, data_dir)
+
+
+def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-second change of Threads_created between consecutive captures."""
+    return st.counter_rates(_snapshot(spark, data_dir))
+
+
+def restart_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Server restarts inferred from uptime."""
+    return st.restart_detection(_snapshot(spark, data_dir))
+
+
+def config_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variables changed between consecutive successful captures."""
+    return st.config_drift(_snapshot(spark, data_dir))
+
+
+def setting_line_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dump lines a snapshot cannot use as they stand."""
+    return st.setting_line_anomalies(Telemetry(spark, data_dir).setting_lines)
+
+
+def _snapshot_check(name: str):
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        return ck.snapshot_check(_snapshot(spark, data_dir), name)
+
+    run.__name__ = name
+    run.__doc__ = f"The {name.replace('_', ' ')} finding per successful capture."
+    return run
+
+
+status_summary = _snapshot_check("status_summary")
+check_aborted_connections = _snapshot_check("check_aborted_connections")
+check_max_connections = _snapshot_check("check_max_connections")
+check_slow_log = _snapshot_check("check_slow_log")
+check_binlog = _snapshot_check("check_binlog")
+check_durability = _snapshot_check("check_durability")
+check_temp_tables = _snapshot_check("check_temp_tables")
+check_table_cache = _snapshot_check("check_table_cache")
+check_query_cache = _snapshot_check("check_query_cache")
+check_sort_buffer = _snapshot_check("check_sort_buffer")
+check_join_buffer = _snapshot_check("check_join_buffer")
+check_open_files = _snapshot_check("check_open_files")
+
+
+def check_thread_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thread creation against the thread cache per successful capture."""
+    snap = _snapshot(spark, data_dir)
+    return ck.check_thread_cache(snap, st.counter_rates(snap))
+
+
+def check_deadlock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest deadlock section of the engine status per successful capture."""
+    t = Telemetry(spark, data_dir)
+    return ck.check_deadlock(t.capture_runs, t.engine_status)
+
+
+def deadlock_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct deadlocks per instance."""
+    return lk.deadlock_history(check_deadlock(spark, data_dir))
+
+
+# --- locks ------------------------------------------------------------------------
+
+def mdl_waiters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions waiting for a table metadata lock."""
+    return lk.mdl_waiters(Telemetry(spark, data_dir).session_snapshots)
+
+
+def mdl_blocked_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables that metadata-lock waiters wait on."""
+    return lk.mdl_blocked_tables(mdl_waiters(spark, data_dir))
+
+
+def _ages(t: Telemetry) -> DataFrame:
+    return lk.open_transaction_ages(t.open_transactions, t.session_snapshots, t.capture_runs)
+
+
+def open_transaction_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open transactions with session and age."""
+    return _ages(Telemetry(spark, data_dir))
+
+
+def check_row_locks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top row-lock blocker and its session per capture."""
+    t = Telemetry(spark, data_dir)
+    return lk.check_row_locks(t.capture_runs, t.lock_wait_edges, t.open_transactions, t.session_snapshots)
+
+
+def check_metadata_locks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metadata-lock waiter count and grade per capture."""
+    t = Telemetry(spark, data_dir)
+    return lk.check_metadata_locks(t.capture_runs, lk.mdl_waiters(t.session_snapshots))
+
+
+def _failed(t: Telemetry) -> DataFrame:
+    blocked = lk.mdl_blocked_tables(lk.mdl_waiters(t.session_snapshots))
+    return lk.mdl_failed_statements(t.perf_threads, t.perf_statements, blocked)
+
+
+def mdl_failed_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed statements that mention a table blocked by a metadata lock."""
+    return _failed(Telemetry(spark, data_dir))
+
+
+def _case_a(t: Telemetry) -> DataFrame:
+    return lk.mdl_long_transactions(lk.mdl_waiters(t.session_snapshots), _ages(t), t.capture_runs)
+
+
+def mdl_long_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case A: transactions older than the longest-waiting DDL."""
+    return _case_a(Telemetry(spark, data_dir))
+
+
+def mdl_other_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case B: open transactions of sessions that are not waiting."""
+    t = Telemetry(spark, data_dir)
+    return lk.mdl_other_transactions(t.open_transactions, t.session_snapshots)
+
+
+def _plan(t: Telemetry) -> DataFrame:
+    return lk.mdl_plan(
+        t.capture_runs, lk.mdl_waiters(t.session_snapshots), _case_a(t),
+        lk.mdl_other_transactions(t.open_transactions, t.session_snapshots), _failed(t),
+    )
+
+
+def mdl_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advised kill list per successful capture."""
+    return _plan(Telemetry(spark, data_dir))
+
+
+def mdl_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metadata-lock incident record per successful capture."""
+    t = Telemetry(spark, data_dir)
+    return lk.mdl_report(t.capture_runs, _plan(t), lk.mdl_waiters(t.session_snapshots), _ages(t), _failed(t))
+
+
+def lock_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root blockers of row-lock wait chains per capture."""
+    return lk.lock_chain_roots(Telemetry(spark, data_dir).lock_wait_edges)
+
+
+def long_transaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Oldest open transaction per instance and day."""
+    t = Telemetry(spark, data_dir)
+    return lk.long_transaction_history(_ages(t), t.capture_runs)
+
+
+def mdl_hotspot_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables most often blocked by metadata locks across the fleet."""
+    t = Telemetry(spark, data_dir)
+    return lk.mdl_hotspot_tables(lk.mdl_blocked_tables(lk.mdl_waiters(t.session_snapshots)), t.capture_runs)
+
+
+# --- health report ------------------------------------------------------------------
+
+def _findings(t: Telemetry, checks_wanted="all") -> DataFrame:
+    return fd.health_findings(t.capture_runs, t.setting_lines, t.table_catalog, t.engine_status,
+                              t.session_snapshots, t.open_transactions, t.lock_wait_edges, checks_wanted)
+
+
+def health_findings(spark: SparkSession, data_dir: str, checks_wanted="all") -> DataFrame:
+    """All 22 graded findings per capture, in item order."""
+    return _findings(Telemetry(spark, data_dir), checks_wanted)
+
+
+def health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One nested health report per capture."""
+    t = Telemetry(spark, data_dir)
+    return fd.health_report(_findings(t), t.capture_runs)
+
+
+def finding_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Severity changes per check between consecutive successful captures."""
+    return fd.finding_transitions(_findings(Telemetry(spark, data_dir)))
+
+
+def fleet_health_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instance and day: worst severities and the check firing most."""
+    t = Telemetry(spark, data_dir)
+    return fd.fleet_health_scoreboard(_findings(t), t.capture_runs)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetscope.operators import capacity as cap
 from fleetscope.operators import checks as ck
 from fleetscope.operators import findings as fd
+from fleetscope.operators import hosts as hs
 from fleetscope.operators import locks as lk
 from fleetscope.operators import settings as st
 from fleetscope.operators import slowlog as sl
@@ -348,3 +349,74 @@ def fleet_health_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per instance and day: worst severities and the check firing most."""
     t = Telemetry(spark, data_dir)
     return fd.fleet_health_scoreboard(_findings(t), t.capture_runs)
+
+
+# --- hosts --------------------------------------------------------------------------
+
+def _outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Telemetry(spark, data_dir).host_outputs
+
+
+def host_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kernel, OS family, CPU and memory facts per host capture."""
+    return hs.host_inventory(_outputs(spark, data_dir))
+
+
+def host_filesystems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mounted filesystems per host capture, sizes in bytes."""
+    return hs.host_filesystems(_outputs(spark, data_dir))
+
+
+def host_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Historical CPU, load and memory series as long rows."""
+    return hs.host_history(_outputs(spark, data_dir))
+
+
+def host_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-second vmstat samples as long rows."""
+    return hs.host_samples(_outputs(spark, data_dir))
+
+
+def host_sockets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TCP sockets with peer address, port and state."""
+    return hs.host_sockets(_outputs(spark, data_dir))
+
+
+def host_processes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process rows with CPU and memory share."""
+    return hs.host_processes(_outputs(spark, data_dir))
+
+
+def connection_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sockets per TCP state per host capture."""
+    return hs.connection_states(hs.host_sockets(_outputs(spark, data_dir)))
+
+
+def connection_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Established connections per remote address, ranked."""
+    return hs.connection_peers(hs.host_sockets(_outputs(spark, data_dir)))
+
+
+def top_cpu_processes(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The processes with the highest CPU share per host capture."""
+    return hs.top_processes(hs.host_processes(_outputs(spark, data_dir)), "cpu_pct", n)
+
+
+def top_memory_processes(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The processes with the highest memory share per host capture."""
+    return hs.top_processes(hs.host_processes(_outputs(spark, data_dir)), "mem_pct", n)
+
+
+def host_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per host capture with facts, filesystems, connections, processes."""
+    return hs.host_report(_outputs(spark, data_dir))
+
+
+def disk_fill_alerts(spark: SparkSession, data_dir: str, threshold: int = 90) -> DataFrame:
+    """Nearly full filesystems in each host's latest df output."""
+    return hs.disk_fill_alerts(hs.host_filesystems(_outputs(spark, data_dir)), threshold)
+
+
+def host_cpu_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean and peak CPU busy share per host."""
+    return hs.host_cpu_daily(hs.host_history(_outputs(spark, data_dir)))

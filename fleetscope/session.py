@@ -37,21 +37,34 @@ def build_session(master: str = "local[*]", app: str = "fleetscope",
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, setting a private one only locally."""
+    """Return the shared folder named by ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required: written tables and checkpoints must
+    live where every executor (and a restarted job) can reach them.  Only a
+    local session without the setting gets a private folder, created once per
+    Spark application.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
+    if not configured:
+        try:
+            configured = spark.conf.get("spark.checkpoint.dir")
+        except Exception:
+            configured = None
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+        app = sc.applicationId
+        if app not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="fleetscope-checkpoint-")
+        configured = _LOCAL_ROOTS[app]
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(configured)
-        return configured
-    if not sc.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    folder = tempfile.mkdtemp(prefix="fleetscope-checkpoint-")
-    sc.setCheckpointDir(folder)
-    return folder
+    return configured
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

@@ -23,9 +23,8 @@ def read_settings(spark: SparkSession, path: str) -> DataFrame:
     """
     files = (
         spark.read.schema("value string")
-        .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
-        .text(path)
+        .text(path, wholetext=True)
         .select(F.input_file_name().alias("path"), "value")
     )
     body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(

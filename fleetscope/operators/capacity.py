@@ -251,3 +251,97 @@ SELECT r.capture_id, k.instance_id, k.captured_at, CAST(rank AS INTEGER) AS rank
 FROM r LEFT JOIN capture_runs k USING (capture_id)
 WHERE rank <= 10
 """
+
+# Half-up rounding of a whole-number ratio in DuckDB: (2*n*10^p + d) // (2*d).
+_GIB_4 = "CAST((2 * CAST({n} AS HUGEINT) * 10000 + 1073741824) // 2147483648 AS DOUBLE) / 10000"
+_PCT = ("CASE WHEN {d} <> 0 THEN CAST((2 * CAST({n} AS HUGEINT) * 100 + {d}) // (2 * CAST({d} AS HUGEINT))"
+        " AS DOUBLE) END")
+
+SIZE_SUMMARY_SQL = f"""
+WITH a AS (
+    SELECT capture_id,
+           sum(data_length) FILTER (WHERE lower(table_type) = 'base table') AS d,
+           sum(index_length) FILTER (WHERE lower(table_type) = 'base table') AS i
+    FROM table_catalog GROUP BY ALL
+)
+SELECT a.capture_id, r.instance_id, r.captured_at,
+       {_GIB_4.format(n="(d + i)")} AS total_gib, {_GIB_4.format(n="d")} AS data_gib,
+       {_GIB_4.format(n="i")} AS index_gib,
+       {_PCT.format(n="i", d="(d + i)")} AS index_pct, {_PCT.format(n="d", d="(d + i)")} AS data_pct
+FROM a LEFT JOIN capture_runs r USING (capture_id)
+"""
+
+
+def _engine_sizes_sql(engine: str) -> str:
+    return f"""
+WITH a AS (
+    SELECT capture_id,
+           coalesce(sum(data_length) FILTER (WHERE lower(table_type) = 'base table'
+                                              AND lower(engine) = '{engine}'), 0) AS ed,
+           coalesce(sum(index_length) FILTER (WHERE lower(table_type) = 'base table'
+                                               AND lower(engine) = '{engine}'), 0) AS ei,
+           coalesce(sum(data_length) FILTER (WHERE lower(table_type) = 'base table'), 0) AS d,
+           coalesce(sum(index_length) FILTER (WHERE lower(table_type) = 'base table'), 0) AS i
+    FROM table_catalog GROUP BY ALL
+)
+SELECT a.capture_id, r.instance_id, r.captured_at,
+       {_GIB_4.format(n="(ed + ei)")} AS total_gib, {_GIB_4.format(n="ed")} AS data_gib,
+       {_GIB_4.format(n="ei")} AS index_gib,
+       {_PCT.format(n="ei", d="(ed + ei)")} AS index_pct, {_PCT.format(n="ed", d="(ed + ei)")} AS data_pct,
+       {_PCT.format(n="ei", d="i")} AS share_of_index_pct, {_PCT.format(n="ed", d="d")} AS share_of_data_pct
+FROM a LEFT JOIN capture_runs r USING (capture_id)
+"""
+
+
+INNODB_SIZES_SQL = _engine_sizes_sql("innodb")
+MYISAM_SIZES_SQL = _engine_sizes_sql("myisam")
+
+_CATALOGUES_SQL = """
+    SELECT c.capture_id, r.instance_id, r.captured_at,
+           coalesce(sum(data_length) FILTER (WHERE lower(table_type) = 'base table'), 0)
+           + coalesce(sum(index_length) FILTER (WHERE lower(table_type) = 'base table'), 0) AS bytes
+    FROM table_catalog c JOIN capture_runs r USING (capture_id) GROUP BY ALL
+"""
+
+CAPACITY_GROWTH_SQL = f"""
+WITH b AS ({_CATALOGUES_SQL}),
+g AS (
+    SELECT instance_id, count(*) AS catalogues, min(captured_at) AS first_at, max(captured_at) AS last_at,
+           arg_min(bytes, captured_at) AS first_bytes, arg_max(bytes, captured_at) AS last_bytes
+    FROM b GROUP BY ALL
+)
+SELECT instance_id, catalogues, first_at, last_at, first_bytes, last_bytes,
+       last_bytes - first_bytes AS growth_bytes,
+       (epoch_us(last_at) - epoch_us(first_at)) / 86400e6 AS days,
+       CASE WHEN last_at <> first_at
+            THEN (last_bytes - first_bytes) / ((epoch_us(last_at) - epoch_us(first_at)) / 86400e6) END
+           AS bytes_per_day
+FROM g
+"""
+
+FLEET_ENGINE_MIX_SQL = f"""
+WITH b AS ({_CATALOGUES_SQL}),
+latest AS (SELECT instance_id, arg_max(capture_id, captured_at) AS capture_id FROM b GROUP BY ALL)
+SELECT lower(engine) AS engine, count(DISTINCT l.instance_id) AS instances, count(*) AS tables,
+       sum(data_length) AS data_bytes, sum(index_length) AS index_bytes
+FROM table_catalog c JOIN latest l USING (capture_id)
+GROUP BY ALL
+"""
+
+CATALOG_CHANGES_SQL = f"""
+WITH b AS ({_CATALOGUES_SQL}),
+p AS (
+    SELECT instance_id, capture_id,
+           lag(capture_id) OVER (PARTITION BY instance_id ORDER BY captured_at, capture_id) AS previous_capture_id
+    FROM b
+),
+cur AS (SELECT p.*, c.table_schema, c.table_name FROM p JOIN table_catalog c USING (capture_id)
+        WHERE previous_capture_id IS NOT NULL),
+prev AS (SELECT p.*, c.table_schema, c.table_name FROM p JOIN table_catalog c
+         ON c.capture_id = p.previous_capture_id)
+SELECT instance_id, capture_id, previous_capture_id, table_schema, table_name, 'added' AS change
+FROM (SELECT * FROM cur EXCEPT SELECT * FROM prev)
+UNION ALL
+SELECT instance_id, capture_id, previous_capture_id, table_schema, table_name, 'dropped' AS change
+FROM (SELECT * FROM prev EXCEPT SELECT * FROM cur)
+"""

@@ -399,3 +399,101 @@ SELECT instance_id, day, CAST(rank AS INTEGER) AS rank, sql_text, executions,
            / 1000 AS mean_seconds
 FROM r WHERE rank <= 3
 """
+
+SLOW_LOG_WINDOW_SQL = _WINDOW_SQL
+
+_DAY = "CAST(timezone('UTC', start_time) AS DATE)"
+_USER = "split_part(user_host, '[', 1)"
+_ADDRESS = r"regexp_extract(user_host, '\[([^\[\]]*)\][^\[\]]*$', 1)"
+# Statement shape: quoted literals, whole numbers, runs of N and white space.
+_SHAPE = r"""trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(sql_text,
+    '''[^''\\]*(?:\\.[^''\\]*)*''', '''S''', 'g'),
+    '"[^"\\]*(?:\\.[^"\\]*)*"', '"S"', 'g'),
+    '\b\d+\b', 'N', 'g'),
+    '\bN(?:\s*,\s*N\b)+', 'N', 'g'),
+    '\s+', ' ', 'g'))"""
+
+SLOW_QUERY_TREND_SQL = f"""
+WITH w AS ({_WINDOW_SQL}),
+d AS (
+    SELECT instance_id, {_DAY} AS day, count(*) AS executions,
+           sum(query_time_us) / 1e6 AS total_seconds, sum(query_time_us) / count(*) / 1e6 AS mean_seconds,
+           max(query_time_us) / 1e6 AS max_seconds
+    FROM w GROUP BY ALL
+)
+SELECT a.instance_id, a.day, a.executions, a.total_seconds, a.mean_seconds, a.max_seconds,
+       b.executions AS prev_executions,
+       (a.executions - b.executions) / b.executions * 100.0 AS change_pct
+FROM d a LEFT JOIN d b ON a.instance_id = b.instance_id AND b.day = a.day - INTERVAL 1 DAY
+"""
+
+SLOW_LOG_USER_BREAKDOWN_SQL = f"""
+WITH w AS ({_WINDOW_SQL})
+SELECT instance_id, {_DAY} AS day, {_USER} AS "user", count(*) AS executions,
+       sum(query_time_us) / 1e6 AS total_seconds, sum(lock_time_us) / 1e6 AS total_lock_seconds,
+       sum(rows_examined) AS rows_examined, count(DISTINCT {_ADDRESS}) AS addresses
+FROM w GROUP BY ALL
+"""
+
+CLIENT_DAILY_SUMMARY_SQL = f"""
+WITH w AS ({_WINDOW_SQL}),
+inst AS (SELECT instance_id, lower(trim(client)) AS client_key, trim(client) AS label FROM db_instances),
+names AS (SELECT client_key, min(label) AS client FROM inst WHERE client_key IS NOT NULL GROUP BY ALL)
+SELECT n.client, {_DAY} AS day, count(DISTINCT w.instance_id) AS instances, count(*) AS executions,
+       sum(query_time_us) / 1e6 AS total_seconds
+FROM w LEFT JOIN inst i USING (instance_id) LEFT JOIN names n ON n.client_key = i.client_key
+GROUP BY ALL
+"""
+
+DISTINCT_STATEMENTS_SQL = f"""
+WITH w AS ({_WINDOW_SQL})
+SELECT instance_id, {_DAY} AS day, count(*) AS executions, count(DISTINCT sql_text) AS distinct_texts,
+       count(DISTINCT {_SHAPE}) AS distinct_shapes
+FROM w GROUP BY ALL
+"""
+
+_DIGEST_SQL = f"""
+    SELECT instance_id, {_SHAPE} AS shape, count(*) AS executions,
+           sum(query_time_us) / count(*) / 1e6 AS mean_seconds, sum(query_time_us) / 1e6 AS total_seconds,
+           sum(lock_time_us) / count(*) / 1e6 AS mean_lock_seconds, sum(lock_time_us) / 1e6 AS total_lock_seconds,
+           sum(rows_sent) / count(*) AS mean_rows, sum(rows_sent) AS total_rows,
+           CASE WHEN count(DISTINCT {_USER}) = 1 THEN min({_USER})
+                ELSE count(DISTINCT {_USER}) || 'users' END || '@' ||
+           CASE WHEN count(DISTINCT {_ADDRESS}) = 1 THEN min({_ADDRESS})
+                ELSE count(DISTINCT {_ADDRESS}) || 'hosts' END AS clients
+    FROM (SELECT DISTINCT * FROM slow_queries) GROUP BY ALL
+"""
+
+SLOW_DIGEST_SQL = _DIGEST_SQL
+
+SLOW_DIGEST_TOP_SQL = f"""
+SELECT instance_id, CAST(rank AS INTEGER) AS rank, shape, executions, mean_seconds, total_seconds,
+       mean_lock_seconds, total_lock_seconds, mean_rows, total_rows, clients
+FROM (SELECT *, row_number() OVER (PARTITION BY instance_id
+        ORDER BY executions DESC, total_seconds DESC, shape) AS rank FROM ({_DIGEST_SQL}))
+WHERE rank <= 10
+"""
+
+SLOW_QUERY_REGRESSIONS_SQL = f"""
+WITH w AS ({_WINDOW_SQL}),
+s AS (
+    SELECT instance_id, {_SHAPE} AS shape,
+           count(*) FILTER (WHERE start_time < TIMESTAMPTZ '2024-03-15 00:00:00+00') AS executions1,
+           count(*) FILTER (WHERE start_time >= TIMESTAMPTZ '2024-03-15 00:00:00+00') AS executions2,
+           sum(query_time_us) FILTER (WHERE start_time < TIMESTAMPTZ '2024-03-15 00:00:00+00') AS q1,
+           sum(query_time_us) FILTER (WHERE start_time >= TIMESTAMPTZ '2024-03-15 00:00:00+00') AS q2
+    FROM w GROUP BY ALL
+)
+SELECT instance_id, shape, executions1, executions2, q1 / executions1 / 1e6 AS mean1,
+       q2 / executions2 / 1e6 AS mean2, (q2 / executions2 / 1e6) / (q1 / executions1 / 1e6) AS ratio
+FROM s
+WHERE executions1 >= 5 AND executions2 >= 5
+  AND CAST(q2 AS HUGEINT) * executions1 * 2 >= CAST(q1 AS HUGEINT) * executions2 * 3
+"""
+
+FLEET_HEAVY_SHAPES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY executions DESC, shape) AS INTEGER) AS rank, shape, executions, instances
+FROM (SELECT {_SHAPE} AS shape, count(*) AS executions, count(DISTINCT instance_id) AS instances
+      FROM (SELECT DISTINCT * FROM slow_queries) GROUP BY ALL)
+ORDER BY executions DESC, shape LIMIT 20
+"""

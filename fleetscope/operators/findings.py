@@ -240,12 +240,14 @@ def health_report(findings: DataFrame, captures: DataFrame) -> DataFrame:
     )
 
 
-def finding_transitions(findings: DataFrame) -> DataFrame:
-    """Severity changes of each check between consecutive successful captures."""
-    ok = findings.join(
-        findings.groupBy("capture_id").agg(F.max(F.col("error") == "capture failed").alias("failed")),
-        "capture_id",
-    ).where(~F.col("failed"))
+def finding_transitions(findings: DataFrame, captures: DataFrame) -> DataFrame:
+    """Severity changes of each check between consecutive successful captures.
+
+    Failed captures are removed with a semi-join on the capture list, so the
+    findings are evaluated once; the window sorts one instance's captures per
+    check, a bounded history per key.
+    """
+    ok = findings.join(captures.where(F.col("error").isNull()).select("capture_id"), "capture_id", "left_semi")
     w = Window.partitionBy("instance_id", "check").orderBy("captured_at", "capture_id")
     paired = ok.select(
         "instance_id", "check", "captured_at", "severity",
@@ -259,8 +261,17 @@ def finding_transitions(findings: DataFrame) -> DataFrame:
 
 
 def fleet_health_scoreboard(findings: DataFrame, captures: DataFrame) -> DataFrame:
-    """Per instance and day: captures by worst severity and the check firing most."""
-    per_capture = findings.groupBy("capture_id").agg(F.max("severity").alias("worst"))
+    """Per instance and day: captures by worst severity and the check firing most.
+
+    The findings are reduced once, to one row per capture holding its worst
+    severity and the (at most 22) items of severity 2 or more.  The daily
+    aggregation then counts captures and gathers those items; the top check
+    is picked from that bounded list (most findings, then item order).
+    """
+    per_capture = findings.groupBy("capture_id").agg(
+        F.max("severity").alias("worst"),
+        F.collect_list(F.when(F.col("severity") >= 2, F.struct("item_no", "check"))).alias("fired"),
+    )
     caps = captures.select("capture_id", "instance_id", utc_day(F.col("captured_at")).alias("day"), "error").join(
         per_capture, "capture_id", "left"
     )
@@ -270,16 +281,19 @@ def fleet_health_scoreboard(findings: DataFrame, captures: DataFrame) -> DataFra
         F.count(F.when(F.col("worst") == 1, 1)).alias("sev1"),
         F.count(F.when(F.col("worst") == 2, 1)).alias("sev2"),
         F.count(F.when(F.col("worst") == 3, 1)).alias("sev3"),
+        F.flatten(F.collect_list(F.coalesce("fired", F.array().cast("array<struct<item_no:int,check:string>>"))))
+        .alias("fired"),
     )
-    fired = (
-        findings.where(F.col("severity") >= 2)
-        .select("instance_id", utc_day(F.col("captured_at")).alias("day"), "check", "item_no")
-        .groupBy("instance_id", "day", "check", "item_no").agg(F.count(F.lit(1)).alias("n"))
-    )
-    top = fired.groupBy("instance_id", "day").agg(
-        F.min_by(F.struct("check", "n"), F.struct((-F.col("n")).alias("k"), F.col("item_no"))).alias("top")
+    fired = F.col("fired")
+    ranked = F.transform(
+        F.array_distinct(fired),
+        lambda d: F.struct(
+            (-F.size(F.filter(fired, lambda f: f["item_no"] == d["item_no"]))).alias("neg"),
+            d["item_no"].alias("item_no"), d["check"].alias("check"),
+        ),
     )
-    return daily.join(top, ["instance_id", "day"], "left").select(
+    best = F.array_min(ranked)
+    return daily.select(
         "instance_id", "day", "captures", "failed", "sev1", "sev2", "sev3",
-        F.col("top.check").alias("top_check"), F.col("top.n").alias("top_check_count"),
+        best["check"].alias("top_check"), (-best["neg"]).cast("bigint").alias("top_check_count"),
     )

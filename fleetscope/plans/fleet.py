@@ -342,7 +342,8 @@ def health_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finding_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Severity changes per check between consecutive successful captures."""
-    return fd.finding_transitions(_findings(Telemetry(spark, data_dir)))
+    t = Telemetry(spark, data_dir)
+    return fd.finding_transitions(_findings(t), t.capture_runs)
 
 
 def fleet_health_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetscope.operators import capacity as cap
 from fleetscope.operators import checks as ck
 from fleetscope.operators import findings as fd
+from fleetscope.operators import forecast as fc
 from fleetscope.operators import hosts as hs
 from fleetscope.operators import locks as lk
 from fleetscope.operators import settings as st
@@ -105,6 +106,11 @@ def fleet_heavy_shapes(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
     return sl.fleet_heavy_shapes(sl.distinct_rows(Telemetry(spark, data_dir).raw("slow_queries")), k)
 
 
+def slow_query_forecast(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Learned next-day slow-statement volume per instance."""
+    return fc.forecast_next_day(fc.daily_volume(_window(spark, data_dir, start, end)))
+
+
 # --- capacity -----------------------------------------------------------------
 
 def _catalog(spark: SparkSession, data_dir: str):

@@ -56,54 +56,72 @@ def _pct(num: Column, den: Column) -> Column:
     return ratio_half_up(num * F.lit(100), den, 0)
 
 
-def size_summary(catalog: DataFrame, captures: DataFrame) -> DataFrame:
-    """Total, data and index GiB of base tables per capture, with shares."""
+def base_table_sums(catalog: DataFrame, engines: list[str]) -> DataFrame:
+    """Per capture: base-table data and index bytes, in all and per engine.
+
+    One aggregation serves the size summary and every engine report.  ``d``
+    and ``i`` are null when the capture has no base table with a length; the
+    per-engine sums are 0 when the engine has none.
+    """
     base = _is_base()
-    agg = catalog.groupBy("capture_id").agg(
-        F.sum(F.when(base, F.col("data_length"))).alias("d"),
-        F.sum(F.when(base, F.col("index_length"))).alias("i"),
-    )
-    total = F.col("d") + F.col("i")
-    out = agg.select(
+    zero = F.lit(0).cast("bigint")
+    aggs = [F.sum(F.when(base, F.col("data_length"))).alias("d"),
+            F.sum(F.when(base, F.col("index_length"))).alias("i")]
+    for e in engines:
+        mine = base & (F.lower(F.col("engine")) == F.lit(e.lower()))
+        aggs += [F.coalesce(F.sum(F.when(mine, F.col("data_length"))), zero).alias(f"{e}_d"),
+                 F.coalesce(F.sum(F.when(mine, F.col("index_length"))), zero).alias(f"{e}_i")]
+    return catalog.groupBy("capture_id").agg(*aggs)
+
+
+def size_measures(sums: DataFrame) -> DataFrame:
+    """Total, data and index GiB (half up, 4 places) and whole-percent shares."""
+    d, i = F.col("d"), F.col("i")
+    total = d + i
+    return sums.select(
         "capture_id",
         ratio_half_up(total, F.lit(GIB), 4).alias("total_gib"),
-        ratio_half_up(F.col("d"), F.lit(GIB), 4).alias("data_gib"),
-        ratio_half_up(F.col("i"), F.lit(GIB), 4).alias("index_gib"),
-        _pct(F.col("i"), total).alias("index_pct"),
-        _pct(F.col("d"), total).alias("data_pct"),
-    )
-    return _with_capture(out, captures).select(
-        "capture_id", "instance_id", "captured_at", "total_gib", "data_gib", "index_gib",
-        "index_pct", "data_pct",
+        ratio_half_up(d, F.lit(GIB), 4).alias("data_gib"),
+        ratio_half_up(i, F.lit(GIB), 4).alias("index_gib"),
+        _pct(i, total).alias("index_pct"),
+        _pct(d, total).alias("data_pct"),
     )
 
 
-def engine_sizes(catalog: DataFrame, captures: DataFrame, engine: str) -> DataFrame:
-    """Base-table sizes of one storage engine per capture and its shares.
+def engine_measures(sums: DataFrame, engine: str) -> DataFrame:
+    """One engine's GiB, its within-engine shares and its shares of all base tables.
 
-    Within-engine shares divide by the engine's own total; the share of all
-    data and indexes divides by the base-table totals of the capture.
+    Within-engine shares divide by the engine's own total; the shares of all
+    data and indexes divide by the base-table totals (0 when there are none).
     """
-    base = _is_base()
-    mine = base & (F.lower(F.col("engine")) == F.lit(engine.lower()))
     zero = F.lit(0).cast("bigint")
-    agg = catalog.groupBy("capture_id").agg(
-        F.coalesce(F.sum(F.when(mine, F.col("data_length"))), zero).alias("ed"),
-        F.coalesce(F.sum(F.when(mine, F.col("index_length"))), zero).alias("ei"),
-        F.coalesce(F.sum(F.when(base, F.col("data_length"))), zero).alias("d"),
-        F.coalesce(F.sum(F.when(base, F.col("index_length"))), zero).alias("i"),
-    )
-    et = F.col("ed") + F.col("ei")
-    out = agg.select(
+    ed, ei = F.col(f"{engine}_d"), F.col(f"{engine}_i")
+    d, i = F.coalesce(F.col("d"), zero), F.coalesce(F.col("i"), zero)
+    et = ed + ei
+    return sums.select(
         "capture_id",
         ratio_half_up(et, F.lit(GIB), 4).alias("total_gib"),
-        ratio_half_up(F.col("ed"), F.lit(GIB), 4).alias("data_gib"),
-        ratio_half_up(F.col("ei"), F.lit(GIB), 4).alias("index_gib"),
-        _pct(F.col("ei"), et).alias("index_pct"),
-        _pct(F.col("ed"), et).alias("data_pct"),
-        _pct(F.col("ei"), F.col("i")).alias("share_of_index_pct"),
-        _pct(F.col("ed"), F.col("d")).alias("share_of_data_pct"),
+        ratio_half_up(ed, F.lit(GIB), 4).alias("data_gib"),
+        ratio_half_up(ei, F.lit(GIB), 4).alias("index_gib"),
+        _pct(ei, et).alias("index_pct"),
+        _pct(ed, et).alias("data_pct"),
+        _pct(ei, i).alias("share_of_index_pct"),
+        _pct(ed, d).alias("share_of_data_pct"),
+    )
+
+
+def size_summary(catalog: DataFrame, captures: DataFrame) -> DataFrame:
+    """Total, data and index GiB of base tables per capture, with shares."""
+    out = size_measures(base_table_sums(catalog, []))
+    return _with_capture(out, captures).select(
+        "capture_id", "instance_id", "captured_at", "total_gib", "data_gib", "index_gib",
+        "index_pct", "data_pct",
     )
+
+
+def engine_sizes(catalog: DataFrame, captures: DataFrame, engine: str) -> DataFrame:
+    """Base-table sizes of one storage engine per capture and its shares."""
+    out = engine_measures(base_table_sums(catalog, [engine]), engine)
     return _with_capture(out, captures).select(
         "capture_id", "instance_id", "captured_at", "total_gib", "data_gib", "index_gib",
         "index_pct", "data_pct", "share_of_index_pct", "share_of_data_pct",

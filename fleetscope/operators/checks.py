@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions.numeric import human_size, ratio_half_up
@@ -291,17 +291,30 @@ def snapshot_check(snapshot: DataFrame, name: str) -> DataFrame:
     return flatten(snapshot).select(*KEY_COLUMNS, *SNAPSHOT_CHECKS[name]())
 
 
-def with_thread_rates(snapshot: DataFrame, rates: DataFrame) -> DataFrame:
-    current = rates.where(F.col("counter") == "Threads_created").select(
-        "capture_id", F.col("rate").alias("current_rate")
+def flatten_with_thread_rate(snapshot: DataFrame) -> DataFrame:
+    """``flatten`` plus ``current_rate``: the per-second growth of
+    Threads_created since the instance's previous snapshot.
+
+    The rate is taken with a window over the narrow flattened rows, as
+    ``counter_rates`` defines it: null for the first snapshot, for a missing or
+    non-whole value or uptime, after a restart (uptime did not grow by the gap
+    within 60 s) or when the counter fell.
+    """
+    flat = flatten(snapshot)
+    w = Window.partitionBy("instance_id").orderBy("captured_at", "capture_id")
+    value = setting("status", "Threads_created").try_cast("bigint")
+    uptime = setting("status", "Uptime").try_cast("bigint")
+    prev_value, prev_uptime, prev_at = F.lag(value).over(w), F.lag(uptime).over(w), F.lag("captured_at").over(w)
+    gap = (F.unix_micros("captured_at") - F.unix_micros(prev_at)) / F.lit(1_000_000.0)
+    rate = F.when(
+        (uptime >= prev_uptime + gap - F.lit(60.0)) & (value >= prev_value) & (gap > 0),
+        (value - prev_value) / gap,
     )
-    return snapshot.join(current, "capture_id", "left")
+    return flat.withColumn("current_rate", rate)
 
 
-def check_thread_cache(snapshot: DataFrame, rates: DataFrame) -> DataFrame:
-    return flatten(with_thread_rates(snapshot, rates), ["current_rate"]).select(
-        *KEY_COLUMNS, *check_thread_cache_cols(F.col("current_rate"))
-    )
+def check_thread_cache(snapshot: DataFrame) -> DataFrame:
+    return flatten_with_thread_rate(snapshot).select(*KEY_COLUMNS, *check_thread_cache_cols(F.col("current_rate")))
 
 
 DEADLOCK_HEADING = "LATEST DETECTED DEADLOCK"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.text import utc_day
 from fleetscope.operators import capacity, checks, locks
-from fleetscope.operators.settings import counter_rates, settings_snapshot
+from fleetscope.operators.settings import settings_snapshot
 
 # (item_no, query name, category, description, solution) in report order.
 ITEMS = [
@@ -63,8 +63,8 @@ def _row_map(cols: list[str]) -> Column:
     return F.create_map(*[x for c in cols for x in (F.lit(c), F.col(c).cast("string"))])
 
 
-def _snapshot_findings(snapshot: DataFrame, rates: DataFrame, wanted: set[str]) -> DataFrame | None:
-    base = checks.flatten(checks.with_thread_rates(snapshot, rates), ["current_rate"])
+def _snapshot_findings(snapshot: DataFrame, wanted: set[str]) -> DataFrame | None:
+    base = checks.flatten_with_thread_rate(snapshot)
     structs = []
     for item_no, name, *_ in ITEMS:
         if name not in wanted:
@@ -123,11 +123,26 @@ def _listed(df: DataFrame, cols: list[str], item_no: int, order: list[str]) -> D
     )
 
 
+def _one_row(df: DataFrame, cols: list[str], item_no: int) -> DataFrame:
+    """A per-capture summary row as a one-map evidence list."""
+    return df.select(
+        "capture_id", F.lit(item_no).alias("item_no"), F.lit(0).alias("severity"),
+        F.lit(None).cast("string").alias("issue"), F.array(_row_map(cols)).cast(RESULT_TYPE).alias("result"),
+        F.lit(None).cast("string").alias("error"),
+    )
+
+
+SHARE_COLUMNS = ["total_gib", "data_gib", "index_gib", "index_pct", "data_pct"]
+
+
 def _catalogue_findings(catalog: DataFrame, captures: DataFrame, wanted: set[str]) -> list[DataFrame]:
     out = []
+    sums = None
+    if wanted & {"size_summary", "innodb_sizes", "myisam_sizes"}:
+        # One aggregation of the catalogue serves the three per-capture summaries.
+        sums = capacity.base_table_sums(catalog, ["innodb", "myisam"])
     if "size_summary" in wanted:
-        s = capacity.size_summary(catalog, captures)
-        out.append(_listed(s, ["total_gib", "data_gib", "index_gib", "index_pct", "data_pct"], 2, ["capture_id"]))
+        out.append(_one_row(capacity.size_measures(sums), SHARE_COLUMNS, 2))
     if "schema_sizes" in wanted:
         s = capacity.schema_sizes(catalog, captures)
         out.append(_listed(s, ["table_schema", "data_mib", "index_mib"], 3, ["table_schema"]))
@@ -140,9 +155,8 @@ def _catalogue_findings(catalog: DataFrame, captures: DataFrame, wanted: set[str
         out.append(_listed(s, ["table_type", "engine", "tables"], 5, ["table_type", "engine"]))
     for item_no, name, engine in ((6, "innodb_sizes", "innodb"), (7, "myisam_sizes", "myisam")):
         if name in wanted:
-            s = capacity.engine_sizes(catalog, captures, engine)
-            out.append(_listed(s, ["total_gib", "data_gib", "index_gib", "index_pct", "data_pct",
-                                   "share_of_index_pct", "share_of_data_pct"], item_no, ["capture_id"]))
+            out.append(_one_row(capacity.engine_measures(sums, engine),
+                                SHARE_COLUMNS + ["share_of_index_pct", "share_of_data_pct"], item_no))
     return out
 
 
@@ -153,7 +167,7 @@ def health_findings(captures: DataFrame, lines: DataFrame, catalog: DataFrame, e
     wanted = set(ITEM_NAMES) if checks_wanted == "all" else set(checks_wanted)
     parts: list[DataFrame] = []
     snapshot = settings_snapshot(lines, captures)
-    snap = _snapshot_findings(snapshot, counter_rates(snapshot), wanted)
+    snap = _snapshot_findings(snapshot, wanted)
     if snap is not None:
         parts.append(snap)
     parts.extend(_catalogue_findings(catalog, captures, wanted))

@@ -220,8 +220,7 @@ check_open_files = _snapshot_check("check_open_files")
 
 def check_thread_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thread creation against the thread cache per successful capture."""
-    snap = _snapshot(spark, data_dir)
-    return ck.check_thread_cache(snap, st.counter_rates(snap))
+    return ck.check_thread_cache(_snapshot(spark, data_dir))
 
 
 def check_deadlock(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -342,3 +342,74 @@ def deadlock_history(deadlocks: DataFrame) -> DataFrame:
         F.min("captured_at").alias("first_seen"), F.max("captured_at").alias("last_seen"),
         F.count(F.lit(1)).alias("captures"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# the same answers as the plans above; tests compare the two.
+_SESSIONS = "(SELECT DISTINCT * FROM session_snapshots)"
+_TRX = "(SELECT DISTINCT * FROM open_transactions)"
+_AGES = f"""
+    SELECT t.capture_id, t.trx_id,
+           CAST(trunc((epoch_us(r.captured_at) - epoch_us(t.trx_started)) / 1e6) AS BIGINT) AS age_seconds,
+           r.captured_at, t.trx_started, s.id, s."user", s.db, s.command, s.state, t.trx_state, t.trx_query
+    FROM {_TRX} t
+    JOIN {_SESSIONS} s ON s.capture_id = t.capture_id AND s.id = t.trx_mysql_thread_id
+    JOIN capture_runs r ON r.capture_id = t.capture_id
+"""
+
+MDL_WAITERS_SQL = f"""
+SELECT capture_id, id, state, command, info, time FROM {_SESSIONS}
+WHERE lower(state) = 'waiting for table metadata lock'
+"""
+
+OPEN_TRANSACTION_AGES_SQL = _AGES
+
+CHECK_METADATA_LOCKS_SQL = f"""
+WITH w AS (SELECT capture_id, count(*) AS n FROM ({MDL_WAITERS_SQL}) GROUP BY ALL)
+SELECT r.capture_id, r.instance_id, r.captured_at,
+       CASE WHEN r.error IS NULL THEN coalesce(w.n, 0) END AS waiters,
+       CAST(CASE WHEN r.error IS NULL THEN CASE WHEN coalesce(w.n, 0) > 0 THEN 3 ELSE 0 END END AS INTEGER)
+           AS severity,
+       r.error
+FROM capture_runs r LEFT JOIN w USING (capture_id)
+"""
+
+MDL_OTHER_TRANSACTIONS_SQL = f"""
+SELECT t.capture_id, t.trx_mysql_thread_id AS session_id, min(t.trx_id) AS trx_id
+FROM {_TRX} t JOIN {_SESSIONS} s ON s.capture_id = t.capture_id AND s.id = t.trx_mysql_thread_id
+WHERE s.state IS NOT NULL AND lower(s.state) <> 'waiting for table metadata lock'
+GROUP BY ALL
+"""
+
+LONG_TRANSACTION_HISTORY_SQL = f"""
+WITH a AS ({_AGES})
+SELECT r.instance_id, CAST(timezone('UTC', a.captured_at) AS DATE) AS day, max(age_seconds) AS max_age_seconds,
+       count(DISTINCT a.capture_id) FILTER (WHERE age_seconds > 600) AS captures_over,
+       arg_max_null("user", (age_seconds IS NOT NULL, coalesce(age_seconds, 0), -id)) AS longest_user
+FROM a JOIN capture_runs r USING (capture_id)
+GROUP BY ALL
+"""
+
+CHECK_ROW_LOCKS_SQL = f"""
+WITH waits AS (
+    SELECT capture_id, blocking_trx_id, count(*) AS waits FROM lock_wait_edges GROUP BY ALL
+),
+top AS (
+    SELECT capture_id, arg_max(blocking_trx_id, (waits, -TRY_CAST(blocking_trx_id AS HUGEINT))) AS blocking_trx_id,
+           max(waits) AS waits
+    FROM waits GROUP BY ALL
+)
+SELECT r.capture_id, r.instance_id, r.captured_at,
+       CASE WHEN r.error IS NULL THEN top.blocking_trx_id END AS blocking_trx_id,
+       CASE WHEN r.error IS NULL THEN top.waits END AS waits,
+       CASE WHEN r.error IS NULL THEN t.trx_mysql_thread_id END AS blocking_session_id,
+       CASE WHEN r.error IS NULL THEN s."user" END AS "user",
+       CASE WHEN r.error IS NULL THEN s.host END AS host,
+       CAST(CASE WHEN r.error IS NULL THEN CASE WHEN top.waits IS NOT NULL THEN 3 ELSE 0 END END AS INTEGER)
+           AS severity,
+       r.error
+FROM capture_runs r
+LEFT JOIN top USING (capture_id)
+LEFT JOIN {_TRX} t ON t.capture_id = r.capture_id AND t.trx_id = top.blocking_trx_id
+LEFT JOIN {_SESSIONS} s ON s.capture_id = r.capture_id AND s.id = t.trx_mysql_thread_id
+"""

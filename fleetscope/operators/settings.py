@@ -181,3 +181,77 @@ def dump_presence(lines: DataFrame) -> DataFrame:
         F.max(F.col("dump") == "variables").alias("has_variables"),
         F.max(F.col("dump") == "status").alias("has_status"),
     )
+
+
+# Reference SQL (DuckDB) for the snapshot history analyses; tests compare them
+# with the plans.  ``_LATEST`` is the value on the highest line of each name.
+_LATEST = """
+    SELECT l.capture_id, r.instance_id, r.captured_at, dump, name, arg_max_null(value, line_no) AS value
+    FROM setting_lines l JOIN capture_runs r ON r.capture_id = l.capture_id AND r.error IS NULL
+    WHERE name IS NOT NULL AND name <> 'Variable_name' GROUP BY ALL
+"""
+_WHOLE = "CASE WHEN regexp_full_match(value, '[+-]?[0-9]+') THEN TRY_CAST(value AS BIGINT) END"
+
+SETTING_LINE_ANOMALIES_SQL = """
+SELECT capture_id, dump, line_no, name,
+       CASE WHEN name = 'Variable_name' THEN 'header'
+            WHEN name IS NULL THEN 'null_name'
+            WHEN value IS NULL THEN 'null_value'
+            WHEN line_no < max(line_no) OVER (PARTITION BY capture_id, dump, name) THEN 'superseded' END AS reason
+FROM setting_lines
+QUALIFY reason IS NOT NULL
+"""
+
+RESTART_DETECTION_SQL = f"""
+WITH u AS (
+    SELECT instance_id, captured_at, {_WHOLE} AS uptime FROM ({_LATEST})
+    WHERE dump = 'status' AND name = 'Uptime'
+),
+p AS (
+    SELECT instance_id, captured_at, uptime,
+           lag(captured_at) OVER (PARTITION BY instance_id ORDER BY captured_at) AS previous_at,
+           lag(uptime) OVER (PARTITION BY instance_id ORDER BY captured_at) AS prev
+    FROM u WHERE uptime IS NOT NULL
+)
+SELECT instance_id, captured_at, previous_at, uptime AS uptime_seconds,
+       make_timestamptz(epoch_us(captured_at) - uptime * 1000000) AS restarted_at
+FROM p
+WHERE uptime < prev + (epoch_us(captured_at) - epoch_us(previous_at)) / 1e6 - 60
+"""
+
+CONFIG_DRIFT_SQL = f"""
+WITH s AS (
+    SELECT capture_id, instance_id, captured_at,
+           lag(capture_id) OVER (PARTITION BY instance_id ORDER BY captured_at, capture_id) AS prev_id
+    FROM capture_runs WHERE error IS NULL
+),
+v AS (SELECT capture_id, name, value FROM ({_LATEST}) WHERE dump = 'variables'),
+cur AS (SELECT s.instance_id, s.captured_at, v.name, v.value FROM s JOIN v USING (capture_id)
+        WHERE s.prev_id IS NOT NULL),
+prev AS (SELECT s.instance_id, s.captured_at, v.name, v.value FROM s JOIN v ON v.capture_id = s.prev_id)
+SELECT coalesce(cur.instance_id, prev.instance_id) AS instance_id,
+       coalesce(cur.captured_at, prev.captured_at) AS captured_at, coalesce(cur.name, prev.name) AS name,
+       prev.value AS previous_value, cur.value AS value
+FROM cur FULL OUTER JOIN prev
+  ON cur.instance_id = prev.instance_id AND cur.captured_at = prev.captured_at AND cur.name = prev.name
+WHERE cur.name IS NULL OR prev.name IS NULL OR cur.value IS DISTINCT FROM prev.value
+"""
+
+COUNTER_RATES_SQL = f"""
+WITH s AS (
+    SELECT r.capture_id, r.instance_id, r.captured_at,
+           max(CASE WHEN l.name = 'Uptime' THEN {_WHOLE.replace('value', 'l.value')} END) AS uptime,
+           max(CASE WHEN l.name = 'Threads_created' THEN {_WHOLE.replace('value', 'l.value')} END) AS v
+    FROM capture_runs r LEFT JOIN ({_LATEST}) l ON l.capture_id = r.capture_id AND l.dump = 'status'
+    WHERE r.error IS NULL GROUP BY ALL
+),
+p AS (
+    SELECT *, lag(captured_at) OVER w AS prev_at, lag(uptime) OVER w AS prev_uptime, lag(v) OVER w AS prev_v
+    FROM s WINDOW w AS (PARTITION BY instance_id ORDER BY captured_at, capture_id)
+)
+SELECT capture_id, instance_id, captured_at, 'Threads_created' AS counter, v AS value,
+       CASE WHEN uptime >= prev_uptime + (epoch_us(captured_at) - epoch_us(prev_at)) / 1e6 - 60
+             AND v >= prev_v AND epoch_us(captured_at) > epoch_us(prev_at)
+            THEN (v - prev_v) / ((epoch_us(captured_at) - epoch_us(prev_at)) / 1e6) END AS rate
+FROM p
+"""

@@ -319,13 +319,21 @@ def long_transaction_history(ages: DataFrame, captures: DataFrame, threshold: in
 def mdl_hotspot_tables(blocked: DataFrame, captures: DataFrame) -> DataFrame:
     """Tables most often blocked by metadata locks across the fleet, ranked.
 
-    The ranking window runs over the aggregated table names only.
+    The rank (captures descending, then name) is built without a global window:
+    names are numbered within each ``captures`` value by a partitioned window,
+    and each group is offset by the number of names in groups with more
+    captures, taken from a histogram with one row per distinct count.
     """
     agg = blocked.join(captures.select("capture_id", "instance_id"), "capture_id").groupBy("table_name").agg(
         F.count_distinct("capture_id").alias("captures"), F.count_distinct("instance_id").alias("instances")
     )
-    w = Window.orderBy(F.col("captures").desc(), F.col("table_name").asc())
-    return agg.select("table_name", "captures", "instances", F.row_number().over(w).cast("int").alias("rank"))
+    within = agg.withColumn("pos", F.row_number().over(Window.partitionBy("captures").orderBy("table_name")))
+    hist = agg.groupBy("captures").agg(F.count(F.lit(1)).alias("n"))
+    higher = Window.orderBy(F.col("captures").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = hist.select("captures", F.coalesce(F.sum("n").over(higher), F.lit(0)).alias("before"))
+    return within.join(offsets, "captures").select(
+        "table_name", "captures", "instances", (F.col("before") + F.col("pos")).cast("int").alias("rank")
+    )
 
 
 DEADLOCK_TIME_PATTERN = r"^LATEST DETECTED DEADLOCK\s*\n-+\s*\n(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d)"

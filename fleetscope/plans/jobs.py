@@ -24,6 +24,10 @@ from fleetscope.session import work_dir
 from fleetscope.tables import CAPTURE_CHILD_TABLES, SCHEMAS, Telemetry
 
 
+# JSON keeps null fields and full microsecond timestamps (UTC).
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def _overwrite_days(df: DataFrame, target: str, fmt: str = "parquet", **options) -> None:
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
     for key, value in options.items():
@@ -76,7 +80,7 @@ def run_health_report_job(spark: SparkSession, source_dir: str, target: str) ->
     """Raw capture tables to one JSON health report per capture, by day."""
     t = Telemetry(spark, source_dir)
     report = fd.health_report(fleet._findings(t), t.capture_runs)
-    doc = F.to_json(F.struct(*[F.col(c) for c in report.columns]), {"ignoreNullFields": "false"})
+    doc = F.to_json(F.struct(*[F.col(c) for c in report.columns]), JSON_OPTIONS)
     out = report.select(utc_day(F.col("captured_at")).alias("day"), doc.alias("value"))
     _overwrite_days(out, target, fmt="text")
     return read_health_reports(spark, target)
@@ -102,10 +106,11 @@ def run_host_report_job(spark: SparkSession, source_dir: str, target: str) -> Da
     outputs = Telemetry(spark, source_dir).host_outputs
     report = hs.host_report(outputs).join(hs.section_counts(outputs), hs.HKEY, "left")
     body = [c for c in report.columns if c not in ("sections", "failed")]
-    doc = F.to_json(F.struct(*[F.col(c) for c in body]), {"ignoreNullFields": "false"})
+    doc = F.to_json(F.struct(*[F.col(c) for c in body]), JSON_OPTIONS)
     out = report.select(
         utc_day(F.col("captured_at")).alias("day"),
-        F.to_json(F.struct("host_id", "captured_at", "sections", "failed", doc.alias("report"))).alias("value"),
+        F.to_json(F.struct("host_id", "captured_at", "sections", "failed", doc.alias("report")), JSON_OPTIONS)
+        .alias("value"),
     )
     _overwrite_days(out, target, fmt="text")
     docs = spark.read.schema("value string, day date").format("text").load(target)

@@ -47,27 +47,30 @@ def _first_match(text: Column, pattern: str) -> Column:
 
 
 def host_inventory(outputs: DataFrame) -> DataFrame:
-    """Kernel, OS family, CPUs, model and memory per host capture."""
-    def pick(cmd: str) -> Column:
-        return F.max(F.when(F.col("command") == cmd, F.col("output"))).alias(cmd)
+    """Kernel, OS family, CPUs, model and memory per host capture.
+
+    Each output row is parsed where it lies (a narrow step) and only the few
+    parsed fields are gathered per capture, so the command texts never shuffle.
+    """
+    cmd, text = F.col("command"), F.col("output")
+
+    def only(command: str, value: Column) -> Column:
+        return F.when(cmd == command, value)
 
-    wide = outputs.groupBy(*HKEY).agg(pick(VERSION_CMD), pick(CPU_CMD), pick(MEMORY_CMD))
-    version, cpu, mem = F.col(f"`{VERSION_CMD}`"), F.col(CPU_CMD), F.col(MEMORY_CMD)
     family = (
-        F.when(version.isNull(), F.lit(None))
-        .when(version.contains("Red Hat"), "redhat")
-        .when(version.contains("Ubuntu"), "ubuntu")
-        .otherwise("other")
+        F.when(text.contains("Red Hat"), "redhat").when(text.contains("Ubuntu"), "ubuntu").otherwise("other")
     )
-    return wide.select(
+    parsed = outputs.select(
         *HKEY,
-        _first_match(version, r"Linux version (\S+)").alias("kernel"),
-        family.alias("os_family"),
-        _first_match(cpu, r"(?m)^CPU\(s\):\s*(\d+)").cast("int").alias("cpus"),
-        F.trim(_first_match(cpu, r"(?m)^Model name:[ \t]*([^\n]*)")).alias("model"),
-        _first_match(mem, r"(?m)^Mem:\s+(\d+)").cast("bigint").alias("mem_total_kb"),
-        _first_match(mem, r"(?m)^Swap:\s+(\d+)").cast("bigint").alias("swap_total_kb"),
+        only(VERSION_CMD, _first_match(text, r"Linux version (\S+)")).alias("kernel"),
+        only(VERSION_CMD, F.when(text.isNotNull(), family)).alias("os_family"),
+        only(CPU_CMD, _first_match(text, r"(?m)^CPU\(s\):\s*(\d+)").cast("int")).alias("cpus"),
+        only(CPU_CMD, F.trim(_first_match(text, r"(?m)^Model name:[ \t]*([^\n]*)"))).alias("model"),
+        only(MEMORY_CMD, _first_match(text, r"(?m)^Mem:\s+(\d+)").cast("bigint")).alias("mem_total_kb"),
+        only(MEMORY_CMD, _first_match(text, r"(?m)^Swap:\s+(\d+)").cast("bigint")).alias("swap_total_kb"),
     )
+    fields = ["kernel", "os_family", "cpus", "model", "mem_total_kb", "swap_total_kb"]
+    return parsed.groupBy(*HKEY).agg(*[F.max(c).alias(c) for c in fields])
 
 
 def size_bytes(text: Column) -> Column:

@@ -340,3 +340,248 @@ def check_deadlock(captures: DataFrame, engine_status: DataFrame) -> DataFrame:
         F.when(text.isNotNull(), F.when(has, 2).otherwise(0)).cast("int").alias("severity"),
         F.when(text.isNull(), F.lit("no engine status text for this capture")).alias("error"),
     )
+
+
+# Reference SQL (DuckDB) for the snapshot checks; tests compare it with the plans.
+# ``_SNAPSHOT_SQL`` has one row per successful capture and one text column per
+# setting a check reads, holding the value on the highest line of that name.
+_FLAT = ",\n".join(
+    f"""max(value) FILTER (WHERE dump = '{d}' AND name = '{n}') AS "{d}__{n}\""""
+    for d, names in USED_SETTINGS.items() for n in names
+)
+_SNAPSHOT_SQL = f"""
+    WITH latest AS (
+        SELECT capture_id, dump, name, arg_max_null(value, line_no) AS value FROM setting_lines
+        WHERE name IS NOT NULL AND name <> 'Variable_name' GROUP BY ALL
+    ),
+    flat AS (SELECT capture_id, {_FLAT} FROM latest GROUP BY capture_id)
+    SELECT r.capture_id, r.instance_id, r.captured_at, flat.* EXCLUDE (capture_id)
+    FROM capture_runs r LEFT JOIN flat USING (capture_id) WHERE r.error IS NULL
+"""
+
+
+def _v(dump: str, name: str) -> str:
+    return f'"{dump}__{name}"'
+
+
+def _whole(dump: str, name: str) -> str:
+    c = _v(dump, name)
+    return f"(CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS BIGINT) END)"
+
+
+def _half_up(n: str, d: str, places: int) -> str:
+    scale = 10 ** places
+    return (f"(CASE WHEN {d} <> 0 THEN CAST((2 * CAST({n} AS HUGEINT) * {scale} + {d}) // "
+            f"(2 * CAST({d} AS HUGEINT)) AS DOUBLE) / {scale} END)")
+
+
+def _need_text(dump: str, name: str) -> str:
+    return f"CASE WHEN {_v(dump, name)} IS NULL THEN 'missing {dump} {name}' END"
+
+
+def _need_whole(dump: str, name: str, gate: str = "true") -> str:
+    c = _v(dump, name)
+    return (f"CASE WHEN ({gate}) AND {c} IS NULL THEN 'missing {dump} {name}' END, "
+            f"CASE WHEN ({gate}) AND {c} IS NOT NULL AND {_whole(dump, name)} IS NULL "
+            f"THEN 'non-numeric {dump} {name}' END")
+
+
+def _error(*parts: str) -> str:
+    return f"nullif(concat_ws('; ', {', '.join(parts)}), '')"
+
+
+def _readable(v: str) -> str:
+    units = [("T", 1024 ** 4), ("G", 1024 ** 3), ("M", 1024 ** 2), ("K", 1024)]
+    cases = " ".join(f"WHEN {v} >= {size} THEN CAST(round_even({v} / {size}.0, 0) AS BIGINT) || '{u}'"
+                     for u, size in units)
+    return f"(CASE {cases} ELSE CAST({v} AS BIGINT) || 'b' END)"
+
+
+def _check_sql(body: str) -> str:
+    return f"WITH s AS ({_SNAPSHOT_SQL}),\nc AS (SELECT *, {body.split('|', 1)[0]} FROM s)\n{body.split('|', 1)[1]}"
+
+
+_Q, _U = _whole("status", "Questions"), _whole("status", "Uptime")
+STATUS_SUMMARY_SQL = _check_sql(f"""
+{_error(_need_text("variables", "version"), _need_whole("status", "Questions"),
+        _need_whole("status", "Threads_connected"), _need_whole("status", "Uptime"),
+        f"CASE WHEN {_U} = 0 THEN 'zero status Uptime' END")} AS err
+|SELECT capture_id, instance_id, captured_at, "variables__version" AS version, {_Q} AS questions,
+       {_whole("status", "Threads_connected")} AS threads_connected, {_half_up(_Q, _U, 2)} AS qps,
+       CAST(CASE WHEN err IS NULL THEN 0 END AS INTEGER) AS severity, err AS error
+FROM c
+""")
+
+_AB, _CO = _whole("status", "Aborted_connects"), _whole("status", "Connections")
+CHECK_ABORTED_CONNECTIONS_SQL = _check_sql(f"""
+{_error(_need_whole("status", "Aborted_connects"), _need_whole("status", "Connections"),
+        f"CASE WHEN {_CO} = 0 THEN 'zero status Connections' END")} AS err,
+{_half_up(_AB, _CO, 2)} AS ratio
+|SELECT capture_id, instance_id, captured_at, {_AB} AS aborted_connects, {_CO} AS connections,
+       CASE WHEN err IS NULL THEN ratio END AS ratio,
+       CAST(CASE WHEN err IS NULL THEN CASE WHEN ratio > 0.1 THEN 1 ELSE 0 END END AS INTEGER) AS severity,
+       err AS error
+FROM c
+""")
+
+_MU, _MC = _whole("status", "Max_used_connections"), _whole("variables", "max_connections")
+CHECK_MAX_CONNECTIONS_SQL = _check_sql(f"""
+{_error(_need_whole("status", "Max_used_connections"), _need_whole("variables", "max_connections"),
+        _need_whole("status", "Threads_connected"),
+        f"CASE WHEN {_MC} = 0 THEN 'zero variables max_connections' END")} AS err,
+{_half_up(_MU, _MC, 2)} AS ratio
+|SELECT capture_id, instance_id, captured_at, {_MU} AS max_used_connections, {_MC} AS max_connections,
+       {_whole("status", "Threads_connected")} AS threads_connected, CASE WHEN err IS NULL THEN ratio END AS ratio,
+       CAST({_half_up(f"{_MU} * 5", "4", 0)} AS BIGINT) AS suggested,
+       CAST(CASE WHEN err IS NULL THEN CASE WHEN ratio > 0.85 THEN 2 ELSE 0 END END AS INTEGER) AS severity,
+       err AS error
+FROM c
+""")
+
+_ON = "(\"variables__slow_query_log\" = 'ON')"
+_SQ = _whole("status", "Slow_queries")
+CHECK_SLOW_LOG_SQL = _check_sql(f"""
+{_error(_need_text("variables", "slow_query_log"), _need_whole("status", "Slow_queries", _ON),
+        _need_whole("status", "Questions", _ON), f"CASE WHEN {_ON} AND {_Q} = 0 THEN 'zero status Questions' END")}
+    AS err,
+{_half_up(_SQ, _Q, 2)} AS ratio
+|SELECT capture_id, instance_id, captured_at, "variables__slow_query_log" AS slow_query_log, ratio,
+       "variables__long_query_time" AS long_query_time, "variables__slow_query_log_file" AS slow_query_log_file,
+       "variables__min_examined_row_limit" AS min_examined_row_limit,
+       "variables__log_queries_not_using_indexes" AS log_queries_not_using_indexes,
+       CAST(CASE WHEN err IS NULL THEN CASE WHEN NOT {_ON} THEN 1 WHEN ratio > 0.1 THEN 1 ELSE 0 END END
+            AS INTEGER) AS severity,
+       err AS error
+FROM c
+""")
+
+_BIN = {n: _v("variables", n) for n in ("log_bin", "binlog_format", "sync_binlog", "expire_logs_days")}
+CHECK_BINLOG_SQL = _check_sql(f"""
+{_error(*[_need_text("variables", n) for n in _BIN])} AS err,
+CASE WHEN {_BIN["binlog_format"]} <> 'ROW' THEN 'binlog_format' WHEN {_BIN["sync_binlog"]} <> '1' THEN 'sync_binlog'
+     WHEN {_BIN["expire_logs_days"]} = '0' THEN 'expire_logs_days' END AS matched,
+CASE WHEN {_BIN["binlog_format"]} <> 'ROW' THEN 2 WHEN {_BIN["sync_binlog"]} <> '1' THEN 1
+     WHEN {_BIN["expire_logs_days"]} = '0' THEN 1 ELSE 0 END AS matched_severity
+|SELECT capture_id, instance_id, captured_at, {_BIN["log_bin"]} AS log_bin, {_BIN["binlog_format"]} AS binlog_format,
+       {_BIN["sync_binlog"]} AS sync_binlog, {_BIN["expire_logs_days"]} AS expire_logs_days,
+       CASE WHEN err IS NULL THEN CASE WHEN {_BIN["log_bin"]} = 'ON' THEN matched
+                                       ELSE coalesce(matched, 'log_bin') END END AS issue,
+       CAST(CASE WHEN err IS NULL THEN CASE WHEN {_BIN["log_bin"]} = 'ON' THEN matched_severity ELSE 2 END END
+            AS INTEGER) AS severity,
+       err AS error
+FROM c
+""")
+
+CHECK_DURABILITY_SQL = _check_sql(f"""
+{_error(_need_text("variables", "innodb_flush_log_at_trx_commit"), _need_text("variables", "innodb_doublewrite"))}
+    AS err
+|SELECT capture_id, instance_id, captured_at,
+       "variables__innodb_flush_log_at_trx_commit" AS innodb_flush_log_at_trx_commit,
+       "variables__innodb_doublewrite" AS innodb_doublewrite, "variables__tx_isolation" AS tx_isolation,
+       "variables__innodb_lock_wait_timeout" AS innodb_lock_wait_timeout,
+       CAST(CASE WHEN err IS NULL THEN CASE WHEN "variables__innodb_flush_log_at_trx_commit" = '1'
+            AND "variables__innodb_doublewrite" = 'ON' THEN 0 ELSE 1 END END AS INTEGER) AS severity,
+       err AS error
+FROM c
+""")
+
+_DT, _TT = _whole("status", "Created_tmp_disk_tables"), _whole("status", "Created_tmp_tables")
+CHECK_TEMP_TABLES_SQL = _check_sql(f"""
+{_error(_need_whole("status", "Created_tmp_disk_tables"), _need_whole("status", "Created_tmp_tables"),
+        _need_whole("status", "Created_tmp_files"), _need_whole("variables", "max_heap_table_size"),
+        _need_whole("variables", "tmp_table_size"),
+        f"CASE WHEN {_TT} = 0 THEN 'zero status Created_tmp_tables' END")} AS err
+|SELECT capture_id, instance_id, captured_at,
+       CASE WHEN err IS NULL THEN {_DT} / {_TT} END AS ratio,
+       least({_whole("variables", "max_heap_table_size")}, {_whole("variables", "tmp_table_size")}) AS tmp_limit,
+       {_whole("status", "Created_tmp_files")} AS tmp_files,
+       CAST(CASE WHEN err IS NULL THEN CASE WHEN {_DT} * 4 > {_TT} THEN 2 ELSE 0 END END AS INTEGER) AS severity,
+       err AS error
+FROM c
+""")
+
+_OT, _TC, _OD = _whole("status", "Open_tables"), _whole("variables", "table_open_cache"), _whole("status", "Opened_tables")
+CHECK_TABLE_CACHE_SQL = _check_sql(f"""
+{_error(_need_whole("status", "Open_tables"), _need_whole("variables", "table_open_cache"),
+        _need_whole("status", "Opened_tables"), f"CASE WHEN {_TC} = 0 THEN 'zero variables table_open_cache' END",
+        f"CASE WHEN {_OD} = 0 THEN 'zero status Opened_tables' END")} AS err
+|SELECT capture_id, instance_id, captured_at, {_OT} AS open_tables, {_TC} AS table_open_cache,
+       {_OD} AS opened_tables, {_OT} / nullif({_TC}, 0) AS fill, {_OT} / nullif({_OD}, 0) AS hit_rate,
+       CAST(CASE WHEN err IS NULL THEN CASE WHEN {_OT} * 100 >= {_TC} * 95 AND {_OT} * 100 <= {_OD} * 85
+            THEN 2 ELSE 0 END END AS INTEGER) AS severity,
+       err AS error
+FROM c
+""")
+
+CHECK_QUERY_CACHE_SQL = _check_sql(f"""
+{_error(_need_text("variables", "query_cache_type"))} AS err
+|SELECT capture_id, instance_id, captured_at, "variables__query_cache_type" AS query_cache_type,
+       CAST(CASE WHEN err IS NULL THEN CASE WHEN "variables__query_cache_type" = 'OFF' THEN 0 ELSE 2 END END
+            AS INTEGER) AS severity,
+       err AS error
+FROM c
+""")
+
+_SORTS = f"({_whole('status', 'Sort_scan')} + {_whole('status', 'Sort_range')})"
+_SMP = _whole("status", "Sort_merge_passes")
+CHECK_SORT_BUFFER_SQL = _check_sql(f"""
+{_error(_need_whole("status", "Sort_scan"), _need_whole("status", "Sort_range"),
+        _need_whole("status", "Sort_merge_passes"), _need_whole("variables", "sort_buffer_size"),
+        _need_whole("variables", "read_rnd_buffer_size"),
+        f"CASE WHEN {_SORTS} = 0 THEN 'zero sorts (Sort_scan + Sort_range)' END")} AS err,
+{_half_up(_SMP, _SORTS, 4)} AS ratio
+|SELECT capture_id, instance_id, captured_at, {_SORTS} AS sorts, {_SMP} AS sort_merge_passes,
+       CASE WHEN err IS NULL THEN ratio END AS ratio,
+       {_readable(_whole("variables", "sort_buffer_size"))} AS sort_buffer,
+       {_readable(_whole("variables", "read_rnd_buffer_size"))} AS read_rnd_buffer,
+       CAST(CASE WHEN err IS NULL THEN CASE WHEN ratio >= 2 THEN 2 ELSE 0 END END AS INTEGER) AS severity,
+       err AS error
+FROM c
+""")
+
+_FJ, _RC = _whole("status", "Select_full_join"), _whole("status", "Select_range_check")
+CHECK_JOIN_BUFFER_SQL = _check_sql(f"""
+{_error(_need_whole("status", "Select_full_join"), _need_whole("status", "Select_range_check"),
+        _need_whole("variables", "join_buffer_size"))} AS err
+|SELECT capture_id, instance_id, captured_at, {_FJ} AS select_full_join, {_RC} AS select_range_check,
+       {_readable("(" + _whole("variables", "join_buffer_size") + " + 4096)")} AS join_buffer,
+       CAST(CASE WHEN err IS NULL THEN CASE WHEN {_RC} = 0 AND {_FJ} = 0 THEN 0 ELSE 2 END END AS INTEGER)
+           AS severity,
+       err AS error
+FROM c
+""")
+
+_OF, _OL = _whole("status", "Open_files"), _whole("variables", "open_files_limit")
+CHECK_OPEN_FILES_SQL = _check_sql(f"""
+{_error(_need_whole("status", "Open_files"), _need_whole("variables", "open_files_limit"),
+        f"CASE WHEN {_OL} = 0 THEN 'zero variables open_files_limit' END")} AS err,
+{_half_up(_OF, _OL, 4)} AS ratio
+|SELECT capture_id, instance_id, captured_at, {_OF} AS open_files, {_OL} AS open_files_limit,
+       CASE WHEN err IS NULL THEN ratio END AS ratio,
+       CAST(CASE WHEN err IS NULL THEN CASE WHEN ratio >= 0.75 THEN 2 ELSE 0 END END AS INTEGER) AS severity,
+       err AS error
+FROM c
+""")
+
+_TCR, _TCA = _whole("status", "Threads_created"), _whole("status", "Threads_cached")
+CHECK_THREAD_CACHE_SQL = _check_sql(f"""
+{_error(_need_whole("status", "Threads_created"), _need_whole("status", "Uptime"),
+        _need_whole("status", "Threads_cached"), f"CASE WHEN {_U} = 0 THEN 'zero status Uptime' END")} AS err,
+{_half_up(_TCR, _U, 4)} AS created_rate,
+{_TCR} AS v, {_U} AS up
+|, r AS (
+    SELECT *, lag(v) OVER w AS prev_v, lag(up) OVER w AS prev_up, lag(captured_at) OVER w AS prev_at FROM c
+    WINDOW w AS (PARTITION BY instance_id ORDER BY captured_at, capture_id)
+), k AS (
+    SELECT *, CASE WHEN up >= prev_up + (epoch_us(captured_at) - epoch_us(prev_at)) / 1e6 - 60 AND v >= prev_v
+                        AND epoch_us(captured_at) > epoch_us(prev_at)
+                   THEN (v - prev_v) / ((epoch_us(captured_at) - epoch_us(prev_at)) / 1e6) END AS current_rate
+    FROM r
+)
+SELECT capture_id, instance_id, captured_at, created_rate, current_rate, {_TCA} AS threads_cached,
+       "variables__thread_cache_size" AS thread_cache_size,
+       CAST(CASE WHEN err IS NULL THEN CASE WHEN (created_rate >= 2 OR coalesce(current_rate >= 2, false))
+            AND {_TCA} <= 1 THEN 2 ELSE 0 END END AS INTEGER) AS severity,
+       err AS error
+FROM k
+""")

@@ -585,3 +585,29 @@ SELECT capture_id, instance_id, captured_at, created_rate, current_rate, {_TCA}
        err AS error
 FROM k
 """)
+
+_TAIL = "substr(e.status_text, strpos(e.status_text, 'LATEST DETECTED DEADLOCK'))"
+CHECK_DEADLOCK_SQL = f"""
+SELECT r.capture_id, r.instance_id, r.captured_at,
+       CASE WHEN strpos(e.status_text, 'LATEST DETECTED DEADLOCK') > 0 THEN
+            CASE WHEN strpos({_TAIL}, 'TRANSACTIONS') > 0
+                 THEN substr({_TAIL}, 1, strpos({_TAIL}, 'TRANSACTIONS') - 1) ELSE {_TAIL} END END AS section,
+       CAST(CASE WHEN e.status_text IS NOT NULL THEN
+            CASE WHEN strpos(e.status_text, 'LATEST DETECTED DEADLOCK') > 0 THEN 2 ELSE 0 END END AS INTEGER)
+           AS severity,
+       CASE WHEN e.status_text IS NULL THEN 'no engine status text for this capture' END AS error
+FROM capture_runs r LEFT JOIN (SELECT DISTINCT * FROM engine_status) e USING (capture_id)
+WHERE r.error IS NULL
+"""
+
+DEADLOCK_HISTORY_SQL = f"""
+WITH d AS (
+    SELECT instance_id, captured_at,
+           regexp_extract(section, '^LATEST DETECTED DEADLOCK\\s*\\n-+\\s*\\n(\\d{{4}}-\\d\\d-\\d\\d \\d\\d:\\d\\d:\\d\\d)', 1)
+               AS stamp
+    FROM ({CHECK_DEADLOCK_SQL}) WHERE section IS NOT NULL
+)
+SELECT instance_id, strptime(stamp || ' +0000', '%Y-%m-%d %H:%M:%S %z') AS deadlock_at,
+       min(captured_at) AS first_seen, max(captured_at) AS last_seen, count(*) AS captures
+FROM d WHERE stamp <> '' GROUP BY ALL
+"""

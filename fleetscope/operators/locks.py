@@ -421,3 +421,70 @@ LEFT JOIN top USING (capture_id)
 LEFT JOIN {_TRX} t ON t.capture_id = r.capture_id AND t.trx_id = top.blocking_trx_id
 LEFT JOIN {_SESSIONS} s ON s.capture_id = r.capture_id AND s.id = t.trx_mysql_thread_id
 """
+
+_PART_SQL = r"(`[^`]+`|[^\s.`(),;]+)"
+MDL_BLOCKED_TABLES_SQL = f"""
+SELECT DISTINCT capture_id, table_name FROM (
+    SELECT capture_id, nullif(replace(regexp_extract(info,
+        '(?is).*\\b(?:from|table|into|update)\\s+(?:{_PART_SQL}\\.)?{_PART_SQL}', 2), '`', ''), '') AS table_name
+    FROM ({MDL_WAITERS_SQL}) WHERE info IS NOT NULL
+) WHERE table_name IS NOT NULL
+"""
+
+MDL_FAILED_STATEMENTS_SQL = f"""
+WITH b AS ({MDL_BLOCKED_TABLES_SQL}),
+s AS (
+    SELECT t.capture_id, t.thread_id, t.processlist_id, t.processlist_time, s.sql_text, s.message_text
+    FROM (SELECT DISTINCT * FROM perf_threads) t JOIN (SELECT DISTINCT * FROM perf_statements) s
+      USING (capture_id, thread_id)
+    WHERE s.message_text IS NOT NULL
+)
+SELECT * FROM s
+WHERE EXISTS (SELECT 1 FROM b WHERE b.capture_id = s.capture_id AND strpos(lower(s.sql_text), lower(b.table_name)) > 0)
+"""
+
+MDL_LONG_TRANSACTIONS_SQL = f"""
+WITH ddl AS (
+    SELECT * FROM ({MDL_WAITERS_SQL})
+    WHERE lower(substr(info, 1, 5)) IN ('alter', 'optim', 'repai', 'creat', 'lock ', 'drop ')
+),
+t AS (SELECT capture_id, max(time) AS wait_seconds FROM ddl GROUP BY ALL),
+x AS (SELECT d.capture_id, d.id FROM ddl d JOIN t USING (capture_id) WHERE d.time = t.wait_seconds),
+a AS ({_AGES})
+SELECT a.capture_id, a.id AS session_id, arg_max(a.trx_id, a.age_seconds) AS trx_id,
+       max(a.age_seconds) AS age_seconds, any_value(t.wait_seconds) AS wait_seconds
+FROM a JOIN t USING (capture_id) JOIN capture_runs r ON r.capture_id = a.capture_id
+WHERE a.age_seconds > t.wait_seconds AND a.id IS DISTINCT FROM r.collector_session_id
+  AND NOT EXISTS (SELECT 1 FROM x WHERE x.capture_id = a.capture_id AND x.id = a.id)
+GROUP BY ALL
+"""
+
+_CAUSE_SQL = "CASE outcome " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in CAUSES.items()) + " END"
+MDL_PLAN_SQL = f"""
+WITH c AS (
+    SELECT capture_id, session_id, 1 AS p FROM ({MDL_LONG_TRANSACTIONS_SQL})
+    UNION SELECT capture_id, session_id, 2 FROM ({MDL_OTHER_TRANSACTIONS_SQL})
+    UNION SELECT capture_id, processlist_id, 3 FROM ({MDL_FAILED_STATEMENTS_SQL})
+),
+chosen AS (
+    SELECT * FROM c WHERE session_id IS NOT NULL
+    QUALIFY p = min(p) OVER (PARTITION BY capture_id)
+),
+n AS (SELECT capture_id, count(*) AS waiters FROM ({MDL_WAITERS_SQL}) GROUP BY ALL),
+plan AS (
+    SELECT DISTINCT r.capture_id,
+           CASE WHEN coalesce(n.waiters, 0) = 0 THEN 'clear' WHEN ch.p = 1 THEN 'case_a' WHEN ch.p = 2 THEN 'case_b'
+                WHEN ch.p = 3 THEN 'case_c' ELSE 'unresolved' END AS outcome,
+           CASE WHEN coalesce(n.waiters, 0) > 0 THEN ch.session_id END AS session_id
+    FROM capture_runs r LEFT JOIN n USING (capture_id) LEFT JOIN chosen ch ON ch.capture_id = r.capture_id
+    WHERE r.error IS NULL
+)
+SELECT capture_id, outcome, session_id, 'kill ' || session_id || ';' AS action, {_CAUSE_SQL} AS cause FROM plan
+"""
+
+MDL_HOTSPOT_TABLES_SQL = f"""
+SELECT table_name, count(DISTINCT b.capture_id) AS captures, count(DISTINCT r.instance_id) AS instances,
+       CAST(row_number() OVER (ORDER BY count(DISTINCT b.capture_id) DESC, table_name) AS INTEGER) AS rank
+FROM ({MDL_BLOCKED_TABLES_SQL}) b JOIN capture_runs r ON r.capture_id = b.capture_id
+GROUP BY table_name
+"""

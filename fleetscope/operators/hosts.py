@@ -282,3 +282,105 @@ def section_counts(outputs: DataFrame) -> DataFrame:
         F.count("output").cast("int").alias("sections"),
         F.sum(F.when(F.col("output").isNull(), 1).otherwise(0)).cast("int").alias("failed"),
     )
+
+
+# Reference SQL (DuckDB) for the host parsers; tests compare it with the plans.
+# ``_LINES`` numbers every line of every non-null output from 1.
+_LINES = """
+    SELECT host_id, captured_at, command,
+           unnest(string_split(replace(output, chr(13), ''), chr(10))) AS line,
+           unnest(range(1, len(string_split(replace(output, chr(13), ''), chr(10))) + 1)) AS line_no
+    FROM (SELECT DISTINCT * FROM host_outputs) WHERE output IS NOT NULL
+"""
+_SPLIT = r"regexp_split_to_array(trim(line), '\s+')"
+
+HOST_SOCKETS_SQL = f"""
+SELECT host_id, captured_at, CAST(line_no AS INTEGER) AS line_no, f[1] AS protocol, f[4] AS local,
+       regexp_extract(f[5], '^(.*):([^:]*)$', 1) AS peer_address,
+       TRY_CAST(regexp_extract(f[5], '^(.*):([^:]*)$', 2) AS INTEGER) AS peer_port, f[6] AS state
+FROM (SELECT *, {_SPLIT} AS f FROM ({_LINES}) WHERE command = 'netstat -nat')
+WHERE starts_with(f[1], 'tcp') AND len(f) >= 6
+"""
+
+CONNECTION_STATES_SQL = f"""
+SELECT host_id, captured_at, state, count(*) AS sockets FROM ({HOST_SOCKETS_SQL}) GROUP BY ALL
+"""
+
+CONNECTION_PEERS_SQL = f"""
+SELECT *, CAST(row_number() OVER (PARTITION BY host_id, captured_at ORDER BY connections DESC, peer_address)
+               AS INTEGER) AS rank
+FROM (SELECT host_id, captured_at, peer_address, count(*) AS connections
+      FROM ({HOST_SOCKETS_SQL}) WHERE state = 'ESTABLISHED' GROUP BY ALL)
+"""
+
+HOST_PROCESSES_SQL = rf"""
+SELECT host_id, captured_at, TRY_CAST(f[2] AS BIGINT) AS pid, f[1] AS "user", TRY_CAST(f[3] AS DOUBLE) AS cpu_pct,
+       TRY_CAST(f[4] AS DOUBLE) AS mem_pct, regexp_extract(line, '^\s*(?:\S+\s+){{10}}(\S.*)$', 1) AS command
+FROM (SELECT *, {_SPLIT} AS f FROM ({_LINES}) WHERE command = 'ps -aux')
+WHERE line_no > 1 AND regexp_matches(line, '^\s*(?:\S+\s+){{10}}\S') AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
+"""
+
+
+def _top_processes_sql(by: str) -> str:
+    return f"""
+SELECT host_id, captured_at, CAST(rank AS INTEGER) AS rank, pid, {by}, command FROM (
+    SELECT *, row_number() OVER (PARTITION BY host_id, captured_at ORDER BY {by} DESC, pid) AS rank
+    FROM ({HOST_PROCESSES_SQL})
+) WHERE rank <= 5
+"""
+
+
+TOP_CPU_PROCESSES_SQL = _top_processes_sql("cpu_pct")
+TOP_MEMORY_PROCESSES_SQL = _top_processes_sql("mem_pct")
+
+_BYTES = r"""(CASE WHEN regexp_full_match({c}, '\d+(\.\d+)?[KMGT]?')
+    THEN CAST(round(CAST(regexp_extract({c}, '^(\d+(?:\.\d+)?)', 1) AS DECIMAL(24, 6))
+         * CASE right({c}, 1) WHEN 'K' THEN 1024 WHEN 'M' THEN 1048576 WHEN 'G' THEN 1073741824
+                              WHEN 'T' THEN 1099511627776 ELSE 1 END, 0) AS BIGINT) END)"""
+
+HOST_FILESYSTEMS_SQL = rf"""
+SELECT * FROM (
+    SELECT host_id, captured_at, f[1] AS filesystem, f[6] AS mount, {_BYTES.format(c="f[2]")} AS size_bytes,
+           {_BYTES.format(c="f[3]")} AS used_bytes, {_BYTES.format(c="f[4]")} AS avail_bytes,
+           TRY_CAST(regexp_extract(f[5], '^(\d+)%$', 1) AS INTEGER) AS use_pct
+    FROM (SELECT *, {_SPLIT} AS f FROM ({_LINES}) WHERE command = 'df -h')
+    WHERE line_no > 1 AND len(f) = 6
+) WHERE size_bytes IS NOT NULL AND used_bytes IS NOT NULL AND avail_bytes IS NOT NULL AND use_pct IS NOT NULL
+"""
+
+DISK_FILL_ALERTS_SQL = f"""
+WITH fs AS ({HOST_FILESYSTEMS_SQL})
+SELECT host_id, captured_at, mount, filesystem, use_pct, size_bytes, avail_bytes AS free_bytes
+FROM fs WHERE captured_at = (SELECT max(captured_at) FROM fs f2 WHERE f2.host_id = fs.host_id)
+  AND use_pct >= 90 AND filesystem <> 'tmpfs'
+"""
+
+HOST_INVENTORY_SQL = r"""
+SELECT host_id, captured_at,
+       max(nullif(regexp_extract(output, 'Linux version (\S+)', 1), '')) FILTER (WHERE command = 'cat /proc/version')
+           AS kernel,
+       max(CASE WHEN output LIKE '%Red Hat%' THEN 'redhat' WHEN output LIKE '%Ubuntu%' THEN 'ubuntu' ELSE 'other' END)
+           FILTER (WHERE command = 'cat /proc/version' AND output IS NOT NULL) AS os_family,
+       max(TRY_CAST(nullif(regexp_extract(output, '(?m)^CPU\(s\):\s*(\d+)', 1), '') AS INTEGER))
+           FILTER (WHERE command = 'lscpu') AS cpus,
+       max(trim(nullif(regexp_extract(output, '(?m)^Model name:[ \t]*([^\n]*)', 1), '')))
+           FILTER (WHERE command = 'lscpu') AS model,
+       max(TRY_CAST(nullif(regexp_extract(output, '(?m)^Mem:\s+(\d+)', 1), '') AS BIGINT))
+           FILTER (WHERE command = 'free') AS mem_total_kb,
+       max(TRY_CAST(nullif(regexp_extract(output, '(?m)^Swap:\s+(\d+)', 1), '') AS BIGINT))
+           FILTER (WHERE command = 'free') AS swap_total_kb
+FROM (SELECT DISTINCT * FROM host_outputs) GROUP BY ALL
+"""
+
+HOST_SAMPLES_SQL = rf"""
+WITH v AS (SELECT * FROM ({_LINES}) WHERE command = 'vmstat 1 5'),
+names AS (SELECT host_id, captured_at, {_SPLIT} AS names FROM v WHERE line_no = 2),
+samples AS (
+    SELECT host_id, captured_at, {_SPLIT} AS f,
+           row_number() OVER (PARTITION BY host_id, captured_at ORDER BY line_no) AS sample_no
+    FROM v WHERE line_no > 2 AND trim(line) <> ''
+)
+SELECT s.host_id, s.captured_at, CAST(s.sample_no AS INTEGER) AS sample_no, n.names[i] AS metric,
+       TRY_CAST(s.f[i] AS BIGINT) AS value
+FROM samples s JOIN names n USING (host_id, captured_at), range(1, len(n.names) + 1) r(i)
+"""

@@ -384,3 +384,45 @@ SELECT s.host_id, s.captured_at, CAST(s.sample_no AS INTEGER) AS sample_no, n.na
        TRY_CAST(s.f[i] AS BIGINT) AS value
 FROM samples s JOIN names n USING (host_id, captured_at), range(1, len(n.names) + 1) r(i)
 """
+
+HOST_HISTORY_SQL = rf"""
+WITH s AS (
+    SELECT *, CASE command WHEN 'sar -u' THEN 'cpu' WHEN 'sar -q' THEN 'load' ELSE 'memory' END AS series
+    FROM ({_LINES}) WHERE command IN ('sar -u', 'sar -q', 'sar -r')
+),
+d AS (SELECT host_id, captured_at, command, regexp_extract(line, '(\d\d)/(\d\d)/(\d{{4}})', 0) AS date
+      FROM s WHERE line_no = 1),
+h AS (
+    SELECT host_id, captured_at, command, {_SPLIT.replace("line", "arg_min(line, line_no)")} AS names
+    FROM s WHERE regexp_matches(line, '^\d\d:\d\d:\d\d [AP]M\s') AND NOT regexp_matches(line, '\s[-+]?\d+(\.\d+)?\s*$')
+    GROUP BY ALL
+),
+r AS (
+    SELECT s.*, {_SPLIT} AS f FROM s
+    WHERE regexp_matches(line, '^\d\d:\d\d:\d\d [AP]M\s') AND regexp_matches(line, '\s[-+]?\d+(\.\d+)?\s*$')
+),
+long AS (
+    SELECT r.host_id, r.captured_at, r.series,
+           make_timestamptz(CAST(split_part(d.date, '/', 3) AS INTEGER), CAST(split_part(d.date, '/', 1) AS INTEGER),
+                            CAST(split_part(d.date, '/', 2) AS INTEGER),
+                            CAST(split_part(f[1], ':', 1) AS INTEGER) % 12 + CASE WHEN f[2] = 'PM' THEN 12 ELSE 0 END,
+                            CAST(split_part(f[1], ':', 2) AS INTEGER), CAST(split_part(f[1], ':', 3) AS INTEGER), 'UTC')
+               AS sample_time,
+           CASE WHEN r.series = 'cpu' THEN f[3] END AS device,
+           h.names[i] AS metric, TRY_CAST(f[i] AS DOUBLE) AS value
+    FROM r JOIN d USING (host_id, captured_at, command) JOIN h USING (host_id, captured_at, command),
+         range(CASE WHEN r.series = 'cpu' THEN 4 ELSE 3 END, greatest(len(h.names), len(f)) + 1) t(i)
+    WHERE d.date <> ''
+)
+SELECT * FROM long WHERE metric IS NOT NULL AND value IS NOT NULL
+"""
+
+HOST_CPU_DAILY_SQL = f"""
+WITH s AS (
+    SELECT host_id, sample_time, arg_max(value, captured_at) AS idle FROM ({HOST_HISTORY_SQL})
+    WHERE series = 'cpu' AND device = 'all' AND metric = '%idle' GROUP BY ALL
+)
+SELECT host_id, CAST(timezone('UTC', sample_time) AS DATE) AS day, count(*) AS samples,
+       avg(100.0 - idle) AS mean_busy_pct, max(100.0 - idle) AS max_busy_pct
+FROM s GROUP BY ALL
+"""

@@ -488,3 +488,27 @@ SELECT table_name, count(DISTINCT b.capture_id) AS captures, count(DISTINCT r.in
 FROM ({MDL_BLOCKED_TABLES_SQL}) b JOIN capture_runs r ON r.capture_id = b.capture_id
 GROUP BY table_name
 """
+
+# Shortest wait paths by a bounded recursive walk (a shortest path never
+# repeats a transaction, so it has at most as many hops as the capture has edges).
+LOCK_CHAIN_ROOTS_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT capture_id, requesting_trx_id AS r, blocking_trx_id AS b FROM lock_wait_edges),
+n AS (SELECT capture_id, count(*) AS edges FROM e GROUP BY ALL),
+walk(capture_id, start, node, hops) AS (
+    SELECT capture_id, r, b, 1 FROM e
+    UNION
+    SELECT w.capture_id, w.start, e.b, w.hops + 1
+    FROM walk w JOIN e ON e.capture_id = w.capture_id AND e.r = w.node JOIN n ON n.capture_id = w.capture_id
+    WHERE w.hops < n.edges
+),
+best AS (SELECT capture_id, start, node, min(hops) AS hops FROM walk GROUP BY ALL),
+roots AS (SELECT DISTINCT capture_id, b AS node FROM e
+          WHERE NOT EXISTS (SELECT 1 FROM e e2 WHERE e2.capture_id = e.capture_id AND e2.r = e.b)),
+starts AS (SELECT DISTINCT capture_id, r AS start FROM e),
+cyc AS (SELECT DISTINCT capture_id, start FROM best WHERE node = start),
+reach AS (SELECT b.capture_id, b.start, b.node AS root, b.hops FROM best b JOIN roots r USING (capture_id, node))
+SELECT s.capture_id, s.start AS trx_id, reach.root AS root_trx_id, CAST(reach.hops AS INTEGER) AS hops,
+       CASE WHEN reach.root IS NULL THEN true ELSE cyc.start IS NOT NULL END AS in_cycle
+FROM starts s LEFT JOIN reach ON reach.capture_id = s.capture_id AND reach.start = s.start
+LEFT JOIN cyc ON cyc.capture_id = s.capture_id AND cyc.start = s.start
+"""

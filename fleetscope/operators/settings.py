@@ -255,3 +255,19 @@ SELECT capture_id, instance_id, captured_at, 'Threads_created' AS counter, v AS
             THEN (v - prev_v) / ((epoch_us(captured_at) - epoch_us(prev_at)) / 1e6) END AS rate
 FROM p
 """
+
+SETTINGS_SNAPSHOT_SQL = """
+WITH l AS (
+    SELECT capture_id, dump, name, arg_max_null(value, line_no) AS value FROM setting_lines
+    WHERE name IS NOT NULL AND name <> 'Variable_name' GROUP BY ALL
+),
+m AS (
+    SELECT capture_id,
+           map_from_entries(list({'k': name, 'v': value}) FILTER (WHERE dump = 'variables')) AS variables,
+           map_from_entries(list({'k': name, 'v': value}) FILTER (WHERE dump = 'status')) AS status
+    FROM l GROUP BY ALL
+)
+SELECT r.capture_id, r.instance_id, r.captured_at, coalesce(m.variables, MAP {}) AS variables,
+       coalesce(m.status, MAP {}) AS status
+FROM capture_runs r LEFT JOIN m USING (capture_id) WHERE r.error IS NULL
+"""

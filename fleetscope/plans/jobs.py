@@ -29,7 +29,10 @@ JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH
 
 
 def _overwrite_days(df: DataFrame, target: str, fmt: str = "parquet", **options) -> None:
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
+    # REBALANCE lets adaptive execution split an oversized day and merge small
+    # ones, so each task writes files of a reasonable size into few folders.
+    writer = (df.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy("day"))
     for key, value in options.items():
         writer = writer.option(key, value)
     writer.format(fmt).save(target)

@@ -1,4 +1,4 @@
-"""The learned forecast, judged on held-out days against a naive forecast."""
+"""The learned forecast, measured on held-out days against a naive forecast."""
 
 from __future__ import annotations
 

@@ -512,3 +512,40 @@ SELECT s.capture_id, s.start AS trx_id, reach.root AS root_trx_id, CAST(reach.ho
 FROM starts s LEFT JOIN reach ON reach.capture_id = s.capture_id AND reach.start = s.start
 LEFT JOIN cyc ON cyc.capture_id = s.capture_id AND cyc.start = s.start
 """
+
+
+def lock_wait_history(edges: DataFrame, chains: DataFrame, captures: DataFrame) -> DataFrame:
+    """Per instance and UTC day: row-lock pressure seen in the captures.
+
+    ``captures_with_waits`` counts captures with any wait edge, ``waits`` all
+    edges, ``max_blocked_by_one`` the most direct waiters on one blocker in one
+    capture, and ``max_chain_hops`` the longest shortest path from a waiter to
+    its root blocker.  Edges and chains are reduced per capture first, so the
+    daily aggregation sees one row per capture.
+    """
+    per_blocker = edges.groupBy("capture_id", "blocking_trx_id").agg(F.count(F.lit(1)).alias("n"))
+    per_capture = per_blocker.groupBy("capture_id").agg(
+        F.sum("n").alias("waits"), F.max("n").alias("max_blocked_by_one")
+    )
+    depth = chains.groupBy("capture_id").agg(F.max("hops").alias("max_chain_hops"))
+    rows = per_capture.join(depth, "capture_id", "left").join(
+        captures.select("capture_id", "instance_id", "captured_at"), "capture_id"
+    )
+    return rows.groupBy("instance_id", utc_day(F.col("captured_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("captures_with_waits"),
+        F.sum("waits").alias("waits"),
+        F.max("max_blocked_by_one").alias("max_blocked_by_one"),
+        F.max("max_chain_hops").cast("int").alias("max_chain_hops"),
+    )
+
+
+LOCK_WAIT_HISTORY_SQL = f"""
+WITH pb AS (SELECT capture_id, blocking_trx_id, count(*) AS n FROM lock_wait_edges GROUP BY ALL),
+pc AS (SELECT capture_id, sum(n) AS waits, max(n) AS max_blocked_by_one FROM pb GROUP BY ALL),
+d AS (SELECT capture_id, max(hops) AS max_chain_hops FROM ({LOCK_CHAIN_ROOTS_SQL}) GROUP BY ALL)
+SELECT r.instance_id, CAST(timezone('UTC', r.captured_at) AS DATE) AS day, count(*) AS captures_with_waits,
+       CAST(sum(waits) AS BIGINT) AS waits, max(max_blocked_by_one) AS max_blocked_by_one,
+       CAST(max(max_chain_hops) AS INTEGER) AS max_chain_hops
+FROM pc LEFT JOIN d USING (capture_id) JOIN capture_runs r ON r.capture_id = pc.capture_id
+GROUP BY ALL
+"""

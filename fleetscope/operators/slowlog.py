@@ -497,3 +497,39 @@ FROM (SELECT {_SHAPE} AS shape, count(*) AS executions, count(DISTINCT instance_
       FROM (SELECT DISTINCT * FROM slow_queries) GROUP BY ALL)
 ORDER BY executions DESC, shape LIMIT 20
 """
+
+
+def slow_shape_first_seen(window_rows: DataFrame, settle_days: int = 7) -> DataFrame:
+    """When each statement shape first appeared on each instance.
+
+    One row per instance and shape: the first and last UTC day it ran, the days
+    it ran on, its executions and total seconds, and ``new`` when it first ran
+    more than ``settle_days`` after the instance's first slow statement (a shape
+    that appeared after the log had settled, such as one from a deployment).
+    The per-shape aggregation is partial before its shuffle; the instance's first
+    day comes from a window over the aggregated shapes of that instance.
+    """
+    shaped = window_rows.select(
+        "instance_id", statement_shape(F.col("sql_text")).alias("shape"),
+        utc_day(F.col("start_time")).alias("day"), "query_time_us",
+    )
+    per_shape = shaped.groupBy("instance_id", "shape").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+        F.count_distinct("day").alias("active_days"), F.count(F.lit(1)).alias("executions"),
+        (F.sum("query_time_us") / F.lit(1e6)).alias("total_seconds"),
+    )
+    instance_start = F.min("first_day").over(Window.partitionBy("instance_id"))
+    return per_shape.withColumn(
+        "new", F.datediff(F.col("first_day"), instance_start) > F.lit(settle_days)
+    )
+
+
+SLOW_SHAPE_FIRST_SEEN_SQL = f"""
+WITH w AS ({_WINDOW_SQL}),
+s AS (
+    SELECT instance_id, {_SHAPE} AS shape, min({_DAY}) AS first_day, max({_DAY}) AS last_day,
+           count(DISTINCT {_DAY}) AS active_days, count(*) AS executions, sum(query_time_us) / 1e6 AS total_seconds
+    FROM w GROUP BY ALL
+)
+SELECT *, first_day - min(first_day) OVER (PARTITION BY instance_id) > 7 AS new FROM s
+"""

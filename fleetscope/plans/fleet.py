@@ -106,6 +106,11 @@ def fleet_heavy_shapes(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
     return sl.fleet_heavy_shapes(sl.distinct_rows(Telemetry(spark, data_dir).raw("slow_queries")), k)
 
 
+def slow_shape_first_seen(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """First and last day of each statement shape per instance, new shapes flagged."""
+    return sl.slow_shape_first_seen(_window(spark, data_dir, start, end))
+
+
 def slow_query_forecast(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
     """Learned next-day slow-statement volume per instance."""
     return fc.forecast_next_day(fc.daily_volume(_window(spark, data_dir, start, end)))
@@ -315,6 +320,13 @@ def lock_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     return lk.lock_chain_roots(Telemetry(spark, data_dir).lock_wait_edges)
 
 
+def lock_wait_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily row-lock waits, worst blocker and deepest wait chain per instance."""
+    t = Telemetry(spark, data_dir)
+    edges = t.lock_wait_edges
+    return lk.lock_wait_history(edges, lk.lock_chain_roots(edges), t.capture_runs)
+
+
 def long_transaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Oldest open transaction per instance and day."""
     t = Telemetry(spark, data_dir)

@@ -271,3 +271,63 @@ SELECT r.capture_id, r.instance_id, r.captured_at, coalesce(m.variables, MAP {})
        coalesce(m.status, MAP {}) AS status
 FROM capture_runs r LEFT JOIN m USING (capture_id) WHERE r.error IS NULL
 """
+
+
+def config_outliers(snapshot: DataFrame, min_instances: int = 3, min_share: float = 0.5) -> DataFrame:
+    """Configuration values that differ from what most same-version servers use.
+
+    Each instance's latest successful snapshot is compared, per variable, with
+    the other instances reporting the same ``version``.  The fleet value is the
+    value used by the most of them (ties to the smaller value); it counts only
+    when at least ``min_instances`` instances report the variable and more than
+    ``min_share`` of them use that value, so settings that naturally differ per
+    server (paths, ids, ports) have no fleet value and never show up.  One row
+    per instance and differing variable, with the fleet value and its share.
+    """
+    latest = snapshot.groupBy("instance_id").agg(
+        F.max_by(F.struct("captured_at", "variables"), "captured_at").alias("s")
+    )
+    entries = latest.select(
+        "instance_id", F.col("s.captured_at").alias("captured_at"),
+        F.try_element_at("s.variables", F.lit("version")).alias("version"),
+        F.explode("s.variables").alias("name", "value"),
+    ).where(F.col("version").isNotNull())
+    counts = entries.groupBy("version", "name", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_name = counts.groupBy("version", "name").agg(F.sum("n").alias("instances"))
+    ranked = counts.withColumn(
+        "r", F.row_number().over(Window.partitionBy("version", "name").orderBy(F.col("n").desc(),
+                                                                                F.col("value").asc_nulls_last()))
+    ).where(F.col("r") == 1).select("version", "name", F.col("value").alias("fleet_value"), F.col("n").alias("uses"))
+    modes = ranked.join(per_name, ["version", "name"]).where(
+        (F.col("instances") >= min_instances) & (F.col("uses") > F.col("instances") * F.lit(min_share))
+    )
+    return entries.join(modes, ["version", "name"]).where(~F.col("value").eqNullSafe(F.col("fleet_value"))).select(
+        "instance_id", "captured_at", "version", "name", "value", "fleet_value",
+        (F.col("uses") / F.col("instances")).alias("fleet_share"), "instances",
+    )
+
+
+CONFIG_OUTLIERS_SQL = """
+WITH l AS (
+    SELECT capture_id, name, arg_max_null(value, line_no) AS value FROM setting_lines
+    WHERE dump = 'variables' AND name IS NOT NULL AND name <> 'Variable_name' GROUP BY ALL
+),
+latest AS (
+    SELECT instance_id, arg_max(capture_id, captured_at) AS capture_id, max(captured_at) AS captured_at
+    FROM capture_runs WHERE error IS NULL GROUP BY ALL
+),
+e AS (
+    SELECT t.instance_id, t.captured_at, v.value AS version, l.name, l.value
+    FROM latest t JOIN l USING (capture_id) JOIN l v ON v.capture_id = t.capture_id AND v.name = 'version'
+    WHERE v.value IS NOT NULL
+),
+c AS (SELECT version, name, value, count(*) AS n FROM e GROUP BY ALL),
+m AS (
+    SELECT version, name, value AS fleet_value, n AS uses, sum(n) OVER (PARTITION BY version, name) AS instances
+    FROM c QUALIFY row_number() OVER (PARTITION BY version, name ORDER BY n DESC, value ASC NULLS LAST) = 1
+)
+SELECT e.instance_id, e.captured_at, e.version, e.name, e.value, m.fleet_value, m.uses / m.instances AS fleet_share,
+       m.instances
+FROM e JOIN m USING (version, name)
+WHERE m.instances >= 3 AND m.uses > m.instances * 0.5 AND e.value IS DISTINCT FROM m.fleet_value
+"""

@@ -195,6 +195,11 @@ def config_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.config_drift(_snapshot(spark, data_dir))
 
 
+def config_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variables of each instance's latest capture that differ from its version's fleet majority."""
+    return st.config_outliers(_snapshot(spark, data_dir))
+
+
 def setting_line_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump lines a snapshot cannot use as they stand."""
     return st.setting_line_anomalies(Telemetry(spark, data_dir).setting_lines)

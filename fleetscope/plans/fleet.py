@@ -9,6 +9,7 @@ reporting window starting 2024-03-01 (UTC) and can be passed explicitly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetscope.operators import capacity as cap
 from fleetscope.operators import checks as ck
@@ -29,6 +30,19 @@ def _window(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_E
     return sl.slow_log_window(Telemetry(spark, data_dir).raw("slow_queries"), start, end)
 
 
+def clean_window(spark: SparkSession, table: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Window rows read from the clean slow-log table that ``slow_log_ingest`` writes.
+
+    The table already holds each distinct row once, partitioned by UTC day, so
+    this read prunes to the window's days and needs no copy-removal shuffle:
+    the way to feed every slow-log analysis once the fleet's log is ingested.
+    The result equals ``slow_log_window`` over the raw rows.
+    """
+    rows = spark.read.parquet(table)
+    days = (F.col("day") >= F.to_date(F.lit(str(start)[:10]))) & (F.col("day") <= F.to_date(F.lit(str(end)[:10])))
+    return sl.window_filter(rows.where(days), start, end).select(*sl.SLOW_LOG_COLUMNS)
+
+
 # --- slow log -----------------------------------------------------------------
 
 def slow_log_window(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:

@@ -97,3 +97,14 @@ def test_digest_clients(spark):
     assert got["select N"].clients == "2users@2hosts"
     assert got["select N"].executions == 3
     assert got["select N from x"].clients == "u2@10.0.0.9"
+
+
+def test_clean_table_feeds_the_same_answers(spark, sf001, tmp_path):
+    from fleetscope.plans import jobs
+
+    table = str(tmp_path / "clean")
+    jobs.run_slow_log_ingest(spark, sf001, table)
+    from_clean = sl.slow_query_top(sl.slow_query_stats(fleet.clean_window(spark, table)), 3)
+    assert sorted(map(str, from_clean.collect())) == sorted(map(str, fleet.slow_query_top(spark, sf001).collect()))
+    plan = fleet.clean_window(spark, table)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan and "Exchange" not in plan

@@ -533,3 +533,58 @@ s AS (
 )
 SELECT *, first_day - min(first_day) OVER (PARTITION BY instance_id) > 7 AS new FROM s
 """
+
+
+def slow_query_plan_changes(window_rows: DataFrame, factor: float = 10.0, min_executions: int = 3) -> DataFrame:
+    """Statement shapes whose rows examined per execution jumped from one active
+    day to the next, a sign that the server chose a different execution plan.
+
+    Per instance, shape and UTC day: executions and mean rows examined.  A day
+    is flagged when both it and the shape's previous active day have at least
+    ``min_executions`` runs and the mean grew by ``factor`` or more (compared
+    exactly on whole numbers).  The window sorts one shape's days, a bounded
+    history per key.
+    """
+    daily = window_rows.select(
+        "instance_id", statement_shape(F.col("sql_text")).alias("shape"),
+        utc_day(F.col("start_time")).alias("day"), "rows_examined",
+    ).groupBy("instance_id", "shape", "day").agg(
+        F.count(F.lit(1)).alias("executions"), F.sum("rows_examined").alias("examined")
+    )
+    w = Window.partitionBy("instance_id", "shape").orderBy("day")
+    paired = daily.select(
+        "*", F.lag("day").over(w).alias("previous_day"), F.lag("executions").over(w).alias("previous_executions"),
+        F.lag("examined").over(w).alias("previous_examined"),
+    )
+    num, den = _fraction(factor)
+    grew = (F.col("examined").cast("decimal(38,0)") * F.col("previous_executions") * F.lit(den)
+            >= F.col("previous_examined").cast("decimal(38,0)") * F.col("executions") * F.lit(num))
+    return paired.where(
+        (F.col("executions") >= min_executions) & (F.col("previous_executions") >= min_executions)
+        & (F.col("previous_examined") > 0) & grew
+    ).select(
+        "instance_id", "shape", "day", "previous_day", "executions",
+        (F.col("previous_examined") / F.col("previous_executions")).alias("previous_mean_rows_examined"),
+        (F.col("examined") / F.col("executions")).alias("mean_rows_examined"),
+    )
+
+
+SLOW_QUERY_PLAN_CHANGES_SQL = f"""
+WITH w AS ({_WINDOW_SQL}),
+d AS (
+    SELECT instance_id, {_SHAPE} AS shape, {_DAY} AS day, count(*) AS executions,
+           CAST(sum(rows_examined) AS HUGEINT) AS examined
+    FROM w GROUP BY ALL
+),
+p AS (
+    SELECT *, lag(day) OVER s AS previous_day, lag(executions) OVER s AS previous_executions,
+           lag(examined) OVER s AS previous_examined
+    FROM d WINDOW s AS (PARTITION BY instance_id, shape ORDER BY day)
+)
+SELECT instance_id, shape, day, previous_day, executions,
+       previous_examined / previous_executions AS previous_mean_rows_examined,
+       examined / executions AS mean_rows_examined
+FROM p
+WHERE executions >= 3 AND previous_executions >= 3 AND previous_examined > 0
+  AND examined * previous_executions >= 10 * previous_examined * executions
+"""

@@ -120,6 +120,11 @@ def fleet_heavy_shapes(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
     return sl.fleet_heavy_shapes(sl.distinct_rows(Telemetry(spark, data_dir).raw("slow_queries")), k)
 
 
+def slow_query_plan_changes(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Shapes whose rows examined per execution jumped tenfold from one active day to the next."""
+    return sl.slow_query_plan_changes(_window(spark, data_dir, start, end))
+
+
 def slow_shape_first_seen(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
     """First and last day of each statement shape per instance, new shapes flagged."""
     return sl.slow_shape_first_seen(_window(spark, data_dir, start, end))

@@ -82,3 +82,44 @@ def test_incidents_from_outcomes(spark):
         ("db-a", naive[5], None, 1, ("case_b",)),
         ("db-b", naive[0], None, 1, ("case_c",)),
     ]
+
+
+def test_incident_stream_places_late_captures(spark, tmp_path):
+    """Captures arrive out of order over three files; a late clear capture splits
+    an incident that earlier batches had already closed."""
+    t = {k: DAY + dt.timedelta(minutes=10 * k) for k in range(12)}
+    t[1.5] = DAY + dt.timedelta(minutes=15)
+    t[7.5] = DAY + dt.timedelta(minutes=75)
+    # (capture_id, time key, blocked, failed) in arrival order, one list per file.
+    files = [
+        [(10, 0, False, False), (11, 1, True, False), (12, 2, True, False), (13, 3, False, False),
+         (15, 5, True, False)],
+        [(16, 6, False, False), (14, 4, False, False), (17, 7, True, False)],
+        [(18, 8, False, False), (19, 1.5, False, False), (20, 7.5, True, True), (21, 9, True, False)],
+    ]
+    runs, sessions = [], []
+    for batch in files:
+        for cid, key, blocked, failed in batch:
+            runs.append((cid, "db-a", t[key], t[key], 1, "timeout" if failed else None))
+            if blocked:
+                sessions.append((cid, 100 + cid, "app", "10.0.0.1:1", "shop", "Query", 30,
+                                 "Waiting for table metadata lock", "select * from t"))
+    run_schema = SCHEMAS["capture_runs"]
+    all_sessions = spark.createDataFrame(sessions, SCHEMAS["session_snapshots"])
+    empty = {name: spark.createDataFrame([], SCHEMAS[name])
+             for name in ("open_transactions", "perf_threads", "perf_statements")}
+    landing, target, ck = tmp_path / "in", str(tmp_path / "out"), str(tmp_path / "ck")
+    offset = 0
+    for i, batch in enumerate(files):
+        part = runs[offset:offset + len(batch)]
+        offset += len(batch)
+        spark.createDataFrame(part, run_schema).repartition(1).write.parquet(str(landing / f"d{i}"))
+        inc.run_incident_stream(spark, f"{landing}/*", target, ck, all_sessions, empty["open_transactions"],
+                                empty["perf_threads"], empty["perf_statements"])
+    want = inc.incidents(inc.capture_outcomes(spark.createDataFrame(runs, run_schema), all_sessions,
+                                              empty["open_transactions"], empty["perf_threads"],
+                                              empty["perf_statements"]))
+    got = inc.read_incidents(spark, target)
+    assert rows(got) == rows(want.select(*got.columns))
+    starts = sorted(r.started_at.replace(tzinfo=None) for r in got.collect())
+    assert starts == [x.replace(tzinfo=None) for x in (t[1], t[2], t[5], t[7], t[9])]

@@ -366,7 +366,7 @@ def _v(dump: str, name: str) -> str:
 
 def _whole(dump: str, name: str) -> str:
     c = _v(dump, name)
-    return f"(CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS BIGINT) END)"
+    return f"(CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS BIGINT) END)"
 
 
 def _half_up(n: str, d: str, places: int) -> str:

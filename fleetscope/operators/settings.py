@@ -190,7 +190,8 @@ _LATEST = """
     FROM setting_lines l JOIN capture_runs r ON r.capture_id = l.capture_id AND r.error IS NULL
     WHERE name IS NOT NULL AND name <> 'Variable_name' GROUP BY ALL
 """
-_WHOLE = "CASE WHEN regexp_full_match(value, '[+-]?[0-9]+') THEN TRY_CAST(value AS BIGINT) END"
+# A whole number, surrounding blanks allowed (as Spark's cast reads it).
+_WHOLE = "CASE WHEN regexp_full_match(trim(value), '[+-]?[0-9]+') THEN TRY_CAST(trim(value) AS BIGINT) END"
 
 SETTING_LINE_ANOMALIES_SQL = """
 SELECT capture_id, dump, line_no, name,

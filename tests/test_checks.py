@@ -110,3 +110,10 @@ def test_later_line_wins_and_null_value_stays_null(spark):
     ], SCHEMAS["setting_lines"])
     row = settings_snapshot(lines, cap).first()
     assert row.variables == {"max_connections": "200", "log_bin": None}
+
+
+def test_whole_numbers_allow_blanks_but_not_decimals(spark):
+    dumps = [{"status": {"Open_files": " 7500 "}, "variables": {"open_files_limit": "10000"}},
+             {"status": {"Open_files": "7500.5"}, "variables": {"open_files_limit": "10000"}}]
+    assert grades(spark, "check_open_files", dumps) == [2, None]
+    assert "non-numeric status Open_files" in grades(spark, "check_open_files", dumps, "error")[1]

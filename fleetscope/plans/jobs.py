@@ -74,7 +74,7 @@ def read_slow_log_table(spark: SparkSession, target: str) -> DataFrame:
 
 def slow_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean day-partitioned slow-log table with delivery counts."""
-    return run_slow_log_ingest(spark, data_dir, work_dir(spark, "slow_log"))
+    return run_slow_log_ingest(spark, data_dir, work_dir(spark, "slow_log", data_dir))
 
 
 # --- health reports ----------------------------------------------------------------
@@ -101,7 +101,7 @@ def read_health_reports(spark: SparkSession, target: str) -> DataFrame:
 
 def health_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Health reports written as JSON by day, read back."""
-    return run_health_report_job(spark, data_dir, work_dir(spark, "health_reports"))
+    return run_health_report_job(spark, data_dir, work_dir(spark, "health_reports", data_dir))
 
 
 def run_host_report_job(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
@@ -125,7 +125,7 @@ def run_host_report_job(spark: SparkSession, source_dir: str, target: str) -> Da
 
 def host_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host reports written as JSON by day, read back."""
-    return run_host_report_job(spark, data_dir, work_dir(spark, "host_reports"))
+    return run_host_report_job(spark, data_dir, work_dir(spark, "host_reports", data_dir))
 
 
 # --- metadata-lock incidents ----------------------------------------------------------
@@ -162,7 +162,7 @@ def run_mdl_incident_job(spark: SparkSession, source_dir: str, target: str) -> D
 
 def mdl_incident_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metadata-lock incident records written by day, summarised per capture."""
-    return run_mdl_incident_job(spark, data_dir, work_dir(spark, "mdl_incidents"))
+    return run_mdl_incident_job(spark, data_dir, work_dir(spark, "mdl_incidents", data_dir))
 
 
 # --- capture ingest --------------------------------------------------------------------
@@ -197,7 +197,7 @@ def run_capture_ingest(spark: SparkSession, source_dir: str, target: str) -> Dat
 
 def capture_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-run status after validation; good and bad runs written apart."""
-    return run_capture_ingest(spark, data_dir, work_dir(spark, "capture_ingest"))
+    return run_capture_ingest(spark, data_dir, work_dir(spark, "capture_ingest", data_dir))
 
 
 def capture_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ Only a local session without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -67,14 +68,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return configured
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
+def work_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
     """A stable folder for the written tables of job ``name``.
 
-    The path is the same on every run of the session's checkpoint folder, so a
-    rerun overwrites what the previous run wrote instead of adding to it.
+    The path depends only on the shared checkpoint folder, the job and (when
+    given) the source folder it reads, so a rerun over the same source
+    overwrites what the previous run wrote, and runs over different sources
+    never share a table.
     """
     base = ensure_checkpoint_dir(spark).rstrip("/")
-    return f"{base}/fleetscope-work/{name}"
+    if source is None:
+        return f"{base}/fleetscope-work/{name}"
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{base}/fleetscope-work/{name}-{digest}"
 
 
 def set_utc(spark: SparkSession) -> None:

@@ -34,12 +34,14 @@ def statement_shape(sql: Column) -> Column:
 
     Quoted literals become 'S' (or "S"), whole numbers become N, a comma
     separated run of N becomes one N, white space runs become one space and
-    outer blanks go.  Case is kept.
+    outer blanks go.  Case is kept.  A doubled quote ('O''Hara') or a
+    backslash escape stays inside its literal, so it is one literal.
     """
-    # Patterns avoid repeated groups: Java regex recurses once per group
-    # iteration, and IN lists of thousands of values would overflow its stack.
-    s = F.regexp_replace(sql, r"'[^'\\]*(?:\\.[^'\\]*)*'", "'S'")
-    s = F.regexp_replace(s, r'"[^"\\]*(?:\\.[^"\\]*)*"', '"S"')
+    # Unrolled patterns: the group repeats once per escape, not per character,
+    # because Java regex recurses once per group iteration and IN lists of
+    # thousands of values would overflow its stack.
+    s = F.regexp_replace(sql, r"'[^'\\]*(?:(?:\\.|'')[^'\\]*)*'", "'S'")
+    s = F.regexp_replace(s, r'"[^"\\]*(?:(?:\\.|"")[^"\\]*)*"', '"S"')
     s = F.regexp_replace(s, r"\b\d+\b", "N")
     s = F.regexp_replace(s, r"\bN\s*,\s*(?=N\b)", "")
     s = F.regexp_replace(s, r"\s+", " ")

@@ -407,8 +407,8 @@ _USER = "split_part(user_host, '[', 1)"
 _ADDRESS = r"regexp_extract(user_host, '\[([^\[\]]*)\][^\[\]]*$', 1)"
 # Statement shape: quoted literals, whole numbers, runs of N and white space.
 _SHAPE = r"""trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(sql_text,
-    '''[^''\\]*(?:\\.[^''\\]*)*''', '''S''', 'g'),
-    '"[^"\\]*(?:\\.[^"\\]*)*"', '"S"', 'g'),
+    '''[^''\\]*(?:(?:\\.|'''')[^''\\]*)*''', '''S''', 'g'),
+    '"[^"\\]*(?:(?:\\.|"")[^"\\]*)*"', '"S"', 'g'),
     '\b\d+\b', 'N', 'g'),
     '\bN(?:\s*,\s*N\b)+', 'N', 'g'),
     '\s+', ' ', 'g'))"""

@@ -75,14 +75,16 @@ def test_statement_shape(spark):
             ('insert into t values ("a", 12)',),
             ("select page_view_0 from t1 where id=5\n  limit 10",),
             ("select * from t where id in (" + ", ".join(str(i) for i in range(5000)) + ")",),
+            ("select 'a' , '' , 'it''s' , \"q\"\"q\" from t",),
         ],
         ["sql"],
     )
     got = [r[0] for r in df.select(statement_shape(F.col("sql"))).collect()]
-    assert got[0] == "SELECT * FROM t WHERE a = 'S''S' AND b IN (N)"
+    assert got[0] == "SELECT * FROM t WHERE a = 'S' AND b IN (N)"  # 'x''y' is one literal
     assert got[1] == 'insert into t values ("S", N)'
     assert got[2] == "select page_view_0 from t1 where id=N limit N"
     assert got[3] == "select * from t where id in (N)"
+    assert got[4] == "select 'S' , 'S' , 'S' , \"S\" from t"
 
 
 def test_digest_clients(spark):

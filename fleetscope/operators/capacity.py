@@ -21,7 +21,12 @@ def _is_base(col: str = "table_type") -> Column:
     return F.lower(F.col(col)) == F.lit("base table")
 
 
-def _with_capture(df: DataFrame, captures: DataFrame) -> DataFrame:
+def _with_capture(df: DataFrame, captures: DataFrame | None) -> DataFrame:
+    """Attach instance and capture time; without a capture list (callers that
+    only need the capture id) the columns stay null and no join is planned."""
+    if captures is None:
+        return df.select("*", F.lit(None).cast("string").alias("instance_id"),
+                         F.lit(None).cast("timestamp").alias("captured_at"))
     keys = captures.select("capture_id", "instance_id", "captured_at")
     return df.join(keys, "capture_id", "left")
 

@@ -144,14 +144,14 @@ def _catalogue_findings(catalog: DataFrame, captures: DataFrame, wanted: set[str
     if "size_summary" in wanted:
         out.append(_one_row(capacity.size_measures(sums), SHARE_COLUMNS, 2))
     if "schema_sizes" in wanted:
-        s = capacity.schema_sizes(catalog, captures)
+        s = capacity.schema_sizes(catalog, None)
         out.append(_listed(s, ["table_schema", "data_mib", "index_mib"], 3, ["table_schema"]))
     if "largest_tables" in wanted:
-        s = capacity.largest_tables(catalog, captures)
+        s = capacity.largest_tables(catalog, None)
         out.append(_listed(s, ["rank", "table_schema", "table_name", "table_rows", "data_mib", "index_mib"], 4,
                            ["rank"]))
     if "engine_counts" in wanted:
-        s = capacity.engine_counts(catalog, captures)
+        s = capacity.engine_counts(catalog, None)
         out.append(_listed(s, ["table_type", "engine", "tables"], 5, ["table_type", "engine"]))
     for item_no, name, engine in ((6, "innodb_sizes", "innodb"), (7, "myisam_sizes", "myisam")):
         if name in wanted:

@@ -117,3 +117,22 @@ def test_whole_numbers_allow_blanks_but_not_decimals(spark):
              {"status": {"Open_files": "7500.5"}, "variables": {"open_files_limit": "10000"}}]
     assert grades(spark, "check_open_files", dumps) == [2, None]
     assert "non-numeric status Open_files" in grades(spark, "check_open_files", dumps, "error")[1]
+
+
+def test_config_outliers_majority_per_version(spark):
+    from fleetscope.operators.settings import config_outliers
+
+    caps, lines = [], []
+    # Four 8.0 servers (three agree on sync_binlog=1) and two 5.7 servers (too few to compare).
+    servers = [("a", "8.0", "1"), ("b", "8.0", "1"), ("c", "8.0", "1"), ("d", "8.0", "0"),
+               ("e", "5.7", "0"), ("f", "5.7", "1")]
+    for cid, (name, version, sync) in enumerate(servers, start=1):
+        caps.append((cid, f"db-{name}", AT, AT, 1, None))
+        for no, (k, v) in enumerate({"version": version, "sync_binlog": sync,
+                                     "datadir": f"/data/{name}"}.items(), start=2):
+            lines.append((cid, "variables", no, k, v))
+    snap = settings_snapshot(spark.createDataFrame(lines, SCHEMAS["setting_lines"]),
+                             spark.createDataFrame(caps, SCHEMAS["capture_runs"]))
+    got = [(r.instance_id, r.name, r.value, r.fleet_value, r.fleet_share, r.instances)
+           for r in config_outliers(snap).collect()]
+    assert got == [("db-d", "sync_binlog", "0", "1", 0.75, 4)]

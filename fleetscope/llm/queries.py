@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm import line_quality
+from fleetscope.llm import line_quality, main_text, secret_scan, simhash, site_lines
 from fleetscope.tables import table_path
 
 
@@ -18,3 +18,38 @@ def line_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = line_quality.clean_lines(documents(spark, data_dir).select("doc_id", "text"))
     return judged.select("doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", "base_failed", "kept", "lost_chars")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = spark.read.parquet(table_path(data_dir, "pages"))
+    return main_text.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts of the basic kinds and all spans."""
+    found = secret_scan.find_secrets(documents(spark, data_dir))
+    base = F.filter("spans", lambda s: s.kind.isin("assign", "access", "hex"))
+    return found.select(
+        "doc_id", *[_count("spans", kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
+
+
+def _count(spans: str, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s.kind == kind)).cast("long")
+
+
+def _joined(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+
+def site_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that many sites share."""
+    cleaned = site_lines.remove_widespread_lines(documents(spark, data_dir).select("doc_id", "source", "text"))
+    return cleaned.select("doc.doc_id", "n_lines", "n_removed", "clean_text")
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and group of near duplicates of every document."""
+    return simhash.near_duplicates(documents(spark, data_dir)).withColumn(
+        "fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm import line_quality, main_text, secret_scan, simhash, site_lines
+from fleetscope.llm import (
+    byte_bpe,
+    line_quality,
+    main_text,
+    packing,
+    repeated_units,
+    secret_scan,
+    simhash,
+    site_lines,
+    triplet_digest,
+)
 from fleetscope.tables import table_path
 
 
@@ -53,3 +65,30 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and group of near duplicates of every document."""
     return simhash.near_duplicates(documents(spark, data_dir)).withColumn(
         "fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def triplet_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document, half replaced by the next one, and how alike they are."""
+    return triplet_digest.neighbour_digests(documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every later copy of a passage with the place of the copy that stays."""
+    return repeated_units.repeated_units(documents(spark, data_dir))
+
+
+def packed_windows(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training windows."""
+    packed = packing.pack_documents(documents(spark, data_dir), tokenizers or os.environ["TOKENIZER_DIR"])
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the bytes they decode to."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], byte_bpe.RANKS)
+    decoded = byte_bpe.decode_texts(byte_bpe.encode_texts(documents(spark, data_dir), path), path)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("data", 256).alias("decoded_sha256"))

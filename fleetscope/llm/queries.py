@@ -12,6 +12,7 @@ from fleetscope.llm import (
     line_quality,
     main_text,
     packing,
+    personal_data,
     repeated_units,
     secret_scan,
     simhash,
@@ -92,3 +93,11 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | None
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("data", 256).alias("decoded_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts of what the rules find, and all spans."""
+    found = personal_data.find_personal_data(documents(spark, data_dir))
+    return found.select(
+        "doc_id", *[_count("rule_spans", kind).alias(f"n_{kind}") for kind in personal_data.KINDS],
+        F.sha2(_joined(F.col("rule_spans")), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))

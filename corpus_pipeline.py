@@ -17,26 +17,27 @@ from fleetscope.session import ensure_checkpoint_dir
 from fleetscope.tables import table_path
 
 
-def _with_text(cleaned: DataFrame, columns: list[str]) -> DataFrame:
+def _with_text(columns: list[str]) -> Column:
     """The columns of ``doc`` with ``clean_text`` as text and its length as ``n_chars``."""
     def column(name: str) -> Column:
         if name == "text":
             return F.col("clean_text").alias(name)
         if name == "n_chars":
             return F.length("clean_text").cast("long").alias(name)
-        return F.col(f"doc.`{name}`")
+        return F.col(f"doc.`{name}`").alias(name)
 
-    return cleaned.select(*map(column, columns))
+    return F.struct(*map(column, columns)).alias("doc")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents worth keeping, without their menu, notice and fragment lines."""
-    return _with_text(line_quality.clean_lines(docs).where("kept"), docs.columns)
+    judged = line_quality.clean_lines(docs).select(_with_text(docs.columns), "kept")
+    return line_quality.settled(judged).where("kept").select("doc.*")
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents without the lines that many sources share."""
-    return _with_text(site_lines.remove_widespread_lines(docs), docs.columns)
+    return site_lines.remove_widespread_lines(docs).select(_with_text(docs.columns)).select("doc.*")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

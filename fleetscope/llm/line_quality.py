@@ -104,3 +104,12 @@ def clean_lines(docs: DataFrame, text_column: str = "text", min_words: int = 50,
         100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     return step.select("*", failed.alias("base_failed")).withColumn(
         "kept", ~F.col("base_failed") & (100 * F.col("lost_chars") <= max_lost_percent * F.col("word_chars")))
+
+
+def settled(judged: DataFrame) -> DataFrame:
+    """``judged`` (with a column ``kept``), safe to filter, with its rows and kept rows observed.
+
+    A filter that moved below the measures would compute every measure again inside its own
+    condition; it never moves below an observation.
+    """
+    return judged.observe("line_quality", F.count("*").alias("judged"), F.count_if("kept").alias("kept"))

@@ -29,8 +29,9 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it is worth keeping."""
     judged = line_quality.clean_lines(documents(spark, data_dir).select("doc_id", "text"))
-    return judged.select("doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                         "n_repeat_words", "base_failed", "kept", "lost_chars")
+    return line_quality.settled(judged.select(
+        "doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        "kept", "lost_chars"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,12 @@ from fleetscope.llm.text_batches import map_texts
 from fleetscope.session import ensure_checkpoint_dir
 
 QUARTER_BITS = 16
-TILE_SIZE = 4096
+# The number of tiles stays at about 32 while they hold fewer than the largest size, so each
+# fingerprint is sent to a bounded number of tasks and a tile never exceeds 2 MB.
+TILES = 32
+LARGEST_TILE = 1 << 18
 ROWS_AT_ONCE = 256
+COLUMNS_AT_ONCE = 1 << 14
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
@@ -131,19 +135,28 @@ def tile_links(a: np.ndarray, b: np.ndarray | None, radius: int) -> tuple[np.nda
     Of all close pairs, as many are returned as hold the same groups together, so a tile of near
     copies gives no more links than it has members.
     """
-    nodes = a if b is None else np.concatenate([a, b])
-    other, shift = (a, 0) if b is None else (b, len(a))
+    def by_ones(values: np.ndarray) -> np.ndarray:
+        return values[np.argsort(np.bitwise_count(values.view("<u8")), kind="stable")]
+
+    a = by_ones(a)
+    nodes, shift = (a, 0) if b is None else (np.concatenate([a, by_ones(b)]), len(a))
+    other = nodes[shift:].view("<u8")
+    ones = np.bitwise_count(nodes.view("<u8")).astype(np.int64)
     parent = np.arange(len(nodes))
-    bits = other.view("<u8")
     for at in range(0, len(a), ROWS_AT_ONCE):
-        near = np.bitwise_count(a[at:at + ROWS_AT_ONCE].view("<u8")[:, None] ^ bits[None, :]) <= radius
-        x, y = np.nonzero(near)
-        parent = _join(parent, x + at, y + shift)
+        block = a[at:at + ROWS_AT_ONCE].view("<u8")[:, None]
+        # Only values with a like number of ones can be near.
+        begin = np.searchsorted(ones[shift:], ones[at] - radius)
+        end = np.searchsorted(ones[shift:], ones[at + len(block) - 1] + radius, side="right")
+        for left in range(begin, end, COLUMNS_AT_ONCE):
+            right = min(left + COLUMNS_AT_ONCE, end)
+            x, y = np.nonzero(np.bitwise_count(block ^ other[None, left:right]) <= radius)
+            parent = _join(parent, x + at, y + left + shift)
     linked = np.flatnonzero(parent != np.arange(len(nodes)))
     return nodes[linked], nodes[parent[linked]]
 
 
-def close_fingerprints(distinct: DataFrame, radius: int, tile_size: int = TILE_SIZE) -> DataFrame:
+def close_fingerprints(distinct: DataFrame, radius: int, tile_size: int | None = None) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct values of ``fingerprint`` within ``radius`` bits."""
     quarter = [F.bit_count(F.expr(f"shiftrightunsigned(fingerprint, {QUARTER_BITS * k}) & 65535")).alias(f"q{k}")
                for k in range(4)]
@@ -153,7 +166,8 @@ def close_fingerprints(distinct: DataFrame, radius: int, tile_size: int = TILE_S
     if not sizes:
         return distinct.sparkSession.createDataFrame([], links)
     table = np.array([tuple(row) for row in sizes], dtype=np.int64)
-    tiles = _Tiles(table[:, :4], table[:, 4], radius, tile_size)
+    size = tile_size or min(LARGEST_TILE, max(1024, -(-int(table[:, 4].sum()) // TILES)))
+    tiles = _Tiles(table[:, :4], table[:, 4], radius, size)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.llm.text_batches import map_texts
+from fleetscope.session import ensure_checkpoint_dir
 
 # A unit ends with its line, or with a full stop, question or exclamation mark before a blank.
 UNIT = re.compile(r"[^\n]*?(?:[.!?…。](?=[^\S\n])|(?=\n|\Z))")
@@ -42,15 +43,17 @@ def repeated_units(docs: DataFrame, min_words: int = 8, text_column: str = "text
     first. Units under ``min_words`` words are left alone, as they recur by chance. Null and empty
     texts have no units. Repeated rows keep one occurrence between them: equal rows count as one,
     so a row's only copy is never removed. The units of a frequent passage are counted where they
-    are read and joined with one row for the passage, so none gathers in one task.
+    are read and joined with one written row for the passage, so Spark can split them over tasks.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
+
     def rows(ids: list, texts: list) -> list[tuple]:
         return [(digest, i, start, end) for i, data in zip(ids, texts)
                 for start, end, digest in text_units(data.decode("utf-8", "replace"), min_words)]
 
     units = map_texts(docs, rows, "digest binary, doc_id long, start long, end long", text_column=text_column)
     first = units.groupBy("digest").agg(
-        F.min(F.struct("doc_id", "start")).alias("kept"), F.count("*").alias("copies")).where("copies > 1")
+        F.min(F.struct("doc_id", "start")).alias("kept"), F.count("*").alias("copies")).where("copies > 1").checkpoint()
     return units.join(first, "digest").where(~F.struct("doc_id", "start").eqNullSafe(F.col("kept"))).select(
         "doc_id", "start", "end", F.col("kept.doc_id").alias("kept_doc_id"),
         F.col("kept.start").alias("kept_start"), "copies")

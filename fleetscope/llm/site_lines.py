@@ -43,7 +43,8 @@ def widespread_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     near = likely.where(F.col("sites") <= min_sites + margin)
     exact = (lines.join(near.select("line"), "line", "left_semi").distinct()
              .groupBy("line").count().where(F.col("count") >= min_sites))
-    return likely.where(F.col("sites") > min_sites + margin).select("line").union(exact.select("line"))
+    # Written, so that the joins with it can split a frequent line over tasks.
+    return likely.where(F.col("sites") > min_sites + margin).select("line").union(exact.select("line")).checkpoint()
 
 
 def remove_widespread_lines(docs: DataFrame, site_column: str = "source", text_column: str = "text",

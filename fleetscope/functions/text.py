@@ -40,8 +40,11 @@ def statement_shape(sql: Column) -> Column:
     # Unrolled patterns: the group repeats once per escape, not per character,
     # because Java regex recurses once per group iteration and IN lists of
     # thousands of values would overflow its stack.
-    s = F.regexp_replace(sql, r"'[^'\\]*(?:(?:\\.|'')[^'\\]*)*'", "'S'")
-    s = F.regexp_replace(s, r'"[^"\\]*(?:(?:\\.|"")[^"\\]*)*"', '"S"')
+    # Both kinds of quotes are matched in one pass, so that a quote inside the
+    # other kind's literal starts none.
+    single = r"(')[^'\\]*(?:(?:\\.|'')[^'\\]*)*'"
+    double = r'(")[^"\\]*(?:(?:\\.|"")[^"\\]*)*"'
+    s = F.regexp_replace(sql, f"{single}|{double}", "$1$2S$1$2")
     s = F.regexp_replace(s, r"\b\d+\b", "N")
     s = F.regexp_replace(s, r"\bN\s*,\s*(?=N\b)", "")
     s = F.regexp_replace(s, r"\s+", " ")

@@ -334,7 +334,7 @@ def slow_query_regressions(window_rows: DataFrame, split, end, factor: float = 1
             (F.col("q1") / F.col("executions1") / F.lit(1e6)).alias("mean1"),
             (F.col("q2") / F.col("executions2") / F.lit(1e6)).alias("mean2"),
         )
-        .withColumn("ratio", F.col("mean2") / F.col("mean1"))
+        .withColumn("ratio", F.try_divide("mean2", "mean1"))
     )
 
 
@@ -406,9 +406,8 @@ _DAY = "CAST(timezone('UTC', start_time) AS DATE)"
 _USER = "split_part(user_host, '[', 1)"
 _ADDRESS = r"regexp_extract(user_host, '\[([^\[\]]*)\][^\[\]]*$', 1)"
 # Statement shape: quoted literals, whole numbers, runs of N and white space.
-_SHAPE = r"""trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(sql_text,
-    '''[^''\\]*(?:(?:\\.|'''')[^''\\]*)*''', '''S''', 'g'),
-    '"[^"\\]*(?:(?:\\.|"")[^"\\]*)*"', '"S"', 'g'),
+_SHAPE = r"""trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace(sql_text,
+    '('')[^''\\]*(?:(?:\\.|'''')[^''\\]*)*''|(")[^"\\]*(?:(?:\\.|"")[^"\\]*)*"', '\1\2S\1\2', 'g'),
     '\b\d+\b', 'N', 'g'),
     '\bN(?:\s*,\s*N\b)+', 'N', 'g'),
     '\s+', ' ', 'g'))"""
@@ -506,8 +505,8 @@ def slow_shape_first_seen(window_rows: DataFrame, settle_days: int = 7) -> DataF
     it ran on, its executions and total seconds, and ``new`` when it first ran
     more than ``settle_days`` after the instance's first slow statement (a shape
     that appeared after the log had settled, such as one from a deployment).
-    The per-shape aggregation is partial before its shuffle; the instance's first
-    day comes from a window over the aggregated shapes of that instance.
+    Both aggregations are partial before their shuffle, and each instance's first
+    day is one row joined back.
     """
     shaped = window_rows.select(
         "instance_id", statement_shape(F.col("sql_text")).alias("shape"),
@@ -518,10 +517,9 @@ def slow_shape_first_seen(window_rows: DataFrame, settle_days: int = 7) -> DataF
         F.count_distinct("day").alias("active_days"), F.count(F.lit(1)).alias("executions"),
         (F.sum("query_time_us") / F.lit(1e6)).alias("total_seconds"),
     )
-    instance_start = F.min("first_day").over(Window.partitionBy("instance_id"))
-    return per_shape.withColumn(
-        "new", F.datediff(F.col("first_day"), instance_start) > F.lit(settle_days)
-    )
+    started = window_rows.groupBy("instance_id").agg(utc_day(F.min("start_time")).alias("instance_start"))
+    return per_shape.join(started, "instance_id").withColumn(
+        "new", F.datediff("first_day", "instance_start") > F.lit(settle_days)).drop("instance_start")
 
 
 SLOW_SHAPE_FIRST_SEEN_SQL = f"""

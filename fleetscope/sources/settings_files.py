@@ -18,7 +18,7 @@ FILE_PATTERN = r"/(?:capture_id=)?(\d+)/(?:dump=([^/]+)/[^/]*|([^/.]+)[^/]*)$"
 def read_settings(spark: SparkSession, path: str) -> DataFrame:
     """Numbered (capture_id, dump, line_no, name, value) lines of dump files.
 
-    ``name`` is the text before the first tab and ``value`` the rest (which may
+    ``name`` is the text before the first tab (null when there is none, as no setting is nameless) and ``value`` the rest (which may
     hold tabs); a line without a tab has a null value.
     """
     files = (
@@ -41,6 +41,6 @@ def read_settings(spark: SparkSession, path: str) -> DataFrame:
     has_tab = F.instr(F.col("line"), "\t") > 0
     return lines.select(
         "capture_id", "dump", (F.col("pos") + 1).cast("int").alias("line_no"),
-        F.substring_index(F.col("line"), "\t", 1).alias("name"),
+        F.nullif(F.substring_index(F.col("line"), "\t", 1), F.lit("")).alias("name"),
         F.when(has_tab, F.expr("substring(line, instr(line, '\t') + 1)")).alias("value"),
     )

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from fleetscope.sources import result_sets, settings_files, slowlog_files
+from pyspark.sql import functions as F
+
+from fleetscope.sources import export, result_sets, settings_files, slowlog_files
 from fleetscope.tables import SCHEMAS
 
 
@@ -24,10 +26,10 @@ def test_result_sets_null_empty_escapes_and_empty_file(spark, tmp_path):
 
 def test_settings_numbering_tabs_and_missing_values(spark, tmp_path):
     write(tmp_path / "capture_id=3" / "dump=variables" / "part.txt",
-          "Variable_name\tValue\nsql_mode\tA\tB\nno_tab_here\n\tempty name\n")
+          "Variable_name\tValue\nsql_mode\tA\tB\nno_tab_here\n\tno name\n")
     rows = sorted(tuple(r) for r in settings_files.read_settings(spark, str(tmp_path)).collect())
     assert rows == [(3, "variables", 1, "Variable_name", "Value"), (3, "variables", 2, "sql_mode", "A\tB"),
-                    (3, "variables", 3, "no_tab_here", None), (3, "variables", 4, "", "empty name")]
+                    (3, "variables", 3, "no_tab_here", None), (3, "variables", 4, None, "no name")]
 
 
 def test_digest_records_bad_header_and_leading_text(spark, tmp_path):
@@ -59,3 +61,38 @@ def test_slow_log_multiline_statement_and_truncated_record(spark, tmp_path):
             first.db, first.sql_text, first.error) == (
         "db-a", dt.datetime(2024, 3, 5, 10, 0, 0, 1), 1_500_000, 100, "shop", "select *\nfrom t", None)
     assert cut.db is None and cut.sql_text is None and "truncated" in cut.error
+
+
+def test_cut_last_record_is_reported(spark, tmp_path):
+    whole = ("# Time: 2024-03-01T00:00:01.000000Z\n# User@Host: app[app] @  [10.0.0.1]\n"
+             "# Query_time: 1.0  Lock_time: 0.0 Rows_sent: 1  Rows_examined: 1\nSET timestamp=1709251201;\n"
+             "select 1\nuse x;\n+ 1;\n")
+    write(tmp_path / "db-a" / "slow.log", "Version: 8.0\n" + whole + "# Time: 2024-0")
+    rows = slowlog_files.read_slow_log(spark, str(tmp_path)).collect()
+    assert sorted((r.error is None, r.db, r.sql_text) for r in rows) == [
+        (False, None, None), (True, None, "select 1\nuse x;\n+ 1")]
+
+
+def test_export_of_nothing_and_of_failing_pairs(spark, tmp_path, monkeypatch):
+    source = spark.createDataFrame([("i", "d", c, 1) for c in "abc"],
+                                   "instance_id string, database string, collection string, n int")
+    pairs = source.drop("n")
+
+    def audit(names, dest):
+        found = export.export_collections(spark, [{"database": "d", "collection": names}], pairs, source, dest)
+        return sorted((r.collection, r.status, r.rows) for r in found.collect())
+
+    assert audit(["x"], str(tmp_path / "none")) == [("x", "missing", None)]
+    copy = export._bulk_copy
+
+    def failing(bad):
+        def run(selected, dest):
+            if selected.where(F.col("collection").isin(*bad)).count():
+                raise OSError("disk full")
+            copy(selected, dest)
+        return run
+
+    monkeypatch.setattr(export, "_bulk_copy", failing(["b"]))
+    assert audit(["a", "b", "c"], str(tmp_path / "one")) == [("a", "ok", 1), ("b", "failed", 0), ("c", "ok", 1)]
+    monkeypatch.setattr(export, "_bulk_copy", failing(["a", "b", "c"]))
+    assert {s for _, s, _ in audit(["a", "b", "c"], str(tmp_path / "all"))} == {"failed"}

@@ -21,7 +21,8 @@ from fleetscope.operators import quality
 from fleetscope.operators.slowlog import SLOW_LOG_COLUMNS
 from fleetscope.plans import fleet
 from fleetscope.session import work_dir
-from fleetscope.tables import CAPTURE_CHILD_TABLES, SCHEMAS, Telemetry
+from fleetscope.streaming.slowlog import run_stream_ingest
+from fleetscope.tables import CAPTURE_CHILD_TABLES, SCHEMAS, Telemetry, table_path
 
 
 # JSON keeps null fields and full microsecond timestamps (UTC).
@@ -61,10 +62,15 @@ def ingest_slow_log(delivered: DataFrame) -> DataFrame:
 
 
 def run_slow_log_ingest(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
-    """Load delivered slow-log rows into a clean table partitioned by day."""
-    rows = Telemetry(spark, source_dir).raw("slow_queries")
-    _overwrite_days(ingest_slow_log(rows), target)
-    return read_slow_log_table(spark, target)
+    """Load delivered slow-log rows into a clean table partitioned by day.
+
+    Progress is kept in a checkpoint below ``target``: a rerun reads only files that arrived since,
+    and a run that was stopped goes on where it was.
+    """
+    # A stream reads a folder or whatever matches a pattern; the pattern also fits a table in one file.
+    source = table_path(source_dir, "slow_queries").removesuffix("t") + "[t]"
+    run_stream_ingest(spark, source, target, f"{target}/_checkpoint", files_per_batch=1000)
+    return read_slow_log_table(spark, f"{target}/table")
 
 
 def read_slow_log_table(spark: SparkSession, target: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from fleetscope.operators import findings as fd
-from fleetscope.tables import COPY_KEYS, SCHEMAS
+from fleetscope.tables import COPY_KEYS, SCHEMAS, read_if_written
 
 STREAMED = ["capture_runs", "setting_lines", "engine_status", "session_snapshots", "open_transactions",
             "lock_wait_edges", "table_catalog"]
@@ -34,10 +34,9 @@ FINDING_KEYS = ["capture_id", "item_no", "check", "severity"]
 
 
 def _seen(spark: SparkSession, root: str, name: str, upto: int) -> DataFrame:
-    try:
-        schema = StructType(list(SCHEMAS[name].fields) + [StructField("batch_id", LongType())])
-        df = spark.read.schema(schema).parquet(f"{root}/seen/{name}")
-    except Exception:
+    schema = StructType(list(SCHEMAS[name].fields) + [StructField("batch_id", LongType())])
+    df = read_if_written(lambda: spark.read.schema(schema).parquet(f"{root}/seen/{name}"))
+    if df is None:
         return spark.createDataFrame([], SCHEMAS[name])
     rows = df.where(F.col("batch_id") <= upto).drop("batch_id")
     key = COPY_KEYS.get(name)

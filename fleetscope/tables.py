@@ -7,6 +7,9 @@ Timestamps are instants (UTC); all day boundaries in the library are UTC days.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     IntegerType,
@@ -77,8 +80,8 @@ CAPTURE_CHILD_TABLES = (
     "perf_statements",
 )
 
-# Rows of these tables that agree on the key are copies of one another, so the
-# library keeps one of each; the key is what later joins rely on being unique.
+# The key of each table, which later joins rely on being unique. A stream may deliver a row again;
+# rows that agree on the key are then copies.
 COPY_KEYS: dict[str, tuple[str, ...]] = {
     "setting_lines": ("capture_id", "dump", "line_no"),
     "table_catalog": ("capture_id", "table_schema", "table_name"),
@@ -102,11 +105,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """The result of ``read``, or None if its folder is missing or still empty; other failures are raised."""
+    try:
+        return read()
+    except AnalysisException as failure:
+        if failure.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 class Telemetry:
     """Lazy accessor for the telemetry tables of one data folder.
 
-    ``clean(name)`` removes redelivered copies: rows equal on the table's key are
-    copies, so one is kept.
+    Only ``slow_queries`` holds redelivered copies, and its analyses remove them; the keys of all
+    other tables are unique, so these are read as they are.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -116,22 +129,7 @@ class Telemetry:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
-    def clean(self, name: str) -> DataFrame:
-        df = self.raw(name)
-        if name == "lock_wait_edges":
-            return df.repartition("capture_id").dropDuplicates()
-        key = COPY_KEYS.get(name)
-        if key is None:
-            return df
-        if key[0] == "capture_id":
-            # One shuffle on capture_id serves the copy removal and every later
-            # join or aggregation per capture; a capture's rows are bounded.
-            return df.repartition("capture_id").dropDuplicates(list(key))
-        if name == "host_outputs":
-            return df.repartition("host_id", "captured_at").dropDuplicates(list(key))
-        return df.dropDuplicates(list(key))
-
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return self.clean(name)
+            return self.raw(name)
         raise AttributeError(name)

@@ -106,7 +106,29 @@ def test_clean_table_feeds_the_same_answers(spark, sf001, tmp_path):
 
     table = str(tmp_path / "clean")
     jobs.run_slow_log_ingest(spark, sf001, table)
+    table += "/table"
     from_clean = sl.slow_query_top(sl.slow_query_stats(fleet.clean_window(spark, table)), 3)
     assert sorted(map(str, from_clean.collect())) == sorted(map(str, fleet.slow_query_top(spark, sf001).collect()))
     plan = fleet.clean_window(spark, table)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan and "Exchange" not in plan
+
+
+def test_shape_of_mixed_quotes(spark):
+    cases = {
+        """a = "it's" and b = 'x'""": """a = "S" and b = 'S'""",
+        """a = 'say "x"' and b = "y\"""": """a = 'S' and b = "S\"""",
+        "a = 'O''Hara' and b = 'c'": "a = 'S' and b = 'S'",
+        "a = 'it\\'s' and b = 12": "a = 'S' and b = N",
+        "id in (" + ", ".join(map(str, range(5000))) + ")": "id in (N)",
+    }
+    table = spark.createDataFrame([(k,) for k in cases], "sql string")
+    got = {r.sql: r.shape for r in table.withColumn("shape", statement_shape(F.col("sql"))).collect()}
+    assert got == cases
+
+
+def test_regressions_from_a_period_without_time(spark):
+    day = dt.datetime(2024, 3, 1)
+    rows = [("i", day + dt.timedelta(days=d, seconds=k), us) for d, us in ((1, 0), (20, 5)) for k in range(6)]
+    log = spark.createDataFrame(rows, "instance_id string, start_time timestamp, query_time_us long").withColumn(
+        "sql_text", F.lit("select 1"))
+    assert [r.ratio for r in sl.slow_query_regressions(log, day + dt.timedelta(days=14), None).collect()] == [None]

@@ -54,6 +54,18 @@ def test_ingest_stream_equals_batch_after_restart(spark, tmp_path):
     assert got.where("delivered = 2").count() == 1
 
 
+def test_ingest_counts_copies_and_rows_that_arrive_days_late(spark, tmp_path):
+    landing, target, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    first = slow_row(DAY, DAY + dt.timedelta(days=9), "select 1")
+    late = slow_row(DAY, DAY + dt.timedelta(days=2), "select 2")
+    for i, batch in enumerate([[first], [late, first], [late, late]]):
+        land(spark, batch, f"{landing}/d{i}")
+        if i != 1:
+            stream_sl.run_stream_ingest(spark, f"{landing}/*", target, ck)
+    got = stream_sl.read_clean_slow_log(spark, target).select("sql_text", "delivered").collect()
+    assert sorted(map(tuple, got)) == [("select 1", 2), ("select 2", 3)]
+
+
 def test_top_stream_with_backfill_equals_batch(spark, tmp_path):
     landing, target, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     batches = deliveries()

@@ -330,7 +330,7 @@ def check_deadlock(captures: DataFrame, engine_status: DataFrame) -> DataFrame:
     joined = good.join(engine_status.select("capture_id", "status_text"), "capture_id", "left")
     text = F.col("status_text")
     start = F.instr(text, DEADLOCK_HEADING)
-    tail = F.substring(text, start, 1 << 30)
+    tail = F.substring(text, start, F.length(text))
     end = F.instr(tail, "TRANSACTIONS")
     section = F.when(end > 0, F.substring(tail, 1, end - 1)).otherwise(tail)
     has = start > 0

@@ -129,8 +129,8 @@ def host_history(outputs: DataFrame) -> DataFrame:
     stamp = F.make_timestamp(d[2].cast("int"), d[0].cast("int"), d[1].cast("int"), hour, minute, second,
                              F.lit("UTC"))
     pairs = F.arrays_zip(
-        F.slice(F.col("names"), first_metric, 1000).alias("metric"),
-        F.slice(tokens, first_metric, 1000).alias("value"),
+        F.slice(F.col("names"), first_metric, F.size("names")).alias("metric"),
+        F.slice(tokens, first_metric, F.size(tokens)).alias("value"),
     )
     long = rows.select(
         *HKEY, "series", stamp.alias("sample_time"),
@@ -148,7 +148,7 @@ def host_samples(outputs: DataFrame) -> DataFrame:
     src = _output_of(outputs, VMSTAT_CMD).select(*HKEY, _lines().alias("lines"))
     rows = src.select(
         *HKEY, _fields(F.col("lines")[1]).alias("names"),
-        F.posexplode(F.filter(F.slice("lines", 3, 1 << 20), lambda l: F.trim(l) != "")).alias("pos", "line"),
+        F.posexplode(F.filter(F.slice("lines", 3, F.size("lines")), lambda l: F.trim(l) != "")).alias("pos", "line"),
     )
     pairs = F.arrays_zip(F.col("names").alias("metric"), _fields(F.col("line")).alias("value"))
     return rows.select(

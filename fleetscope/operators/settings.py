@@ -308,6 +308,34 @@ def config_outliers(snapshot: DataFrame, min_instances: int = 3, min_share: floa
     )
 
 
+def config_outlier_grade(snapshot: DataFrame, min_thirds: int = 2) -> DataFrame:
+    """How many variables of each snapshot differ from the norm of its server version.
+
+    A norm is the value that at least ``min_thirds`` thirds of the instances with exactly that version
+    have in their latest snapshot. One row per snapshot, with severity 1 if any variable differs; a
+    version that no latest snapshot has gives an error instead.
+    """
+    version = F.try_element_at("variables", F.lit("version")).alias("version")
+    rows = snapshot.select("capture_id", "instance_id", "captured_at", "variables", version)
+    latest = rows.groupBy("instance_id").agg(
+        F.max_by(F.struct("version", "variables"), "captured_at").alias("s")).select("s.*").where("version is not null")
+    fleet = latest.groupBy("version").agg(F.count("*").alias("instances"))
+    norms = (latest.select("version", F.explode("variables").alias("name", "value")).where("value is not null")
+             .groupBy("version", "name", "value").count().join(fleet, "version")
+             .where(F.col("count") * 3 >= F.col("instances") * min_thirds)
+             .select("version", "name", F.col("value").alias("norm")))
+    differ = (rows.select("capture_id", "version", F.explode("variables").alias("name", "value"))
+              .join(norms, ["version", "name"]).where(F.col("value") != F.col("norm"))
+              .groupBy("capture_id").agg(F.count("*").alias("found")))
+    graded = rows.drop("variables").join(fleet, "version", "left").join(differ, "capture_id", "left")
+    known = F.col("instances").isNotNull()
+    outliers = F.when(known, F.coalesce("found", F.lit(0)))
+    return graded.select(
+        "capture_id", "instance_id", "captured_at", outliers.cast("bigint").alias("outliers"),
+        (outliers > 0).cast("int").alias("severity"),
+        F.when(~known, F.lit("no latest capture has this server version")).alias("error"))
+
+
 CONFIG_OUTLIERS_SQL = """
 WITH l AS (
     SELECT capture_id, name, arg_max_null(value, line_no) AS value FROM setting_lines

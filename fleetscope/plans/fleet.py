@@ -219,6 +219,11 @@ def config_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.config_outliers(_snapshot(spark, data_dir))
 
 
+def config_outlier_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each capture graded by how many variables differ from the norm of its server version."""
+    return st.config_outlier_grade(_snapshot(spark, data_dir))
+
+
 def setting_line_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump lines a snapshot cannot use as they stand."""
     return st.setting_line_anomalies(Telemetry(spark, data_dir).setting_lines)

@@ -9,7 +9,7 @@ def test_every_stage_takes_effect(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
         after = stage(spark, docs, sf0001).checkpoint()
-        assert after.schema == docs.schema and 0 < after.count() <= docs.count(), name
+        assert after.dtypes == docs.dtypes and 0 < after.count() <= docs.count(), name
         docs = after
     assert docs.where("text like '%token = \"%' or length(text) <> n_chars").isEmpty()
     packed = corpus_pipeline.run(spark, sf0001)

@@ -183,6 +183,53 @@ def capacity_growth(catalog: DataFrame, captures: DataFrame) -> DataFrame:
     )
 
 
+def disk_runway(data_dirs: DataFrame, filesystems: DataFrame, growth: DataFrame) -> DataFrame:
+    """Days until each disk that holds data directories is full at the databases' present growth.
+
+    ``data_dirs`` has ``instance_id``, ``host_id`` and ``datadir``. A directory lies on the deepest
+    mount above it in its host's latest list of filesystems. A host has a handful of mounts, so each
+    directory meets all of its host's.
+    """
+    latest = filesystems.groupBy("host_id").agg(F.max("captured_at").alias("captured_at"))
+    mounts = filesystems.join(latest, ["host_id", "captured_at"]).select(
+        "host_id", "captured_at", "mount", "avail_bytes", F.rtrim(F.col("mount"), F.lit("/")).alias("above"))
+    folder = F.concat(F.rtrim(F.col("datadir"), F.lit("/")), F.lit("/"))
+    placed = data_dirs.join(mounts, "host_id").where(
+        F.startswith(folder, F.concat("above", F.lit("/")))).groupBy("host_id", "instance_id").agg(
+        F.max_by(F.struct("mount", "captured_at", "avail_bytes"), F.struct(F.length("above"), "mount", "avail_bytes"))
+        .alias("disk"))
+    per_disk = placed.join(growth.select("instance_id", "bytes_per_day"), "instance_id", "left").groupBy(
+        "host_id", "disk.mount", "disk.captured_at", "disk.avail_bytes").agg(
+        F.count(F.lit(1)).alias("instances"), F.sum("bytes_per_day").alias("bytes_per_day"))
+    return per_disk.select(
+        "host_id", "mount", "captured_at", "instances", "avail_bytes", "bytes_per_day",
+        F.when(F.col("bytes_per_day") > 0, F.col("avail_bytes") / F.col("bytes_per_day")).alias("days_left"))
+
+
+def disk_runway_sql(filesystems_sql: str) -> str:
+    """Reference SQL (DuckDB) for ``disk_runway`` over the telemetry tables."""
+    return f"""
+WITH v AS (
+    SELECT capture_id, arg_max_null(value, line_no) AS datadir FROM setting_lines
+    WHERE dump = 'variables' AND name = 'datadir' GROUP BY ALL
+),
+d AS (
+    SELECT instance_id, arg_max(datadir, captured_at) AS datadir
+    FROM v JOIN capture_runs USING (capture_id) WHERE error IS NULL AND datadir IS NOT NULL GROUP BY ALL
+),
+fs AS ({filesystems_sql}),
+m AS (
+    SELECT d.instance_id, fs.*, row_number() OVER (PARTITION BY d.instance_id ORDER BY length(mount) DESC) AS place
+    FROM d JOIN db_instances USING (instance_id) JOIN fs USING (host_id)
+    WHERE captured_at = (SELECT max(captured_at) FROM fs f2 WHERE f2.host_id = fs.host_id)
+      AND (mount = '/' OR rtrim(datadir, '/') = rtrim(mount, '/') OR starts_with(datadir, rtrim(mount, '/') || '/'))
+)
+SELECT host_id, mount, captured_at, count(*) AS instances, avail_bytes, sum(bytes_per_day) AS bytes_per_day,
+       CASE WHEN sum(bytes_per_day) > 0 THEN avail_bytes / sum(bytes_per_day) END AS days_left
+FROM m LEFT JOIN ({CAPACITY_GROWTH_SQL}) USING (instance_id) WHERE place = 1 GROUP BY host_id, mount, captured_at, avail_bytes
+"""
+
+
 def _catalogue_captures(catalog: DataFrame, captures: DataFrame) -> DataFrame:
     ids = catalog.select("capture_id").distinct()
     return ids.join(captures.select("capture_id", "instance_id", "captured_at"), "capture_id")

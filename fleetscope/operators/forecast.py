@@ -68,5 +68,5 @@ def forecast_next_day(daily: DataFrame) -> DataFrame:
         F.greatest(F.col("prediction") * F.col("scale"), F.lit(0.0)).alias("forecast_executions"),
         F.col("executions").alias("last_executions"),
         (F.col("scale")).alias("mean7_executions"),
-        F.lit(train.count()).cast("bigint").alias("training_days"),
+        F.lit(model.summary.numInstances).cast("bigint").alias("training_days"),
     )

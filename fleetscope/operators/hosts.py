@@ -30,11 +30,11 @@ NETSTAT_CMD = "netstat -nat"
 PS_CMD = "ps -aux"
 
 
-def _lines(col: str = "output") -> Column:
+def text_lines(col: str = "output") -> Column:
     return F.split(F.regexp_replace(F.col(col), "\r", ""), "\n")
 
 
-def _fields(line: Column) -> Column:
+def fields(line: Column) -> Column:
     return F.split(F.trim(line), r"\s+")
 
 
@@ -69,8 +69,8 @@ def host_inventory(outputs: DataFrame) -> DataFrame:
         only(MEMORY_CMD, _first_match(text, r"(?m)^Mem:\s+(\d+)").cast("bigint")).alias("mem_total_kb"),
         only(MEMORY_CMD, _first_match(text, r"(?m)^Swap:\s+(\d+)").cast("bigint")).alias("swap_total_kb"),
     )
-    fields = ["kernel", "os_family", "cpus", "model", "mem_total_kb", "swap_total_kb"]
-    return parsed.groupBy(*HKEY).agg(*[F.max(c).alias(c) for c in fields])
+    facts = ["kernel", "os_family", "cpus", "model", "mem_total_kb", "swap_total_kb"]
+    return parsed.groupBy(*HKEY).agg(*[F.max(c).alias(c) for c in facts])
 
 
 def size_bytes(text: Column) -> Column:
@@ -87,8 +87,8 @@ def size_bytes(text: Column) -> Column:
 
 def host_filesystems(outputs: DataFrame) -> DataFrame:
     """One row per mounted filesystem of each ``df -h`` output."""
-    rows = _output_of(outputs, DF_CMD).select(*HKEY, F.posexplode(_lines()).alias("pos", "line"))
-    f = _fields(F.col("line"))
+    rows = _output_of(outputs, DF_CMD).select(*HKEY, F.posexplode(text_lines()).alias("pos", "line"))
+    f = fields(F.col("line"))
     parsed = rows.where((F.col("pos") > 0) & (F.size(f) == 6)).select(
         *HKEY,
         f[0].alias("filesystem"), f[5].alias("mount"),
@@ -102,7 +102,7 @@ def host_filesystems(outputs: DataFrame) -> DataFrame:
     ).select(*HKEY, "filesystem", "mount", "size_bytes", "used_bytes", "avail_bytes", "use_pct")
 
 
-def _clock(time_text: Column, meridiem: Column) -> tuple[Column, Column, Column]:
+def clock(time_text: Column, meridiem: Column) -> tuple[Column, Column, Column]:
     parts = F.split(time_text, ":")
     hour = parts[0].cast("int") % 12 + F.when(meridiem == "PM", 12).otherwise(0)
     return hour, parts[1].cast("int"), parts[2].cast("int")
@@ -112,7 +112,7 @@ def host_history(outputs: DataFrame) -> DataFrame:
     """Long rows of the historical ``sar`` series (cpu, load, memory)."""
     series = F.create_map(*[x for k, v in SAR_SERIES.items() for x in (F.lit(k), F.lit(v))])
     src = outputs.where(F.col("command").isin(list(SAR_SERIES)) & F.col("output").isNotNull()).select(
-        *HKEY, series[F.col("command")].alias("series"), _lines().alias("lines")
+        *HKEY, series[F.col("command")].alias("series"), text_lines().alias("lines")
     )
     dated = src.select(
         *HKEY, "series",
@@ -120,11 +120,11 @@ def host_history(outputs: DataFrame) -> DataFrame:
         F.element_at(F.filter("lines", lambda l: l.rlike(TIME_PREFIX) & ~l.rlike(NUMERIC_TAIL)), 1).alias("header"),
         F.filter("lines", lambda l: l.rlike(TIME_PREFIX) & l.rlike(NUMERIC_TAIL)).alias("data"),
     ).where((F.col("date") != "") & F.col("header").isNotNull())
-    rows = dated.select(*HKEY, "series", "date", _fields(F.col("header")).alias("names"),
+    rows = dated.select(*HKEY, "series", "date", fields(F.col("header")).alias("names"),
                         F.explode("data").alias("line"))
-    tokens = _fields(F.col("line"))
+    tokens = fields(F.col("line"))
     first_metric = F.when(F.col("series") == "cpu", 4).otherwise(3)
-    hour, minute, second = _clock(tokens[0], tokens[1])
+    hour, minute, second = clock(tokens[0], tokens[1])
     d = F.split(F.col("date"), "/")
     stamp = F.make_timestamp(d[2].cast("int"), d[0].cast("int"), d[1].cast("int"), hour, minute, second,
                              F.lit("UTC"))
@@ -145,12 +145,12 @@ def host_history(outputs: DataFrame) -> DataFrame:
 
 def host_samples(outputs: DataFrame) -> DataFrame:
     """Long rows of the one-second ``vmstat`` samples, numbered from 1."""
-    src = _output_of(outputs, VMSTAT_CMD).select(*HKEY, _lines().alias("lines"))
+    src = _output_of(outputs, VMSTAT_CMD).select(*HKEY, text_lines().alias("lines"))
     rows = src.select(
-        *HKEY, _fields(F.col("lines")[1]).alias("names"),
+        *HKEY, fields(F.col("lines")[1]).alias("names"),
         F.posexplode(F.filter(F.slice("lines", 3, F.size("lines")), lambda l: F.trim(l) != "")).alias("pos", "line"),
     )
-    pairs = F.arrays_zip(F.col("names").alias("metric"), _fields(F.col("line")).alias("value"))
+    pairs = F.arrays_zip(F.col("names").alias("metric"), fields(F.col("line")).alias("value"))
     return rows.select(
         *HKEY, (F.col("pos") + 1).cast("int").alias("sample_no"), F.explode(pairs).alias("p")
     ).select(
@@ -163,8 +163,8 @@ PEER_PATTERN = r"^(.*):([^:]*)$"
 
 def host_sockets(outputs: DataFrame) -> DataFrame:
     """TCP socket lines of ``netstat -nat`` with peer address, port and state."""
-    rows = _output_of(outputs, NETSTAT_CMD).select(*HKEY, F.posexplode(_lines()).alias("pos", "line"))
-    f = _fields(F.col("line"))
+    rows = _output_of(outputs, NETSTAT_CMD).select(*HKEY, F.posexplode(text_lines()).alias("pos", "line"))
+    f = fields(F.col("line"))
     sockets = rows.where(f[0].startswith("tcp") & (F.size(f) >= 6))
     peer = f[4]
     return sockets.select(
@@ -180,7 +180,7 @@ PS_PATTERN = r"^\s*(\S+)\s+(\S+)\s+(\S+)\s+(\S+)\s+\S+\s+\S+\s+\S+\s+\S+\s+\S+\s
 
 def host_processes(outputs: DataFrame) -> DataFrame:
     """Process lines of ``ps -aux``: user, pid, CPU and memory share, command."""
-    rows = _output_of(outputs, PS_CMD).select(*HKEY, F.posexplode(_lines()).alias("pos", "line"))
+    rows = _output_of(outputs, PS_CMD).select(*HKEY, F.posexplode(text_lines()).alias("pos", "line"))
     g = [F.regexp_extract(F.col("line"), PS_PATTERN, i) for i in range(1, 6)]
     parsed = rows.where((F.col("pos") > 0) & F.col("line").rlike(PS_PATTERN)).select(
         *HKEY, g[1].try_cast("bigint").alias("pid"), g[0].alias("user"),

@@ -52,6 +52,17 @@ def settings_snapshot(lines: DataFrame, captures: DataFrame) -> DataFrame:
     )
 
 
+def latest_variable(lines: DataFrame, captures: DataFrame, name: str) -> DataFrame:
+    """``instance_id`` and the variable ``name`` as the latest successful capture with a value has it.
+
+    Only this variable's lines are read, not whole snapshots.
+    """
+    per_capture = lines.where((F.col("dump") == "variables") & (F.col("name") == name)).groupBy("capture_id").agg(
+        F.max_by("value", "line_no").alias(name))
+    return captures.where("error is null").join(per_capture, "capture_id").where(F.col(name).isNotNull()).groupBy(
+        "instance_id").agg(F.max_by(name, F.struct("captured_at", "capture_id")).alias(name))
+
+
 def setting(dump: str, name: str) -> Column:
     """The text value of one setting from a snapshot (null when absent)."""
     return F.try_element_at(F.col(dump), F.lit(name))

@@ -30,11 +30,32 @@ SLOW_LOG_COLUMNS = [
 MONITORING_PATTERN = "analysis_"
 
 
+def row_digest(columns: list[str]) -> dict[str, Column]:
+    """Two independently seeded 64-bit hashes of a whole row, nulls told apart from absent values."""
+    parts = [part for c in columns for part in (F.col(c), F.col(c).isNull())]
+    return {"row_a": F.xxhash64(F.lit(1), *parts), "row_b": F.xxhash64(F.lit(2), *parts)}
+
+
 def distinct_rows(slow_log: DataFrame) -> DataFrame:
     """One row per distinct slow-log row (redelivered copies count once)."""
     return slow_log.select(*SLOW_LOG_COLUMNS).distinct()
 
 
+def distinct_measures(slow_log: DataFrame, *columns: str | Column) -> DataFrame:
+    """``columns`` of each distinct slow-log row.
+
+    Copies are told by a 128-bit digest of the whole row, so statement texts stay out of the
+    shuffle unless they are asked for.
+    """
+    digests = [value.alias(name) for name, value in row_digest(SLOW_LOG_COLUMNS).items()]
+    return slow_log.select(*columns, *digests).distinct().drop("row_a", "row_b")
+
+
+def without_monitoring(slow_log: DataFrame, pattern: str = MONITORING_PATTERN) -> DataFrame:
+    """Rows whose text does not contain ``pattern``, ignoring case."""
+    return slow_log.where(~F.contains(F.lower(F.col("sql_text")), F.lit(pattern.lower())))
+
+
 def window_filter(slow_log: DataFrame, start, end, pattern: str = MONITORING_PATTERN) -> DataFrame:
     """Rows with ``start <= start_time < end`` whose text does not contain
     ``pattern`` (ignoring case).  Start and end are UTC instants or ISO text.
@@ -43,12 +64,7 @@ def window_filter(slow_log: DataFrame, start, end, pattern: str = MONITORING_PAT
     Parquet scan as a pushed filter; the text test runs right after the scan.
     """
     lo, hi = utc_instant(start), utc_instant(end)
-    lowered = pattern.lower()
-    return slow_log.where(
-        (F.col("start_time") >= lo)
-        & (F.col("start_time") < hi)
-        & ~F.contains(F.lower(F.col("sql_text")), F.lit(lowered))
-    )
+    return without_monitoring(slow_log.where((F.col("start_time") >= lo) & (F.col("start_time") < hi)), pattern)
 
 
 def slow_log_window(slow_log: DataFrame, start, end, pattern: str = MONITORING_PATTERN) -> DataFrame:

@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscope.operators import attribution as at
 from fleetscope.operators import capacity as cap
 from fleetscope.operators import checks as ck
 from fleetscope.operators import findings as fd
 from fleetscope.operators import forecast as fc
+from fleetscope.operators import host_io as io
 from fleetscope.operators import hosts as hs
 from fleetscope.operators import locks as lk
 from fleetscope.operators import settings as st
@@ -30,6 +32,12 @@ def _window(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_E
     return sl.slow_log_window(Telemetry(spark, data_dir).raw("slow_queries"), start, end)
 
 
+def _measures(spark: SparkSession, data_dir: str, start, end, *columns: str) -> DataFrame:
+    """Some columns of the window's distinct rows, for analyses that do not read the statements."""
+    rows = sl.window_filter(Telemetry(spark, data_dir).raw("slow_queries"), start, end)
+    return sl.distinct_measures(rows, "instance_id", "start_time", *columns)
+
+
 def clean_window(spark: SparkSession, table: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
     """Window rows read from the clean slow-log table that ``slow_log_ingest`` writes.
 
@@ -71,13 +79,13 @@ def slow_report(spark: SparkSession, data_dir: str, n: int = 3, start=REPORT_STA
 
 def slow_query_trend(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
     """Daily slow-statement volume and time per instance, day over day."""
-    return sl.slow_query_trend(_window(spark, data_dir, start, end))
+    return sl.slow_query_trend(_measures(spark, data_dir, start, end, "query_time_us"))
 
 
 def slow_query_percentiles(spark: SparkSession, data_dir: str, start=REPORT_START,
                            end=REPORT_END) -> DataFrame:
     """Approximate p50/p95/p99 statement time per instance and day."""
-    return sl.slow_query_percentiles(_window(spark, data_dir, start, end))
+    return sl.slow_query_percentiles(_measures(spark, data_dir, start, end, "query_time_us"))
 
 
 def distinct_statements_approx(spark: SparkSession, data_dir: str, start=REPORT_START,
@@ -106,7 +114,7 @@ def client_daily_summary(spark: SparkSession, data_dir: str, start=REPORT_START,
                          end=REPORT_END) -> DataFrame:
     """Daily slow-statement totals per customer across its instances."""
     t = Telemetry(spark, data_dir)
-    return sl.client_daily_summary(_window(spark, data_dir, start, end), t.db_instances)
+    return sl.client_daily_summary(_measures(spark, data_dir, start, end, "query_time_us"), t.db_instances)
 
 
 def slow_query_regressions(spark: SparkSession, data_dir: str, start=REPORT_START,
@@ -132,7 +140,19 @@ def slow_shape_first_seen(spark: SparkSession, data_dir: str, start=REPORT_START
 
 def slow_query_forecast(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
     """Learned next-day slow-statement volume per instance."""
-    return fc.forecast_next_day(fc.daily_volume(_window(spark, data_dir, start, end)))
+    return fc.forecast_next_day(fc.daily_volume(_measures(spark, data_dir, start, end)))
+
+
+def slow_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slow-log load per instance and table named in the statements, over all days."""
+    t = Telemetry(spark, data_dir)
+    return at.slow_table_load(t.slow_queries, t.table_catalog, t.capture_runs)
+
+
+def config_change_impact(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+    """Slow-log volume and mean time before and after each configuration change."""
+    t = Telemetry(spark, data_dir)
+    return at.config_change_impact(config_drift(spark, data_dir), t.capture_runs, t.slow_queries, hours)
 
 
 # --- capacity -----------------------------------------------------------------
@@ -187,6 +207,14 @@ def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cap.catalog_changes(*_catalog(spark, data_dir))
 
 
+def disk_runway(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days until each disk with data directories is full at the databases' growth."""
+    t = Telemetry(spark, data_dir)
+    folders = st.latest_variable(t.setting_lines, t.capture_runs, "datadir").join(
+        t.db_instances.select("instance_id", "host_id"), "instance_id")
+    return cap.disk_runway(folders, hs.host_filesystems(t.host_outputs), capacity_growth(spark, data_dir))
+
+
 # --- settings and checks ----------------------------------------------------------
 
 def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -467,3 +495,13 @@ def disk_fill_alerts(spark: SparkSession, data_dir: str, threshold: int = 90) ->
 def host_cpu_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean and peak CPU busy share per host."""
     return hs.host_cpu_daily(hs.host_history(_outputs(spark, data_dir)))
+
+
+def host_io_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Historical I/O, disk and network series as long rows."""
+    return io.host_io_history(Telemetry(spark, data_dir).host_io_outputs)
+
+
+def host_io_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-second iostat samples per disk as long rows."""
+    return io.host_io_samples(Telemetry(spark, data_dir).host_io_outputs)

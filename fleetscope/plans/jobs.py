@@ -9,18 +9,23 @@ session's checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from fleetscope.functions.text import utc_day
+from fleetscope.operators import attribution as at
 from fleetscope.operators import findings as fd
+from fleetscope.operators import host_io as io
 from fleetscope.operators import hosts as hs
 from fleetscope.operators import locks as lk
 from fleetscope.operators import quality
 from fleetscope.operators.slowlog import SLOW_LOG_COLUMNS
 from fleetscope.plans import fleet
 from fleetscope.session import work_dir
+from fleetscope.streaming.incidents import capture_outcomes, incidents
 from fleetscope.streaming.slowlog import run_stream_ingest
 from fleetscope.tables import CAPTURE_CHILD_TABLES, SCHEMAS, Telemetry, table_path
 
@@ -134,6 +139,68 @@ def host_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_host_report_job(spark, data_dir, work_dir(spark, "host_reports", data_dir))
 
 
+# --- pressure on hosts -----------------------------------------------------------------
+
+def run_host_pressure_job(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
+    """Hourly slow-statement time beside each machine's CPU and disk use, written by day."""
+    t = Telemetry(spark, source_dir)
+    hourly = at.host_pressure(t.slow_queries, t.db_instances, hs.host_history(t.host_outputs),
+                              io.host_io_history(t.host_io_outputs))
+    _overwrite_days(hourly.withColumn("day", utc_day(F.col("hour"))), target)
+    return spark.read.schema(hourly.schema).parquet(target).select(*hourly.columns)
+
+
+def host_pressure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly pressure table of all hosts, written by day and read back."""
+    return run_host_pressure_job(spark, data_dir, work_dir(spark, "host_pressure", data_dir))
+
+
+# --- instance timelines ------------------------------------------------------------------
+
+TIMELINE = ("instance_id string, at timestamp, day date, kind string, subject string, `before` string, `after` string")
+
+
+def timeline_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Restarts, changed settings and tables, deadlocks, lock incidents and changed severities."""
+    t = Telemetry(spark, source_dir)
+    blocked = incidents(capture_outcomes(t.capture_runs, t.session_snapshots, t.open_transactions, t.perf_threads,
+                                         t.perf_statements))
+    tables = fleet.catalog_changes(spark, source_dir).join(
+        t.capture_runs.select("capture_id", "captured_at"), "capture_id")
+
+    def events(rows: DataFrame, when: str, kind, subject=None, before=None, after=None) -> DataFrame:
+        def text(value) -> Column:
+            return (F.lit(None) if value is None else F.col(value) if isinstance(value, str) else value).cast("string")
+
+        return rows.select("instance_id", F.col(when).alias("at"), utc_day(F.col(when)).alias("day"),
+                           (F.lit(kind) if isinstance(kind, str) else kind).alias("kind"),
+                           text(subject).alias("subject"), text(before).alias("before"), text(after).alias("after"))
+
+    parts = [
+        events(fleet.restart_detection(spark, source_dir), "restarted_at", "restart"),
+        events(fleet.config_drift(spark, source_dir), "captured_at", "setting_changed", "name", "previous_value", "value"),
+        events(tables, "captured_at", F.concat(F.lit("table_"), "change"), F.concat_ws(".", "table_schema", "table_name")),
+        events(fleet.deadlock_history(spark, source_dir), "deadlock_at", "deadlock"),
+        events(fleet.finding_transitions(spark, source_dir), "captured_at", "severity_changed", "check",
+               "previous_severity", "severity"),
+        events(blocked, "started_at", "mdl_blocked"),
+        events(blocked.where("ended_at is not null"), "ended_at", "mdl_recovered"),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def run_instance_timeline_job(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
+    """One dated timeline per instance for incident reviews, written by day."""
+    _overwrite_days(timeline_events(spark, source_dir), target)
+    written = spark.read.schema(TIMELINE).parquet(target)
+    return written.select("instance_id", "at", "day", "kind", "subject", "before", "after")
+
+
+def instance_timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timeline of every instance, written by day and read back."""
+    return run_instance_timeline_job(spark, data_dir, work_dir(spark, "instance_timeline", data_dir))
+
+
 # --- metadata-lock incidents ----------------------------------------------------------
 
 def run_mdl_incident_job(spark: SparkSession, source_dir: str, target: str) -> DataFrame:

@@ -66,6 +66,7 @@ SCHEMAS: dict[str, StructType] = {
         ("db", S), ("thread_id", L), ("server_id", L), ("sql_text", S),
     ),
     "host_outputs": _schema(("host_id", S), ("captured_at", T), ("command", S), ("output", S)),
+    "host_io_outputs": _schema(("host_id", S), ("captured_at", T), ("command", S), ("output", S)),
 }
 
 # Child tables of a capture run, keyed by capture_id.
@@ -91,6 +92,7 @@ COPY_KEYS: dict[str, tuple[str, ...]] = {
     "perf_threads": ("capture_id", "thread_id"),
     "perf_statements": ("capture_id", "thread_id"),
     "host_outputs": ("host_id", "captured_at", "command"),
+    "host_io_outputs": ("host_id", "captured_at", "command"),
     "capture_runs": ("capture_id",),
     "db_instances": ("instance_id",),
 }

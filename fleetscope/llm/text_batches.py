@@ -15,7 +15,7 @@ CONTINUATION = bytes(range(0x80, 0xC0))
 
 
 def code_points(data: bytes) -> int:
-    return len(data) - len(data) if not data else len(data.translate(None, CONTINUATION))
+    return len(data.translate(None, CONTINUATION))
 
 
 def map_texts(docs: DataFrame, rows: Callable[[list, list], list[tuple]], schema: str,

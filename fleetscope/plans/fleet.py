@@ -21,6 +21,7 @@ from fleetscope.operators import hosts as hs
 from fleetscope.operators import locks as lk
 from fleetscope.operators import settings as st
 from fleetscope.operators import slowlog as sl
+from fleetscope.session import ensure_checkpoint_dir
 from fleetscope.tables import Telemetry
 
 REPORT_START = "2024-03-01 00:00:00"
@@ -138,9 +139,12 @@ def slow_shape_first_seen(spark: SparkSession, data_dir: str, start=REPORT_START
     return sl.slow_shape_first_seen(_window(spark, data_dir, start, end))
 
 
-def slow_query_forecast(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
-    """Learned next-day slow-statement volume per instance."""
-    return fc.forecast_next_day(fc.daily_volume(_measures(spark, data_dir, start, end)))
+def slow_query_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned next-day slow-statement volume per instance, from all days in the log."""
+    rows = sl.without_monitoring(Telemetry(spark, data_dir).slow_queries)
+    ensure_checkpoint_dir(spark)
+    # Fitting and scoring both read the small daily table, so it is written once.
+    return fc.forecast_next_day(fc.daily_volume(sl.distinct_measures(rows, "instance_id", "start_time")).checkpoint())
 
 
 def slow_table_load(spark: SparkSession, data_dir: str) -> DataFrame:

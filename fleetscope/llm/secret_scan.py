@@ -16,13 +16,28 @@ from fleetscope.llm.text_batches import code_points, map_texts
 
 @dataclass(frozen=True)
 class Rule:
-    """``head`` followed by as many characters of ``tail`` as there are, ``least`` or more."""
+    """``head`` followed by as many characters of ``tail`` as there are, ``least`` or more.
+
+    What ``rest`` matches right behind them belongs to the secret too.
+    """
 
     name: str
     head: str
     tail: str
     least: int
+    rest: str = ""
+
 
+# What follows the BEGIN line of a private key. Up to an END line, anything may stand between the
+# pieces of base64 (header fields, quotes, markup, escaped line ends), but no long stretch of prose.
+# Without an END line the key goes on as long as pieces of base64 follow each other; its last piece
+# may be short, which can take in one word of the text behind a cut key.
+_OTHER = r"(?:(?!-----)[\s\S]){0,120}?"
+_BASE64 = r"(?:[A-Za-z0-9+/=]|\\/)"
+_BREAK = r"(?:\\[nrt]|<[^<>]{0,80}>|[^A-Za-z0-9+/=-]){0,80}+"
+_FIELDS = r"(?:\s*[A-Z][A-Za-z-]+:\x20[^\n]*\n)*+"
+KEY_BODY = (rf"{_FIELDS}(?:{_OTHER}{_BASE64}{{16,}}+)*+{_OTHER}-----END\x20[A-Z\x20]*PRIVATE\x20KEY(?:\x20BLOCK)?-----"
+            rf"|{_FIELDS}(?:{_BREAK}{_BASE64}{{16,}}+)++(?:{_BREAK}{_BASE64}++)?")
 
 RULES = (
     Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""", "[A-Za-z0-9+/_.=-]", 8),
@@ -33,7 +48,7 @@ RULES = (
     Rule("google", "AIza", "[A-Za-z0-9_-]", 35),
     Rule("stripe", "[rs]k_live_", "[A-Za-z0-9]", 24),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.", "[A-Za-z0-9_-]", 16),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY----", "-", 1),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?----", "-", 1, KEY_BODY),
 )
 @lru_cache(maxsize=4)
 def _automata(rules: tuple[Rule, ...]) -> tuple[Automaton, list[Automaton]]:
@@ -79,10 +94,11 @@ def _find(rules: tuple[Rule, ...]):
     table, first_hit, hits = search.table.tolist(), search.first_hit, search.hits
     one = [(a.table.tolist(), a.first_hit, a.dead) for a in single]
     tails = [re.compile(f"(?:{r.head})({r.tail}+)".encode()) for r in rules]
+    rests = [re.compile(f"(?:{r.rest})?".encode()) for r in rules]
 
     def find(data: bytes) -> list[tuple[int, int, int]]:
         found = _rules_in(data, table, first_hit, hits)
-        return sorted((start, k, end) for k in range(len(rules)) if found >> k & 1
+        return sorted((start, k, rests[k].match(data, end).end()) for k in range(len(rules)) if found >> k & 1
                       for start, end in _spans(data, *one[k])
                       if len(tails[k].fullmatch(data, start, end)[1]) >= rules[k].least)
 

@@ -1,8 +1,11 @@
-"""Passages that repeat across a corpus, found by hashing its lines sentence by sentence.
+"""Passages that repeat across a corpus, found by hashing its sentences and runs of short ones.
 
-A unit is one sentence of a line. Units are equal when their words are, without case and
-punctuation at their edges. Of equal units the earliest in the corpus stays; every other one is
-reported with its place in the original text.
+A passage is one long sentence, or neighbouring sentences that are long enough together, also
+across the ends of lines and paragraphs. So every repeated stretch of whole sentences is found from
+its first to its last one: a line, a list, a paragraph or a document, however short its sentences
+are. Passages are equal when their words are, without case and punctuation at their edges. Of equal
+passages the earliest in the corpus stays; every other one is reported with its place in the original
+text.
 """
 
 from __future__ import annotations
@@ -10,40 +13,80 @@ from __future__ import annotations
 import re
 
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.llm.text_batches import map_texts
 from fleetscope.session import ensure_checkpoint_dir
 
-# A unit ends with its line, or with a full stop, question or exclamation mark before a blank.
-UNIT = re.compile(r"[^\n]*?(?:[.!?…。](?=[^\S\n])|(?=\n|\Z))")
-EDGES = ".,;:!?\"'()[]{}«»“”„…"
+# A sentence ends with its line, with a full stop, question or exclamation mark before a blank, or
+# with such a mark of a script that sets no blanks.
+UNIT = re.compile(r"[^\n]*?(?:[.!?…](?=[^\S\n])|[。！？]|(?=\n|\Z))")
+EDGES = ".,;:!?\"'()[]{}«»“”„…。！？、，"
+# Thai, Lao, Burmese, Khmer, Chinese and Japanese set no blanks between words.
+UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+                      r"\U00020000-\U0003ffff]")
+# So many characters count as one word: in those scripts, and in a longer string without blanks.
+UNSPACED_CHARS, WORD_CHARS = 2, 20
+# A text has many passages, so few texts' passages are held in memory together.
+TEXTS_AT_ONCE = 500
+
+
+def _size(words: list[str]) -> int:
+    """Number of words, where characters count if there are no blanks to tell words by."""
+    size = sum(1 + len(w) // WORD_CHARS for w in words)
+    text = "".join(words)
+    return size if text.isascii() else max(size, len(UNSPACED.findall(text)) // UNSPACED_CHARS)
+
+
+def _shortest_runs(sizes: list[int], least: int) -> list[tuple[int, int]]:
+    """From every sentence on, the shortest run of size ``least``, as its first and its last sentence."""
+    runs, end, total = [], 0, 0
+    for first, size in enumerate(sizes):
+        while total < least and end < len(sizes):
+            total += sizes[end]
+            end += 1
+        if total < least:
+            break
+        runs.append((first, end - 1))
+        total -= size
+    return runs
 
 
 def text_units(text: str, min_words: int) -> list[tuple[int, int, bytes]]:
-    """(start, end, digest) of every unit with at least ``min_words`` words; offsets in code points."""
-    found = []
+    """(start, end, digest) of every passage with at least ``min_words`` words; offsets in code points.
+
+    Passages are the shortest runs of sentences from every start and to every end. A repeated
+    stretch is covered by those from its starts, but for its last short sentences, which those to
+    its ends cover. Where two of them overlap, the one that starts later also ends later or at once.
+    """
+    spans, plain, sizes = [], [], []
     for m in UNIT.finditer(text):
-        unit = m[0]
-        if len(unit) < 2 * min_words - 1:
-            continue
-        words = unit.lower().split()
-        if len(words) >= min_words:
-            start = m.start() + len(unit) - len(unit.lstrip())
-            plain = " ".join(w.strip(EDGES) for w in words)
-            found.append((start, m.end(), xxhash.xxh3_128_digest(plain.encode("utf-8", "surrogatepass"))))
-    return found
+        words = m[0].lower().split()
+        if words:
+            spans.append((m.start() + len(m[0]) - len(m[0].lstrip()), m.end()))
+            plain.append(" ".join([w.strip(EDGES) for w in words]))
+            sizes.append(len(words) if len(words) >= min_words else _size(words))
+    runs, last = set(_shortest_runs(sizes, min_words)), len(sizes) - 1
+    if len(runs) and min(sizes) < min_words:
+        runs.update((last - b, last - a) for a, b in _shortest_runs(sizes[::-1], min_words))
+    return [(spans[a][0], spans[b][1], _digest("\n".join(plain[a:b + 1]))) for a, b in runs]
+
+
+def _digest(passage: str) -> bytes:
+    return xxhash.xxh3_128_digest(passage.encode("utf-8", "surrogatepass"))
 
 
 def repeated_units(docs: DataFrame, min_words: int = 8, text_column: str = "text") -> DataFrame:
-    """One row per unit to remove: ``doc_id``, ``start``, ``end``, ``kept_doc_id``, ``kept_start``, ``copies``.
+    """One row per part of a text to remove: ``doc_id``, ``start``, ``end``, ``kept_doc_id``, ``kept_start``, ``copies``.
 
-    The occurrence with the smallest (doc_id, start) stays, wherever it is; a null ``doc_id`` ranks
-    first. Units under ``min_words`` words are left alone, as they recur by chance. Null and empty
-    texts have no units. Repeated rows keep one occurrence between them: equal rows count as one,
-    so a row's only copy is never removed. The units of a frequent passage are counted where they
-    are read and joined with one written row for the passage, so Spark can split them over tasks.
+    The passage with the smallest (doc_id, start) stays, wherever it is; a null ``doc_id`` ranks
+    first, and a copy that overlaps it stays too. Passages under ``min_words`` words are left alone,
+    as they recur by chance. Rows do not overlap: a passage ends where the next one to remove
+    starts. Null and empty texts have no passages. Repeated rows keep one occurrence between them:
+    equal rows count as one, so a row's only copy is never removed. The copies of a frequent passage
+    are counted where they are read and joined with one written row for the passage, so Spark can
+    split them over tasks.
     """
     ensure_checkpoint_dir(docs.sparkSession)
 
@@ -51,9 +94,16 @@ def repeated_units(docs: DataFrame, min_words: int = 8, text_column: str = "text
         return [(digest, i, start, end) for i, data in zip(ids, texts)
                 for start, end, digest in text_units(data.decode("utf-8", "replace"), min_words)]
 
-    units = map_texts(docs, rows, "digest binary, doc_id long, start long, end long", text_column=text_column)
+    units = map_texts(docs, rows, "digest binary, doc_id long, start long, end long", text_column=text_column,
+                      at_once=TEXTS_AT_ONCE)
     first = units.groupBy("digest").agg(
-        F.min(F.struct("doc_id", "start")).alias("kept"), F.count("*").alias("copies")).where("copies > 1").checkpoint()
-    return units.join(first, "digest").where(~F.struct("doc_id", "start").eqNullSafe(F.col("kept"))).select(
-        "doc_id", "start", "end", F.col("kept.doc_id").alias("kept_doc_id"),
-        F.col("kept.start").alias("kept_start"), "copies")
+        F.min(F.struct("doc_id", "start", "end")).alias("kept"), F.count("*").alias("copies")).where("copies > 1").checkpoint()
+    in_kept = F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("start") < F.col("kept.end")) & (
+        F.col("end") > F.col("kept.start"))
+    copies = units.join(first, "digest").where(~in_kept)
+    # Of passages with one start, the longest holds the others.
+    longest = copies.groupBy("doc_id", "start").agg(F.max(F.struct(
+        "end", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start"), "copies")).alias("copy"))
+    following = F.lead("start").over(Window.partitionBy("doc_id").orderBy("start"))
+    return longest.select("doc_id", "start", F.least("copy.end", following).alias("end"),
+                          "copy.kept_doc_id", "copy.kept_start", "copy.copies")

@@ -19,17 +19,18 @@ def code_points(data: bytes) -> int:
 
 
 def map_texts(docs: DataFrame, rows: Callable[[list, list], list[tuple]], schema: str,
-              id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+              id_column: str = "doc_id", text_column: str = "text", at_once: int | None = None) -> DataFrame:
     """Apply ``rows(ids, texts)`` to every batch of documents.
 
     Texts arrive as UTF-8 bytes, a null text as b''. ``rows`` returns tuples in the order of
-    ``schema``. Only the two named columns are read, so other columns never matter.
+    ``schema``. Only the two named columns are read, so other columns never matter. ``at_once``
+    limits the documents of a call, for functions that return many rows for each.
     """
     target = StructType.fromDDL(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrow = to_arrow_schema(target)
-        for batch in batches:
+        for batch in (b.slice(k, at_once) for b in batches for k in range(0, b.num_rows, at_once or b.num_rows or 1)):
             out = rows(batch.column(0).to_pylist(), batch.column(1).to_pylist())
             columns = list(zip(*out)) or [()] * len(arrow)
             yield pa.RecordBatch.from_arrays(

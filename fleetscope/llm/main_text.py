@@ -154,9 +154,6 @@ class _Page:
         path = [node]
         while self.parents[path[-1]] > body:
             path.append(self.parents[path[-1]])
-        named = [k for k in path if self.tags[k] == "article"] or [k for k in path if self.tags[k] == "main"]
-        if named:
-            return [named[-1]]
         root = node
         for up in path[1:]:
             if density[up] < density[body]:
@@ -164,7 +161,15 @@ class _Page:
             root = up
         threshold = min(density[k] for k in path)
         siblings = [k for k in range(1, len(self.tags)) if self.parents[k] == self.parents[root]]
-        return [k for k in siblings if k == root or density[k] >= threshold or self.tags[k] == "h1"]
+        chosen = [k for k in siblings if k == root or density[k] >= threshold or self.tags[k] == "h1"]
+        # What the page itself marks as its article belongs to it, with the titles and further
+        # articles beside it.
+        named = [k for k in path if self.tags[k] == "article"] or [k for k in path if self.tags[k] == "main"]
+        if named:
+            beside = self.parents[named[-1]]
+            chosen += [named[-1], *(k for k in range(1, len(self.tags)) if self.parents[k] == beside and (
+                self.tags[k] == "h1" or self.tags[k] == "article" and density[k] >= threshold))]
+        return chosen
 
     def text(self) -> str:
         inside = bytearray(len(self.tags))

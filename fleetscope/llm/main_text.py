@@ -1,7 +1,8 @@
 """Main text of web pages by composite text density.
 
-A page is parsed into a tree without what is never part of an article (scripts, menus, forms,
-notices, adverts, reader comments). Every node gets a density: its characters per tag, lowered
+A page is parsed into a tree without what is never part of an article (scripts, menus, notices,
+adverts, reader comments). Forms, and elements whose names may also be those of chapters, go only if
+they hold little text or mostly links or input fields; else they count as less dense. Every node gets a density: its characters per tag, lowered
 by the share of them that sit in links. The node whose children have the largest density sum is
 the heart of the article; it grows to those ancestors that are at least as dense as the page
 body, so that headings and neighbouring sections belong to it.
@@ -26,13 +27,20 @@ BLOCK = set("""address article aside blockquote body caption center dd details d
     fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main
     menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 # Elements that are never part of an article.
-FURNITURE = set("nav footer aside form button select svg canvas menu dialog object audio video head".split())
+FURNITURE = set("nav footer aside button select svg canvas menu dialog object audio video head".split())
 # A class, id or role with one of these names marks furniture too.
 FURNITURE_NAME = re.compile(r"""(?:site|page|main|top|bottom|global|left|right|user|reader)?[-_]?(?:
     ads?|adv|advert\w*|adsense|sponsor\w*|promo\w*|banner|sidebar|side|complementary|menu|menubar|nav|navbar|
     navigation|breadcrumbs?|footer|contentinfo|header|masthead|cookies?|consent|gdpr|notices?|alert|popup|modal|
     overlay|newsletter|subscribe|signup|login|search|comments?|commentlist|disqus|respond|replies|discussion|
     share|sharing|social|related|recommended|widget|tags|toolbar|pagination|pager)(?:[-_].*)?""", re.I | re.X)
+# These names may also be those of an article's chapters, such as "related-work".
+DOUBTFUL_NAME = re.compile(r"""(?:site|page|main|top|bottom|global|left|right|user|reader)?[-_]?(?:
+    side|menu|navigation|header|notices?|alert|signup|login|search|discussion|share|sharing|social|related|
+    recommended|widget|tags|toolbar|pagination|pager)(?:[-_].*)?""", re.I | re.X)
+# A doubtful element is furniture with fewer characters than this, or than this for each input field.
+LITTLE_TEXT, FIELD_TEXT = 100, 40
+DOUBTFUL_SHARE = 0.5  # of its density counts
 NEVER_FURNITURE = {"html", "body", "article", "main", "h1", "h2", "h3", "h4", "h5", "h6"}
 COMMENT_NAME = re.compile(r"(?:user|reader)?[-_]?(?:comments?|replies|reply|respond|related|teaser|promo\w*)(?:[-_].*)?", re.I)
 
@@ -42,14 +50,16 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 SCOPE = {"ul", "ol", "dl", "table", "article", "section", "div", "body", "blockquote"}
 
 
-def _furniture(tag: str, attributes: str, inside_article: bool) -> bool:
+def _furniture(tag: str, attributes: str, inside_article: bool) -> tuple[bool, bool]:
+    """Whether an element is furniture for certain, and whether it may be."""
     if tag in FURNITURE or tag == "header" and not inside_article:
-        return True
+        return True, True
     if not attributes or tag in NEVER_FURNITURE - {"article"}:
-        return False
+        return False, tag == "form"
     names = COMMENT_NAME if tag == "article" else FURNITURE_NAME
-    return any(names.fullmatch(name) for m in NAMES.finditer(attributes)
-               for name in (m[1] or m[2] or m[3] or "").split())
+    found = [name for m in NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split()
+             if names.fullmatch(name)]
+    return any(not DOUBTFUL_NAME.fullmatch(name) for name in found), bool(found) or tag == "form"
 
 
 class _Page:
@@ -58,8 +68,12 @@ class _Page:
     def __init__(self, html: str):
         self.tags, self.parents, self.last = ["html"], [-1], [0]
         self.pieces: list[tuple[int, str | None]] = []  # text with its node; None between blocks
+        self.doubtful: set[int] = set()
+        self.fields: list[int] = []  # the node of every input field
         self._parse(html)
         self.last = [x if x else len(self.tags) - 1 for x in self.last]
+        if self.doubtful:
+            self._judge_doubtful()
 
     def _parse(self, html: str) -> None:
         open_nodes, dropped, at, articles = [0], 0, 0, 0
@@ -93,6 +107,8 @@ class _Page:
                         close(depth)
                         break
                 continue
+            if tag in ("input", "textarea", "select") and "hidden" not in m[3].lower():
+                self.fields.append(open_nodes[-1])
             if tag in RAW:
                 end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
                 at = end.end() if end else len(html)
@@ -108,8 +124,12 @@ class _Page:
                         break
                 elif name in SCOPE:
                     break
-            if not dropped and _furniture(tag, m[3], articles > 0):
-                dropped = len(open_nodes) + 1
+            if not dropped:
+                certain, possible = _furniture(tag, m[3], articles > 0)
+                if certain:
+                    dropped = len(open_nodes) + 1
+                elif possible:
+                    self.doubtful.add(len(self.tags))
             self.tags.append(tag)
             self.parents.append(open_nodes[-1])
             self.last.append(0)
@@ -117,6 +137,38 @@ class _Page:
             articles += tag in ("article", "main")
         close(0)
 
+    def _judge_doubtful(self) -> None:
+        """Drop the text of doubtful elements that are furniture by what they hold.
+
+        One with most of the page's text wraps the page, so it is judged by its input fields only.
+        """
+        count = len(self.tags)
+        chars, link_chars, fields, linked = [0] * count, [0] * count, [0] * count, [False] * count
+        for node in range(1, count):
+            linked[node] = linked[self.parents[node]] or self.tags[node] == "a"
+        for node, text in self.pieces:
+            if text:
+                n = len("".join(text.split()))
+                chars[node] += n
+                link_chars[node] += n if linked[node] else 0
+        for node in self.fields:
+            fields[node] += 1
+        whole, gone = sum(chars), bytearray(count)
+        for node in range(count - 1, 0, -1):
+            if node in self.doubtful:
+                n = chars[node]
+                wraps = 2 * n > whole
+                if n < FIELD_TEXT * fields[node] or not wraps and (n < LITTLE_TEXT or 2 * link_chars[node] > n):
+                    gone[node] = 1
+                    continue
+                if wraps:
+                    self.doubtful.discard(node)
+            for sums in (chars, link_chars, fields):
+                sums[self.parents[node]] += sums[node]
+        for node in range(1, count):
+            gone[node] |= gone[self.parents[node]]
+        self.pieces = [(node, text) for node, text in self.pieces if text is None or not gone[node]]
+
     def densities(self) -> list[float]:
         count = len(self.tags)
         chars, link_chars, tags, links = [0] * count, [0] * count, [1] * count, [0] * count
@@ -139,7 +191,8 @@ class _Page:
             damping = math.log(c * lc / max(c - lc, 1) + page_share * c + math.e)
             return c / t * math.log(max(c / max(lc, 1) * t / max(lt, 1), 1)) / damping
 
-        return [density(*x) for x in zip(chars, link_chars, tags, links)]
+        return [density(*x) * (DOUBTFUL_SHARE if node in self.doubtful else 1)
+                for node, x in enumerate(zip(chars, link_chars, tags, links))]
 
     def article(self) -> list[int]:
         """Roots of the subtrees that make up the article."""

@@ -43,13 +43,18 @@ def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates.
 
-    Rows with one ``doc_id`` are copies of one document, and a null id counts as an id.
+    Documents that share an id, or have none, are told apart by their texts, so every group keeps
+    one. A document without an id stays only if its whole group has none.
     """
-    groups = simhash.near_duplicates(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id"))
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    text = F.coalesce("text", F.lit(""))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.unhex(F.md5(text)).alias("digest"))
+    groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("first_id"))
+    kept = docs.join(first, key == F.col("first_id"), "left_semi")
     repeated = first.groupBy("first_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    if repeated.isEmpty():
+        return kept
+    return kept.withColumn("first_id", key).dropDuplicates(["first_id"]).drop("first_id")
 
 
 def secret_removal(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -46,8 +46,9 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3, text_column: str = "text") -> DataFrame:
     """``doc_id`` and ``fingerprint`` of every row; a null text counts as empty."""
+    id_type = docs.schema["doc_id"].dataType.simpleString()
     return map_texts(docs, lambda ids, texts: [(i, fingerprint(t, shingle_words)) for i, t in zip(ids, texts)],
-                     "doc_id long, fingerprint long", text_column=text_column)
+                     f"doc_id {id_type}, fingerprint long", text_column=text_column)
 
 
 def _quarter_counts(values: np.ndarray) -> np.ndarray:

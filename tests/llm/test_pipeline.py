@@ -21,3 +21,10 @@ def test_one_document_of_equal_rows_stays(spark):
     rows = [(2, text, "en", "a", 1), (1, text, "en", "b", 1), (1, text, "en", "b", 1), (None, None, None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     assert [r.doc_id for r in corpus_pipeline.near_dedup(spark, docs, "").collect() if r.text] == [1]
+
+
+def test_every_group_keeps_a_document_whatever_its_id(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(80)) + "." for name in ("red", "green", "blue", "grey")]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3]), (None, texts[3])]
+    kept = corpus_pipeline.near_dedup(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, texts[0]), (0, texts[1]), (7, texts[2]), (7, texts[3])])

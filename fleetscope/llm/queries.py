@@ -11,13 +11,16 @@ from fleetscope.llm import (
     byte_bpe,
     line_quality,
     main_text,
+    middle_filling,
     packing,
     personal_data,
     repeated_units,
     secret_scan,
     simhash,
     site_lines,
+    source_mixing,
     triplet_digest,
+    word_runs,
 )
 from fleetscope.tables import table_path
 
@@ -102,3 +105,32 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *[_count("rule_spans", kind).alias(f"n_{kind}") for kind in personal_data.KINDS],
         F.sha2(_joined(F.col("rule_spans")), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
+
+
+def word_run_digests(docs: DataFrame) -> DataFrame:
+    """The number of periodic runs of every document, its longest one, and digests of the rest."""
+    found = word_runs.collapse_runs(docs)
+    # The longest run, then the first one, then the one with the smallest period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r.length.alias("length"), (-r.start).alias("before"), (-r.period).alias("beat"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.select("*", longest.alias("top")).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("top.before")).alias("start"), "top.length",
+        (-F.col("top.beat")).alias("period"),
+        F.floor(1000 * F.col("top.length") / -F.col("top.beat")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document the training mix takes and when it is first due, in that order."""
+    planned = source_mixing.plan_mixture(documents(spark, data_dir))
+    return planned.select("doc_id", "size", "source_size", "target", "taken",
+                          F.get("copies", F.lit(0)).position.alias("position")).orderBy("position", "doc_id")
+
+
+def middle_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form and lengths of every document rearranged for filling in the middle, and digests."""
+    restored = middle_filling.restore_texts(middle_filling.fill_in_middle(documents(spark, data_dir)))
+    return restored.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+                           F.sha2("output", 256).alias("output_sha256"), F.sha2("text", 256).alias("restored_sha256"))

@@ -37,13 +37,13 @@ def statement_shape(sql: Column) -> Column:
     outer blanks go.  Case is kept.  A doubled quote ('O''Hara') or a
     backslash escape stays inside its literal, so it is one literal.
     """
-    # Unrolled patterns: the group repeats once per escape, not per character,
-    # because Java regex recurses once per group iteration and IN lists of
-    # thousands of values would overflow its stack.
+    # Java's regex recurses once per iteration of a group unless the group's
+    # loop is possessive, and thousands of escapes in one literal would
+    # overflow its stack.
     # Both kinds of quotes are matched in one pass, so that a quote inside the
     # other kind's literal starts none.
-    single = r"(')[^'\\]*(?:(?:\\.|'')[^'\\]*)*'"
-    double = r'(")[^"\\]*(?:(?:\\.|"")[^"\\]*)*"'
+    single = r"(')[^'\\]*+(?:(?:\\.|'')[^'\\]*+)*+'"
+    double = r'(")[^"\\]*+(?:(?:\\.|"")[^"\\]*+)*+"'
     s = F.regexp_replace(sql, f"{single}|{double}", "$1$2S$1$2")
     s = F.regexp_replace(s, r"\b\d+\b", "N")
     s = F.regexp_replace(s, r"\bN\s*,\s*(?=N\b)", "")

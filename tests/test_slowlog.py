@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetscope.functions.text import statement_shape
@@ -68,6 +69,14 @@ def test_top_ties_and_half_up_rounding(spark):
     assert one.mean_seconds == 1.001  # 1.0005 rounds half up
 
 
+@pytest.mark.parametrize("quote", ["'", '"'])
+@pytest.mark.parametrize("inside", ["\\\\n", "doubled"])
+def test_shape_of_a_literal_with_many_escapes(spark, quote, inside):
+    literal = quote + (2 * quote if inside == "doubled" else inside) * 50_000 + quote
+    table = spark.createDataFrame([(f"insert into t values ({literal}, 5)",)], "sql string")
+    assert table.select(statement_shape(F.col("sql"))).first()[0] == f"insert into t values ({quote}S{quote}, N)"
+
+
 def test_statement_shape(spark):
     df = spark.createDataFrame(
         [

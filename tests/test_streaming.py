@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+
+import pandas as pd
+import pytest
 
 from fleetscope.operators import slowlog as sl
 from fleetscope.plans.jobs import ingest_slow_log
@@ -96,9 +100,50 @@ def test_incidents_from_outcomes(spark):
     ]
 
 
-def test_incident_stream_places_late_captures(spark, tmp_path):
+class HeldState:
+    """The part of a stream's keyed state that the incident follower uses."""
+
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_instance_state_equals_the_whole_history():
+    draw = random.Random(3)
+    for _ in range(300):
+        history = [(k, at, draw.choice(["clear", "clear", "case_a", "case_b"])) for k, at in enumerate(draw.sample(range(500), 40))]
+        delay = draw.choice([0, 30, 120, 1000])
+        arrivals = sorted(history, key=lambda c: c[1] + draw.randint(0, min(delay, 150)))
+        state, settled, current, late = HeldState(), [], [], False
+        while arrivals:
+            n = draw.randint(1, 6)
+            batch = pd.DataFrame(arrivals[:n], columns=["capture_id", "captured_us", "outcome"])
+            arrivals = arrivals[n:]
+            out = pd.concat(inc.follow_instance(("db-a",), iter([batch]), state, delay))
+            late |= (out.kind == "late").any()
+            found = out[out.started_us.notna()].astype(object).where(lambda x: x.notna(), None)
+            rows = [(r.kind, (r.started_us, r.ended_us, r.rounds, r.outcomes)) for r in found.itertuples()]
+            settled += [r for kind, r in rows if kind == "settled"]
+            current = [r for kind, r in rows if kind == "current"]
+        want, blocked = [], []
+        for _, at, outcome in sorted(history, key=lambda c: c[1]):
+            if outcome != "clear":
+                blocked.append((at, outcome))
+            elif blocked:
+                want.append((blocked[0][0], at, len(blocked), ",".join(sorted({o for _, o in blocked}))))
+                blocked = []
+        if blocked:
+            want.append((blocked[0][0], None, len(blocked), ",".join(sorted({o for _, o in blocked}))))
+        assert late or settled + current == want
+        assert not late or delay < 150
+        assert delay == 1000 or len(state.get[4]) < 40
+
+
+@pytest.mark.parametrize("delay_seconds", [inc.DELAY_SECONDS, 1200])
+def test_incident_stream_places_late_captures(spark, tmp_path, delay_seconds):
     """Captures arrive out of order over three files; a late clear capture splits
-    an incident that earlier batches had already closed."""
+    an incident that earlier batches had already closed, or even settled."""
     t = {k: DAY + dt.timedelta(minutes=10 * k) for k in range(12)}
     t[1.5] = DAY + dt.timedelta(minutes=15)
     t[7.5] = DAY + dt.timedelta(minutes=75)
@@ -127,7 +172,7 @@ def test_incident_stream_places_late_captures(spark, tmp_path):
         offset += len(batch)
         spark.createDataFrame(part, run_schema).repartition(1).write.parquet(str(landing / f"d{i}"))
         inc.run_incident_stream(spark, f"{landing}/*", target, ck, all_sessions, empty["open_transactions"],
-                                empty["perf_threads"], empty["perf_statements"])
+                                empty["perf_threads"], empty["perf_statements"], delay_seconds=delay_seconds)
     want = inc.incidents(inc.capture_outcomes(spark.createDataFrame(runs, run_schema), all_sessions,
                                               empty["open_transactions"], empty["perf_threads"],
                                               empty["perf_statements"]))

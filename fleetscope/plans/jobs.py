@@ -27,7 +27,7 @@ from fleetscope.plans import fleet
 from fleetscope.session import work_dir
 from fleetscope.streaming.incidents import capture_outcomes, incidents
 from fleetscope.streaming.slowlog import run_stream_ingest
-from fleetscope.tables import CAPTURE_CHILD_TABLES, SCHEMAS, Telemetry, table_path
+from fleetscope.tables import CAPTURE_CHILD_TABLES, SCHEMAS, Telemetry, read_if_written, table_path
 
 
 # JSON keeps null fields and full microsecond timestamps (UTC).
@@ -66,15 +66,35 @@ def ingest_slow_log(delivered: DataFrame) -> DataFrame:
     )
 
 
+def _load_progress(spark: SparkSession, source: str, target: str) -> str:
+    """The folder with the progress of the current load of ``source``.
+
+    A stream never reads a file again, so a load only goes on while all files it has seen are
+    still there and unchanged; else a new one starts. The files of each load are listed with their
+    sizes and times.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
+             .select("path", "length", "modificationTime"))
+    listed = read_if_written(lambda: spark.read.parquet(f"{target}/_files"))
+    load = 0
+    if listed is not None:
+        load = listed.agg(F.max("load")).first()[0]
+        known = listed.where(F.col("load") == load)
+        if not known.join(files, ["path", "length", "modificationTime"], "left_anti").isEmpty():
+            load += 1
+    files.coalesce(1).write.mode("overwrite").parquet(f"{target}/_files/load={load}")
+    return f"{target}/_progress/load={load}"
+
+
 def run_slow_log_ingest(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
     """Load delivered slow-log rows into a clean table partitioned by day.
 
-    Progress is kept in a checkpoint below ``target``: a rerun reads only files that arrived since,
-    and a run that was stopped goes on where it was.
+    Progress is kept below ``target``: a rerun reads only files that arrived since, and a run that
+    was stopped goes on where it was. If files were rewritten or taken away, all are loaded anew.
     """
     # A stream reads a folder or whatever matches a pattern; the pattern also fits a table in one file.
     source = table_path(source_dir, "slow_queries").removesuffix("t") + "[t]"
-    run_stream_ingest(spark, source, target, f"{target}/_checkpoint", files_per_batch=1000)
+    run_stream_ingest(spark, source, target, _load_progress(spark, source, target), files_per_batch=1000)
     return read_slow_log_table(spark, f"{target}/table")
 
 

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from fleetscope.operators import slowlog as sl
-from fleetscope.plans.jobs import ingest_slow_log
+from fleetscope.plans.jobs import ingest_slow_log, run_slow_log_ingest
 from fleetscope.streaming import incidents as inc
 from fleetscope.streaming import slowlog as stream_sl
 from fleetscope.tables import SCHEMAS
@@ -70,17 +70,45 @@ def test_ingest_counts_copies_and_rows_that_arrive_days_late(spark, tmp_path):
     assert sorted(map(tuple, got)) == [("select 1", 2), ("select 2", 3)]
 
 
-def test_top_stream_with_backfill_equals_batch(spark, tmp_path):
+def test_top_stream_equals_batch(spark, tmp_path):
     landing, target, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
-    batches = deliveries()
+    batches = [*deliveries(), deliveries()[0]]
+    written = []
     for i, b in enumerate(batches):
         land(spark, b, f"{landing}/d{i}")
         stream_sl.run_stream_top(spark, f"{landing}/*", target, ck, *WINDOW)
-        delivered = spark.read.schema(SCHEMAS["slow_queries"]).parquet(f"{landing}/*")
-        stream_sl.backfill_top_days(spark, delivered, target, *WINDOW)
+        written.append({f.parent.name: f.name for f in (tmp_path / "out" / "top").glob("day=*/*.parquet")})
     everything = spark.createDataFrame([r for b in batches for r in b], SCHEMAS["slow_queries"])
     want = sl.slow_query_top(sl.slow_query_stats(sl.slow_log_window(everything, *WINDOW)), 3)
     assert rows(stream_sl.read_top(spark, target)) == rows(want.select(*stream_sl.TOP_COLUMNS))
+    # The late row of the third delivery changes the first day only; copies alone change none.
+    assert written[1]["day=2024-03-06"] == written[2]["day=2024-03-06"]
+    assert written[1]["day=2024-03-05"] != written[2]["day=2024-03-05"]
+    assert written[2] == written[3]
+
+
+def test_ingest_notices_rewritten_files(spark, tmp_path):
+    source, target = tmp_path / "in", str(tmp_path / "out")
+    folder = str(source / "slow_queries.parquet")
+    first, second, third = deliveries()
+
+    def check(*batches):
+        everything = spark.createDataFrame([r for b in batches for r in b], SCHEMAS["slow_queries"])
+        want = ingest_slow_log(everything)
+        for _ in range(2):
+            got = run_slow_log_ingest(spark, str(source), target)
+            assert rows(got.select(*want.columns)) == rows(want)
+
+    land(spark, first + third, folder)
+    check(first, third)
+    spark.createDataFrame(second, SCHEMAS["slow_queries"]).repartition(1).write.mode("append").parquet(folder)
+    check(first, second, third)
+    land(spark, second, folder)  # the same rows as before under new file names, and fewer days
+    check(second)
+    part = next((source / "slow_queries.parquet").glob("part-*.parquet"))
+    spark.createDataFrame(first, SCHEMAS["slow_queries"]).toPandas().to_parquet(part, coerce_timestamps="us")
+    next((source / "slow_queries.parquet").glob(".part-*.crc")).unlink()
+    check(first)
 
 
 def test_incidents_from_outcomes(spark):

@@ -79,45 +79,42 @@ def base_table_sums(catalog: DataFrame, engines: list[str]) -> DataFrame:
     return catalog.groupBy("capture_id").agg(*aggs)
 
 
-def size_measures(sums: DataFrame) -> DataFrame:
-    """Total, data and index GiB (half up, 4 places) and whole-percent shares."""
-    d, i = F.col("d"), F.col("i")
-    total = d + i
-    return sums.select(
-        "capture_id",
-        ratio_half_up(total, F.lit(GIB), 4).alias("total_gib"),
-        ratio_half_up(d, F.lit(GIB), 4).alias("data_gib"),
-        ratio_half_up(i, F.lit(GIB), 4).alias("index_gib"),
-        _pct(i, total).alias("index_pct"),
-        _pct(d, total).alias("data_pct"),
-    )
+def size_columns() -> dict[str, Column]:
+    """Total, data and index GiB (half up, 4 places) and whole-percent shares of ``base_table_sums``."""
+    return _sizes(F.col("d"), F.col("i"))
+
+
+def _sizes(d: Column, i: Column) -> dict[str, Column]:
+    return {
+        "total_gib": ratio_half_up(d + i, F.lit(GIB), 4),
+        "data_gib": ratio_half_up(d, F.lit(GIB), 4),
+        "index_gib": ratio_half_up(i, F.lit(GIB), 4),
+        "index_pct": _pct(i, d + i),
+        "data_pct": _pct(d, d + i),
+    }
 
 
-def engine_measures(sums: DataFrame, engine: str) -> DataFrame:
+def engine_columns(engine: str) -> dict[str, Column]:
     """One engine's GiB, its within-engine shares and its shares of all base tables.
 
     Within-engine shares divide by the engine's own total; the shares of all
     data and indexes divide by the base-table totals (0 when there are none).
     """
     zero = F.lit(0).cast("bigint")
-    ed, ei = F.col(f"{engine}_d"), F.col(f"{engine}_i")
-    d, i = F.coalesce(F.col("d"), zero), F.coalesce(F.col("i"), zero)
-    et = ed + ei
-    return sums.select(
-        "capture_id",
-        ratio_half_up(et, F.lit(GIB), 4).alias("total_gib"),
-        ratio_half_up(ed, F.lit(GIB), 4).alias("data_gib"),
-        ratio_half_up(ei, F.lit(GIB), 4).alias("index_gib"),
-        _pct(ei, et).alias("index_pct"),
-        _pct(ed, et).alias("data_pct"),
-        _pct(ei, i).alias("share_of_index_pct"),
-        _pct(ed, d).alias("share_of_data_pct"),
-    )
+    d, i = F.col(f"{engine}_d"), F.col(f"{engine}_i")
+    return _sizes(d, i) | {
+        "share_of_index_pct": _pct(i, F.coalesce(F.col("i"), zero)),
+        "share_of_data_pct": _pct(d, F.coalesce(F.col("d"), zero)),
+    }
+
+
+def _named(sums: DataFrame, measures: dict[str, Column]) -> DataFrame:
+    return sums.select("capture_id", *[value.alias(name) for name, value in measures.items()])
 
 
 def size_summary(catalog: DataFrame, captures: DataFrame) -> DataFrame:
     """Total, data and index GiB of base tables per capture, with shares."""
-    out = size_measures(base_table_sums(catalog, []))
+    out = _named(base_table_sums(catalog, []), size_columns())
     return _with_capture(out, captures).select(
         "capture_id", "instance_id", "captured_at", "total_gib", "data_gib", "index_gib",
         "index_pct", "data_pct",
@@ -126,7 +123,7 @@ def size_summary(catalog: DataFrame, captures: DataFrame) -> DataFrame:
 
 def engine_sizes(catalog: DataFrame, captures: DataFrame, engine: str) -> DataFrame:
     """Base-table sizes of one storage engine per capture and its shares."""
-    out = engine_measures(base_table_sums(catalog, [engine]), engine)
+    out = _named(base_table_sums(catalog, [engine]), engine_columns(engine))
     return _with_capture(out, captures).select(
         "capture_id", "instance_id", "captured_at", "total_gib", "data_gib", "index_gib",
         "index_pct", "data_pct", "share_of_index_pct", "share_of_data_pct",

@@ -1,26 +1,27 @@
 """Graded health checks of one capture's configuration and counters.
 
-Each check reads the settings snapshot (one row per successful capture) and
-returns one row per snapshot: the metrics it looked at as typed columns, a
-severity (0 info, 1 warning, 2 serious, 3 disaster) and an ``error`` that says
-why the severity could not be given.  All checks are column expressions over
-the same snapshot row, so any set of them runs as a single projection.
+Each check is a rule over the settings snapshot (one row per successful
+capture): the settings it needs, and SQL for its severity (0 info, 1 warning,
+2 serious, 3 disaster) and for the metrics it shows.  Any set of rules is
+evaluated together in a few projections, each of which uses the columns of the
+one before: settings as typed values, what is wrong with them per rule and the
+rounded ratios, then severities.  So nothing is computed twice, however many
+rules share it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions.numeric import human_size, ratio_half_up
-from fleetscope.operators.settings import setting as map_setting
 
 KEY_COLUMNS = ["capture_id", "instance_id", "captured_at"]
 
-# Settings the checks read, by dump.  ``flatten`` looks each one up once, so
-# the checks become plain column arithmetic (a short generated-code stage).
+# Settings the checks read, by dump.
 USED_SETTINGS = {
     "variables": [
         "version", "max_connections", "slow_query_log", "long_query_time", "slow_query_log_file",
@@ -38,283 +39,170 @@ USED_SETTINGS = {
         "Open_files",
     ],
 }
+DUMP_OF = {name: dump for dump, names in USED_SETTINGS.items() for name in names}
 
 
-def _flat_name(dump: str, name: str) -> str:
-    return f"{dump}__{name}"
-
-
-def flatten(snapshot: DataFrame, extra: list[str] = ()) -> DataFrame:
-    """One column per setting the checks read, next to the capture key."""
-    cols = [map_setting(d, n).alias(_flat_name(d, n)) for d, names in USED_SETTINGS.items() for n in names]
-    return snapshot.select(*KEY_COLUMNS, *extra, *cols)
-
-
-def setting(dump: str, name: str) -> Column:
-    return F.col(_flat_name(dump, name))
-
-
-@dataclass
-class Inputs:
-    """Collects the inputs a check reads and the reasons it cannot be graded."""
-
-    problems: list[tuple[Column, str]] = field(default_factory=list)
-
-    def text(self, dump: str, name: str, required: bool = True) -> Column:
-        value = setting(dump, name)
-        if required:
-            self.problems.append((value.isNull(), f"missing {dump} {name}"))
-        return value
-
-    def whole(self, dump: str, name: str, required: bool = True, when: Column | None = None) -> Column:
-        raw = setting(dump, name)
-        number = raw.try_cast("bigint")
-        if required:
-            gate = F.lit(True) if when is None else when
-            self.problems.append((gate & raw.isNull(), f"missing {dump} {name}"))
-            self.problems.append((gate & raw.isNotNull() & number.isNull(), f"non-numeric {dump} {name}"))
-        return number
-
-    def nonzero(self, value: Column, label: str, when: Column | None = None) -> None:
-        gate = F.lit(True) if when is None else when
-        self.problems.append((gate & (value == 0), f"zero {label}"))
-
-    def error(self) -> Column:
-        if not self.problems:
-            return F.lit(None).cast("string")
-        joined = F.concat_ws("; ", *[F.when(cond, F.lit(msg)) for cond, msg in self.problems])
-        return F.nullif(joined, F.lit(""))
-
-    def failed(self) -> Column:
-        return self.error().isNotNull()
-
-
-def _graded(severity: Column, inputs: Inputs) -> tuple[Column, Column]:
-    err = inputs.error()
-    return F.when(err.isNull(), severity).cast("int"), err
-
-
-def status_summary_cols() -> list[Column]:
-    i = Inputs()
-    version = i.text("variables", "version")
-    questions = i.whole("status", "Questions")
-    threads = i.whole("status", "Threads_connected")
-    uptime = i.whole("status", "Uptime")
-    i.nonzero(uptime, "status Uptime")
-    qps = ratio_half_up(questions, uptime, 2)
-    severity, err = _graded(F.lit(0), i)
-    return [version.alias("version"), questions.alias("questions"), threads.alias("threads_connected"),
-            qps.alias("qps"), severity.alias("severity"), err.alias("error")]
-
-
-def check_aborted_connections_cols() -> list[Column]:
-    i = Inputs()
-    aborted = i.whole("status", "Aborted_connects")
-    conns = i.whole("status", "Connections")
-    i.nonzero(conns, "status Connections")
-    ratio = ratio_half_up(aborted, conns, 2)
-    severity, err = _graded(F.when(ratio > 0.1, 1).otherwise(0), i)
-    return [aborted.alias("aborted_connects"), conns.alias("connections"),
-            F.when(err.isNull(), ratio).alias("ratio"), severity.alias("severity"), err.alias("error")]
-
-
-def check_max_connections_cols() -> list[Column]:
-    i = Inputs()
-    used = i.whole("status", "Max_used_connections")
-    limit = i.whole("variables", "max_connections")
-    threads = i.whole("status", "Threads_connected")
-    i.nonzero(limit, "variables max_connections")
-    ratio = ratio_half_up(used, limit, 2)
-    suggested = ratio_half_up(used * F.lit(5), F.lit(4), 0).cast("bigint")
-    severity, err = _graded(F.when(ratio > 0.85, 2).otherwise(0), i)
-    return [used.alias("max_used_connections"), limit.alias("max_connections"),
-            threads.alias("threads_connected"), F.when(err.isNull(), ratio).alias("ratio"),
-            suggested.alias("suggested"), severity.alias("severity"), err.alias("error")]
-
-
-def check_slow_log_cols() -> list[Column]:
-    i = Inputs()
-    enabled = i.text("variables", "slow_query_log")
-    on = enabled == F.lit("ON")
-    slow = i.whole("status", "Slow_queries", when=on)
-    questions = i.whole("status", "Questions", when=on)
-    i.nonzero(questions, "status Questions", when=on)
-    ratio = ratio_half_up(slow, questions, 2)
-    sev = F.when(~on, 1).when(ratio > 0.1, 1).otherwise(0)
-    severity, err = _graded(sev, i)
-    return [enabled.alias("slow_query_log"), ratio.alias("ratio"),
-            setting("variables", "long_query_time").alias("long_query_time"),
-            setting("variables", "slow_query_log_file").alias("slow_query_log_file"),
-            setting("variables", "min_examined_row_limit").alias("min_examined_row_limit"),
-            setting("variables", "log_queries_not_using_indexes").alias("log_queries_not_using_indexes"),
-            severity.alias("severity"), err.alias("error")]
-
-
-def check_binlog_cols() -> list[Column]:
-    i = Inputs()
-    log_bin = i.text("variables", "log_bin")
-    fmt = i.text("variables", "binlog_format")
-    sync = i.text("variables", "sync_binlog")
-    expire = i.text("variables", "expire_logs_days")
-    matched_issue = (
-        F.when(fmt != "ROW", "binlog_format").when(sync != "1", "sync_binlog").when(expire == "0", "expire_logs_days")
-    )
-    matched_sev = F.when(fmt != "ROW", 2).when(sync != "1", 1).when(expire == "0", 1).otherwise(0)
-    log_on = log_bin == F.lit("ON")
-    issue = F.when(log_on, matched_issue).otherwise(F.coalesce(matched_issue, F.lit("log_bin")))
-    severity, err = _graded(F.when(log_on, matched_sev).otherwise(2), i)
-    return [log_bin.alias("log_bin"), fmt.alias("binlog_format"), sync.alias("sync_binlog"),
-            expire.alias("expire_logs_days"), F.when(err.isNull(), issue).alias("issue"),
-            severity.alias("severity"), err.alias("error")]
-
-
-def check_durability_cols() -> list[Column]:
-    i = Inputs()
-    flush = i.text("variables", "innodb_flush_log_at_trx_commit")
-    dw = i.text("variables", "innodb_doublewrite")
-    sev = F.when((flush == "1") & (dw == "ON"), 0).otherwise(1)
-    severity, err = _graded(sev, i)
-    return [flush.alias("innodb_flush_log_at_trx_commit"), dw.alias("innodb_doublewrite"),
-            setting("variables", "tx_isolation").alias("tx_isolation"),
-            setting("variables", "innodb_lock_wait_timeout").alias("innodb_lock_wait_timeout"),
-            severity.alias("severity"), err.alias("error")]
-
-
-def check_temp_tables_cols() -> list[Column]:
-    i = Inputs()
-    disk = i.whole("status", "Created_tmp_disk_tables")
-    tmp = i.whole("status", "Created_tmp_tables")
-    files = i.whole("status", "Created_tmp_files")
-    heap = i.whole("variables", "max_heap_table_size")
-    tmp_size = i.whole("variables", "tmp_table_size")
-    i.nonzero(tmp, "status Created_tmp_tables")
-    ratio = disk / F.nullif(tmp, F.lit(0))
-    severity, err = _graded(F.when(disk * F.lit(4) > tmp, 2).otherwise(0), i)
-    return [F.when(err.isNull(), ratio).alias("ratio"), F.least(heap, tmp_size).alias("tmp_limit"),
-            files.alias("tmp_files"), severity.alias("severity"), err.alias("error")]
-
-
-def check_table_cache_cols() -> list[Column]:
-    i = Inputs()
-    open_tables = i.whole("status", "Open_tables")
-    cache = i.whole("variables", "table_open_cache")
-    opened = i.whole("status", "Opened_tables")
-    i.nonzero(cache, "variables table_open_cache")
-    i.nonzero(opened, "status Opened_tables")
-    fill = open_tables / F.nullif(cache, F.lit(0))
-    hit = open_tables / F.nullif(opened, F.lit(0))
-    # fill >= 0.95 and hit rate <= 0.85, compared exactly on whole numbers.
-    fires = (open_tables * F.lit(100) >= cache * F.lit(95)) & (open_tables * F.lit(100) <= opened * F.lit(85))
-    severity, err = _graded(F.when(fires, 2).otherwise(0), i)
-    return [open_tables.alias("open_tables"), cache.alias("table_open_cache"), opened.alias("opened_tables"),
-            fill.alias("fill"), hit.alias("hit_rate"), severity.alias("severity"), err.alias("error")]
-
-
-def check_thread_cache_cols(current_rate: Column) -> list[Column]:
-    i = Inputs()
-    created = i.whole("status", "Threads_created")
-    uptime = i.whole("status", "Uptime")
-    cached = i.whole("status", "Threads_cached")
-    i.nonzero(uptime, "status Uptime")
-    created_rate = ratio_half_up(created, uptime, 4)
-    busy = (created_rate >= 2) | F.coalesce(current_rate >= 2, F.lit(False))
-    severity, err = _graded(F.when(busy & (cached <= 1), 2).otherwise(0), i)
-    return [created_rate.alias("created_rate"), current_rate.alias("current_rate"),
-            cached.alias("threads_cached"), setting("variables", "thread_cache_size").alias("thread_cache_size"),
-            severity.alias("severity"), err.alias("error")]
-
-
-def check_query_cache_cols() -> list[Column]:
-    i = Inputs()
-    kind = i.text("variables", "query_cache_type")
-    severity, err = _graded(F.when(kind == "OFF", 0).otherwise(2), i)
-    return [kind.alias("query_cache_type"), severity.alias("severity"), err.alias("error")]
-
-
-def check_sort_buffer_cols() -> list[Column]:
-    i = Inputs()
-    scan = i.whole("status", "Sort_scan")
-    rng = i.whole("status", "Sort_range")
-    passes = i.whole("status", "Sort_merge_passes")
-    sort_size = i.whole("variables", "sort_buffer_size")
-    rnd_size = i.whole("variables", "read_rnd_buffer_size")
-    sorts = scan + rng
-    i.nonzero(sorts, "sorts (Sort_scan + Sort_range)")
-    ratio = ratio_half_up(passes, sorts, 4)
-    severity, err = _graded(F.when(ratio >= 2, 2).otherwise(0), i)
-    return [sorts.alias("sorts"), passes.alias("sort_merge_passes"), F.when(err.isNull(), ratio).alias("ratio"),
-            human_size(sort_size).alias("sort_buffer"), human_size(rnd_size).alias("read_rnd_buffer"),
-            severity.alias("severity"), err.alias("error")]
-
-
-def check_join_buffer_cols() -> list[Column]:
-    i = Inputs()
-    full = i.whole("status", "Select_full_join")
-    range_check = i.whole("status", "Select_range_check")
-    size = i.whole("variables", "join_buffer_size")
-    sev = F.when((range_check == 0) & (full == 0), 0).otherwise(2)
-    severity, err = _graded(sev, i)
-    return [full.alias("select_full_join"), range_check.alias("select_range_check"),
-            human_size(size + F.lit(4096)).alias("join_buffer"), severity.alias("severity"), err.alias("error")]
-
-
-def check_open_files_cols() -> list[Column]:
-    i = Inputs()
-    files = i.whole("status", "Open_files")
-    limit = i.whole("variables", "open_files_limit")
-    i.nonzero(limit, "variables open_files_limit")
-    ratio = ratio_half_up(files, limit, 4)
-    severity, err = _graded(F.when(ratio >= 0.75, 2).otherwise(0), i)
-    return [files.alias("open_files"), limit.alias("open_files_limit"), F.when(err.isNull(), ratio).alias("ratio"),
-            severity.alias("severity"), err.alias("error")]
-
-
-# Checks that need only the snapshot row, by query name.
-SNAPSHOT_CHECKS = {
-    "status_summary": status_summary_cols,
-    "check_slow_log": check_slow_log_cols,
-    "check_aborted_connections": check_aborted_connections_cols,
-    "check_max_connections": check_max_connections_cols,
-    "check_binlog": check_binlog_cols,
-    "check_durability": check_durability_cols,
-    "check_temp_tables": check_temp_tables_cols,
-    "check_table_cache": check_table_cache_cols,
-    "check_query_cache": check_query_cache_cols,
-    "check_sort_buffer": check_sort_buffer_cols,
-    "check_join_buffer": check_join_buffer_cols,
-    "check_open_files": check_open_files_cols,
+@dataclass(frozen=True)
+class Rule:
+    """One check in SQL, where a setting's name stands for its typed value.
+
+    ``{ratio}`` stands for the rounded ratio and ``{ok}`` for "all inputs can be used".
+    """
+
+    severity: str
+    metrics: dict[str, str | Callable[[], Column]]
+    text: tuple[str, ...] = ()  # settings that must be there
+    whole: tuple[str, ...] = ()  # settings that must be whole numbers
+    shown: tuple[str, ...] = ()  # settings that may be missing
+    nonzero: dict[str, str] = field(default_factory=dict)  # expressions that must not be 0, with their names
+    only_if: str = "true"  # when the numbers are needed at all
+    ratio: tuple[str, str, int] | None = None  # dividend, divisor and decimals
+
+
+def _readable(setting: str) -> Callable[[], Column]:
+    return lambda: human_size(F.expr(setting))
+
+
+RULES = {
+    "status_summary": Rule(
+        text=("version",), whole=("Questions", "Threads_connected", "Uptime"), nonzero={"Uptime": "status Uptime"},
+        ratio=("Questions", "Uptime", 2), severity="0",
+        metrics={"version": "version", "questions": "Questions", "threads_connected": "Threads_connected", "qps": "{ratio}"}),
+    "check_slow_log": Rule(
+        text=("slow_query_log",), only_if="slow_query_log = 'ON'", whole=("Slow_queries", "Questions"),
+        nonzero={"Questions": "status Questions"}, ratio=("Slow_queries", "Questions", 2),
+        shown=("long_query_time", "slow_query_log_file", "min_examined_row_limit", "log_queries_not_using_indexes"),
+        severity="if(slow_query_log <> 'ON' or {ratio} > 0.1D, 1, 0)",
+        metrics={"slow_query_log": "slow_query_log", "ratio": "{ratio}", "long_query_time": "long_query_time",
+                 "slow_query_log_file": "slow_query_log_file", "min_examined_row_limit": "min_examined_row_limit",
+                 "log_queries_not_using_indexes": "log_queries_not_using_indexes"}),
+    "check_aborted_connections": Rule(
+        whole=("Aborted_connects", "Connections"), nonzero={"Connections": "status Connections"},
+        ratio=("Aborted_connects", "Connections", 2), severity="if({ratio} > 0.1D, 1, 0)",
+        metrics={"aborted_connects": "Aborted_connects", "connections": "Connections", "ratio": "if({ok}, {ratio}, null)"}),
+    "check_max_connections": Rule(
+        whole=("Max_used_connections", "max_connections", "Threads_connected"),
+        nonzero={"max_connections": "variables max_connections"}, ratio=("Max_used_connections", "max_connections", 2),
+        severity="if({ratio} > 0.85D, 2, 0)",
+        # A quarter more than the peak, rounded half up.
+        metrics={"max_used_connections": "Max_used_connections", "max_connections": "max_connections",
+                 "threads_connected": "Threads_connected", "ratio": "if({ok}, {ratio}, null)",
+                 "suggested": "(Max_used_connections * 5 + 2) div 4"}),
+    "check_binlog": Rule(
+        text=("log_bin", "binlog_format", "sync_binlog", "expire_logs_days"),
+        severity="""case when log_bin <> 'ON' or binlog_format <> 'ROW' then 2
+                    when sync_binlog <> '1' or expire_logs_days = '0' then 1 else 0 end""",
+        metrics={"log_bin": "log_bin", "binlog_format": "binlog_format", "sync_binlog": "sync_binlog",
+                 "expire_logs_days": "expire_logs_days",
+                 "issue": """case when not {ok} then null when binlog_format <> 'ROW' then 'binlog_format'
+                             when sync_binlog <> '1' then 'sync_binlog' when expire_logs_days = '0' then 'expire_logs_days'
+                             when log_bin <> 'ON' then 'log_bin' end"""}),
+    "check_durability": Rule(
+        text=("innodb_flush_log_at_trx_commit", "innodb_doublewrite"), shown=("tx_isolation", "innodb_lock_wait_timeout"),
+        severity="if(innodb_flush_log_at_trx_commit = '1' and innodb_doublewrite = 'ON', 0, 1)",
+        metrics={"innodb_flush_log_at_trx_commit": "innodb_flush_log_at_trx_commit", "innodb_doublewrite": "innodb_doublewrite",
+                 "tx_isolation": "tx_isolation", "innodb_lock_wait_timeout": "innodb_lock_wait_timeout"}),
+    "check_temp_tables": Rule(
+        whole=("Created_tmp_disk_tables", "Created_tmp_tables", "Created_tmp_files", "max_heap_table_size", "tmp_table_size"),
+        nonzero={"Created_tmp_tables": "status Created_tmp_tables"},
+        severity="if(Created_tmp_disk_tables * 4 > Created_tmp_tables, 2, 0)",
+        metrics={"ratio": "if({ok}, Created_tmp_disk_tables / nullif(Created_tmp_tables, 0), null)",
+                 "tmp_limit": "least(max_heap_table_size, tmp_table_size)", "tmp_files": "Created_tmp_files"}),
+    "check_table_cache": Rule(
+        whole=("Open_tables", "table_open_cache", "Opened_tables"),
+        nonzero={"table_open_cache": "variables table_open_cache", "Opened_tables": "status Opened_tables"},
+        # At least 95% full with a hit rate of at most 85%, compared exactly on whole numbers.
+        severity="if(Open_tables * 100 >= table_open_cache * 95 and Open_tables * 100 <= Opened_tables * 85, 2, 0)",
+        metrics={"open_tables": "Open_tables", "table_open_cache": "table_open_cache", "opened_tables": "Opened_tables",
+                 "fill": "Open_tables / nullif(table_open_cache, 0)", "hit_rate": "Open_tables / nullif(Opened_tables, 0)"}),
+    "check_thread_cache": Rule(
+        whole=("Threads_created", "Uptime", "Threads_cached"), nonzero={"Uptime": "status Uptime"}, shown=("thread_cache_size",),
+        ratio=("Threads_created", "Uptime", 4),
+        severity="if(({ratio} >= 2 or coalesce(current_rate >= 2, false)) and Threads_cached <= 1, 2, 0)",
+        metrics={"created_rate": "{ratio}", "current_rate": "current_rate", "threads_cached": "Threads_cached",
+                 "thread_cache_size": "thread_cache_size"}),
+    "check_query_cache": Rule(
+        text=("query_cache_type",), severity="if(query_cache_type = 'OFF', 0, 2)",
+        metrics={"query_cache_type": "query_cache_type"}),
+    "check_sort_buffer": Rule(
+        whole=("Sort_scan", "Sort_range", "Sort_merge_passes", "sort_buffer_size", "read_rnd_buffer_size"),
+        nonzero={"Sort_scan + Sort_range": "sorts (Sort_scan + Sort_range)"},
+        ratio=("Sort_merge_passes", "Sort_scan + Sort_range", 4), severity="if({ratio} >= 2, 2, 0)",
+        metrics={"sorts": "Sort_scan + Sort_range", "sort_merge_passes": "Sort_merge_passes",
+                 "ratio": "if({ok}, {ratio}, null)", "sort_buffer": _readable("sort_buffer_size"),
+                 "read_rnd_buffer": _readable("read_rnd_buffer_size")}),
+    "check_join_buffer": Rule(
+        whole=("Select_full_join", "Select_range_check", "join_buffer_size"),
+        severity="if(Select_range_check = 0 and Select_full_join = 0, 0, 2)",
+        metrics={"select_full_join": "Select_full_join", "select_range_check": "Select_range_check",
+                 "join_buffer": _readable("join_buffer_size + 4096")}),
+    "check_open_files": Rule(
+        whole=("Open_files", "open_files_limit"), nonzero={"open_files_limit": "variables open_files_limit"},
+        ratio=("Open_files", "open_files_limit", 4), severity="if({ratio} >= 0.75D, 2, 0)",
+        metrics={"open_files": "Open_files", "open_files_limit": "open_files_limit", "ratio": "if({ok}, {ratio}, null)"}),
 }
 
 
-def snapshot_check(snapshot: DataFrame, name: str) -> DataFrame:
-    """Run one snapshot check: one row per snapshot with its metrics."""
-    return flatten(snapshot).select(*KEY_COLUMNS, *SNAPSHOT_CHECKS[name]())
+def settings_of(names: list[str]) -> list[str]:
+    """The settings that these rules read."""
+    return list(dict.fromkeys(s for n in names for s in (*RULES[n].text, *RULES[n].whole, *RULES[n].shown)))
 
 
-def flatten_with_thread_rate(snapshot: DataFrame) -> DataFrame:
-    """``flatten`` plus ``current_rate``: the per-second growth of
-    Threads_created since the instance's previous snapshot.
+def _thread_rate() -> Column:
+    """Per-second growth of Threads_created since the instance's previous snapshot.
 
-    The rate is taken with a window over the narrow flattened rows, as
-    ``counter_rates`` defines it: null for the first snapshot, for a missing or
-    non-whole value or uptime, after a restart (uptime did not grow by the gap
-    within 60 s) or when the counter fell.
+    Null for the first snapshot, for a missing or non-whole value or uptime, after a restart
+    (uptime did not grow by the gap within 60 s) or when the counter fell, as in ``counter_rates``.
     """
-    flat = flatten(snapshot)
     w = Window.partitionBy("instance_id").orderBy("captured_at", "capture_id")
-    value = setting("status", "Threads_created").try_cast("bigint")
-    uptime = setting("status", "Uptime").try_cast("bigint")
-    prev_value, prev_uptime, prev_at = F.lag(value).over(w), F.lag(uptime).over(w), F.lag("captured_at").over(w)
-    gap = (F.unix_micros("captured_at") - F.unix_micros(prev_at)) / F.lit(1_000_000.0)
-    rate = F.when(
-        (uptime >= prev_uptime + gap - F.lit(60.0)) & (value >= prev_value) & (gap > 0),
-        (value - prev_value) / gap,
-    )
-    return flat.withColumn("current_rate", rate)
+    gap = (F.unix_micros("captured_at") - F.unix_micros(F.lag("captured_at").over(w))) / F.lit(1_000_000.0)
+    growth = F.col("Threads_created") - F.lag("Threads_created").over(w)
+    steady = F.col("Uptime") >= F.lag("Uptime").over(w) + gap - F.lit(60.0)
+    return F.when(steady & (growth >= 0) & (gap > 0), growth / gap)
+
+
+def _sql(name: str, text: str) -> str:
+    return text.replace("{ratio}", f"{name}__ratio").replace("{ok}", f"({name}__error is null)")
 
 
-def check_thread_cache(snapshot: DataFrame) -> DataFrame:
-    return flatten_with_thread_rate(snapshot).select(*KEY_COLUMNS, *check_thread_cache_cols(F.col("current_rate")))
+def graded(snapshot: DataFrame, names: list[str]) -> DataFrame:
+    """The snapshot's keys and typed settings with ``<rule>__error``, ``__ratio`` and ``__severity`` of each rule."""
+    used, whole = settings_of(names), {s for n in names for s in RULES[n].whole}
+    texts = snapshot.selectExpr(*KEY_COLUMNS, *[
+        f"try_element_at({DUMP_OF[s]}, '{s}') as {s}{'__text' if s in whole else ''}" for s in used])
+    typed = texts.selectExpr(*KEY_COLUMNS, *[
+        f"try_cast({s}__text as bigint) as {s}" if s in whole else s for s in used], *[
+        f"case when {s}__text is null then 'missing {DUMP_OF[s]} {s}' "
+        f"when try_cast({s}__text as bigint) is null then 'non-numeric {DUMP_OF[s]} {s}' end as {s}__problem"
+        for s in used if s in whole])
+    if "check_thread_cache" in names:
+        typed = typed.withColumn("current_rate", _thread_rate())
+
+    def error(name: str) -> str:
+        rule = RULES[name]
+        problems = [f"if({s} is null, 'missing {DUMP_OF[s]} {s}', null)" for s in rule.text]
+        problems += [f"if({rule.only_if}, {s}__problem, null)" for s in rule.whole]
+        problems += [f"if({rule.only_if} and {value} = 0, 'zero {label}', null)" for value, label in rule.nonzero.items()]
+        return f"nullif(concat_ws('; ', {', '.join(problems)}), '') as {name}__error"
+
+    ratios = [ratio_half_up(F.expr(over), F.expr(under), places).alias(f"{n}__ratio")
+              for n in names if RULES[n].ratio for over, under, places in [RULES[n].ratio]]
+    judged = typed.select("*", *[F.expr(error(n)) for n in names], *ratios)
+    return judged.selectExpr("*", *[
+        _sql(n, f"cast(if({{ok}}, {RULES[n].severity}, null) as int) as {n}__severity") for n in names])
+
+
+def metrics(name: str) -> dict[str, Column]:
+    """A rule's metrics as columns of ``graded``."""
+    return {key: F.expr(_sql(name, value)) if isinstance(value, str) else value()
+            for key, value in RULES[name].metrics.items()}
+
+
+def snapshot_check(snapshot: DataFrame, name: str) -> DataFrame:
+    """Run one check: one row per snapshot with its metrics, severity and error."""
+    return graded(snapshot, [name]).select(
+        *KEY_COLUMNS, *[value.alias(key) for key, value in metrics(name).items()],
+        F.col(f"{name}__severity").alias("severity"), F.col(f"{name}__error").alias("error"))
 
 
 DEADLOCK_HEADING = "LATEST DETECTED DEADLOCK"

@@ -1,12 +1,10 @@
 """The graded health report: 22 findings per capture, nested into one report.
 
-Thirteen findings come from the settings snapshot and are evaluated together
-in one projection, then unfolded with ``inline``; the six catalogue summaries
-come from one pass over the catalogue per report; deadlock, row-lock and
-metadata-lock findings come from their own per-capture analyses.  Everything
-is keyed by ``capture_id`` and joined to the capture list, so a capture that
-failed or lacks an input still gets all 22 rows, with an error instead of a
-severity.
+Each source of findings (the rules over the settings, the catalogue, the
+engine's status text, the locks) gives one row per capture with a column for
+each item.  These are joined to the capture list and the wide row is unfolded
+into 22 rows at the end, so a capture that failed or lacks an input gets all
+of them too, with an error instead of a severity.
 """
 
 from __future__ import annotations
@@ -55,51 +53,35 @@ ITEMS = [
 ITEM_NAMES = [name for _, name, *_ in ITEMS]
 REFERENCE = "server documentation: server system variables and status variables"
 
-FINDING_COLUMNS = ["capture_id", "item_no", "severity", "issue", "result", "error"]
-RESULT_TYPE = "array<map<string,string>>"
+FINDING = "struct<severity:int,issue:string,result:array<map<string,string>>,error:string>"
 
 
 def _row_map(cols: list[str]) -> Column:
-    return F.create_map(*[x for c in cols for x in (F.lit(c), F.col(c).cast("string"))])
-
-
-def _snapshot_findings(snapshot: DataFrame, wanted: set[str]) -> DataFrame | None:
-    base = checks.flatten_with_thread_rate(snapshot)
-    structs = []
-    for item_no, name, *_ in ITEMS:
-        if name not in wanted:
-            continue
-        if name == "check_thread_cache":
-            cols = checks.check_thread_cache_cols(F.col("current_rate"))
-        elif name in checks.SNAPSHOT_CHECKS:
-            cols = checks.SNAPSHOT_CHECKS[name]()
-        else:
-            continue
-        structs.append((item_no, name, cols))
-    if not structs:
-        return None
-    staged = base.select("capture_id", *[
-        F.struct(*cols).alias(f"c{item_no}") for item_no, _, cols in structs
-    ])
-    findings = []
-    for item_no, name, _ in structs:
-        s = F.col(f"c{item_no}")
-        metric_names = [f.name for f in staged.schema[f"c{item_no}"].dataType.fields
-                        if f.name not in ("severity", "error")]
-        metrics = F.create_map(*[x for m in metric_names for x in (F.lit(m), s[m].cast("string"))])
-        healthy = s["severity"] == 0
+    pairs = ", ".join(f"'{c}', cast({c} as string)" for c in cols)
+    return F.expr(f"map({pairs})")
+
+
+def _finding(severity: Column, result: Column, issue: str | Column | None = None, error: Column | None = None) -> Column:
+    """One item's finding; a text as ``issue`` is its name when the severity is above 0."""
+    if not isinstance(issue, Column):
+        issue = F.when(severity > 0, F.lit(issue))
+    error = F.lit(None) if error is None else error
+    return F.struct(severity, issue, result, error).cast(FINDING)
+
+
+def _snapshot_findings(lines: DataFrame, captures: DataFrame, wanted: list[str]) -> DataFrame:
+    """``capture_id`` and a column for the finding of each rule over the settings."""
+    graded = checks.graded(settings_snapshot(lines, captures, checks.settings_of(wanted)), wanted)
+    found = []
+    for name in wanted:
+        values = checks.metrics(name)
+        severity = F.col(f"{name}__severity")
+        result = F.array(F.create_map(*[x for key, value in values.items() for x in (F.lit(key), value.cast("string"))]))
         if name == "check_aborted_connections":
-            result = F.when(~healthy | s["severity"].isNull(), F.array(metrics))
-        else:
-            result = F.array(metrics)
-        issue = s["issue"] if "issue" in metric_names else F.when(
-            s["severity"] > 0, F.lit(name.replace("check_", "").replace("_", " "))
-        )
-        findings.append(F.struct(
-            F.lit(item_no).alias("item_no"), s["severity"].alias("severity"), issue.cast("string").alias("issue"),
-            result.cast(RESULT_TYPE).alias("result"), s["error"].alias("error"),
-        ))
-    return staged.select("capture_id", F.inline(F.array(*findings)))
+            result = F.when(severity.isNull() | (severity > 0), result)
+        found.append(_finding(severity, result, values.get("issue", name.removeprefix("check_").replace("_", " ")),
+                              F.col(f"{name}__error")).alias(name))
+    return graded.select("capture_id", *found)
 
 
 def sorted_maps(order: list[str], cols: list[str]) -> Column:
@@ -114,144 +96,105 @@ def sorted_maps(order: list[str], cols: list[str]) -> Column:
     return F.transform(ordered, lambda x: x["m"])
 
 
-def _listed(df: DataFrame, cols: list[str], item_no: int, order: list[str]) -> DataFrame:
-    """Collect one capture's report rows as evidence maps (bounded per capture)."""
-    return df.groupBy("capture_id").agg(sorted_maps(order, cols).alias("result")).select(
-        "capture_id", F.lit(item_no).alias("item_no"), F.lit(0).alias("severity"),
-        F.lit(None).cast("string").alias("issue"), F.col("result").cast(RESULT_TYPE).alias("result"),
-        F.lit(None).cast("string").alias("error"),
-    )
-
-
-def _one_row(df: DataFrame, cols: list[str], item_no: int) -> DataFrame:
-    """A per-capture summary row as a one-map evidence list."""
-    return df.select(
-        "capture_id", F.lit(item_no).alias("item_no"), F.lit(0).alias("severity"),
-        F.lit(None).cast("string").alias("issue"), F.array(_row_map(cols)).cast(RESULT_TYPE).alias("result"),
-        F.lit(None).cast("string").alias("error"),
-    )
+SHARE_COLUMNS = ["total_gib", "data_gib", "index_gib", "index_pct", "data_pct"]
 
 
-SHARE_COLUMNS = ["total_gib", "data_gib", "index_gib", "index_pct", "data_pct"]
+def _listed(df: DataFrame, name: str, cols: list[str], order: list[str]) -> DataFrame:
+    """One capture's report rows as evidence (bounded per capture)."""
+    return df.groupBy("capture_id").agg(sorted_maps(order, cols).alias("rows")).select(
+        "capture_id", _finding(F.lit(0), F.col("rows")).alias(name))
 
 
-def _catalogue_findings(catalog: DataFrame, captures: DataFrame, wanted: set[str]) -> list[DataFrame]:
+def _catalogue_findings(catalog: DataFrame, wanted: set[str]) -> list[DataFrame]:
     out = []
-    sums = None
-    if wanted & {"size_summary", "innodb_sizes", "myisam_sizes"}:
-        # One aggregation of the catalogue serves the three per-capture summaries.
-        sums = capacity.base_table_sums(catalog, ["innodb", "myisam"])
+    # One aggregation of the catalogue serves the three per-capture summaries.
+    sums = capacity.base_table_sums(catalog, ["innodb", "myisam"])
+    summaries = []
     if "size_summary" in wanted:
-        out.append(_one_row(capacity.size_measures(sums), SHARE_COLUMNS, 2))
+        summaries.append(("size_summary", capacity.size_columns(), SHARE_COLUMNS))
+    for name, engine in (("innodb_sizes", "innodb"), ("myisam_sizes", "myisam")):
+        if name in wanted:
+            summaries.append((name, capacity.engine_columns(engine), [*SHARE_COLUMNS, "share_of_index_pct", "share_of_data_pct"]))
+    if summaries:
+        out.append(sums.select("capture_id", *[_finding(F.lit(0), F.array(F.create_map(*[
+            x for c in cols for x in (F.lit(c), measures[c].cast("string"))]))).alias(name)
+            for name, measures, cols in summaries]))
     if "schema_sizes" in wanted:
-        s = capacity.schema_sizes(catalog, None)
-        out.append(_listed(s, ["table_schema", "data_mib", "index_mib"], 3, ["table_schema"]))
+        out.append(_listed(capacity.schema_sizes(catalog, None), "schema_sizes",
+                           ["table_schema", "data_mib", "index_mib"], ["table_schema"]))
     if "largest_tables" in wanted:
-        s = capacity.largest_tables(catalog, None)
-        out.append(_listed(s, ["rank", "table_schema", "table_name", "table_rows", "data_mib", "index_mib"], 4,
-                           ["rank"]))
+        out.append(_listed(capacity.largest_tables(catalog, None), "largest_tables",
+                           ["rank", "table_schema", "table_name", "table_rows", "data_mib", "index_mib"], ["rank"]))
     if "engine_counts" in wanted:
-        s = capacity.engine_counts(catalog, None)
-        out.append(_listed(s, ["table_type", "engine", "tables"], 5, ["table_type", "engine"]))
-    for item_no, name, engine in ((6, "innodb_sizes", "innodb"), (7, "myisam_sizes", "myisam")):
-        if name in wanted:
-            out.append(_one_row(capacity.engine_measures(sums, engine),
-                                SHARE_COLUMNS + ["share_of_index_pct", "share_of_data_pct"], item_no))
+        out.append(_listed(capacity.engine_counts(catalog, None), "engine_counts",
+                           ["table_type", "engine", "tables"], ["table_type", "engine"]))
     return out
 
 
-def health_findings(captures: DataFrame, lines: DataFrame, catalog: DataFrame, engine_status: DataFrame,
-                    sessions: DataFrame, transactions: DataFrame, edges: DataFrame,
-                    checks_wanted="all") -> DataFrame:
-    """All graded findings per capture (or only the named ones), in item order."""
-    wanted = set(ITEM_NAMES) if checks_wanted == "all" else set(checks_wanted)
-    parts: list[DataFrame] = []
-    snapshot = settings_snapshot(lines, captures)
-    snap = _snapshot_findings(snapshot, wanted)
-    if snap is not None:
-        parts.append(snap)
-    parts.extend(_catalogue_findings(catalog, captures, wanted))
+def _lock_findings(captures: DataFrame, engine_status: DataFrame, sessions: DataFrame, transactions: DataFrame,
+                   edges: DataFrame, wanted: set[str]) -> list[DataFrame]:
+    out, severity, error = [], F.col("severity"), F.col("error")
     if "check_deadlock" in wanted:
-        d = checks.check_deadlock(captures, engine_status)
-        parts.append(d.select(
-            "capture_id", F.lit(8).alias("item_no"), "severity",
-            F.when(F.col("severity") > 0, F.lit("deadlock")).alias("issue"),
-            F.when(F.col("severity") > 0, F.array(F.create_map(F.lit("section"), F.col("section"))))
-            .cast(RESULT_TYPE).alias("result"),
-            "error",
-        ))
+        section = F.when(severity > 0, F.array(F.create_map(F.lit("section"), F.col("section"))))
+        out.append(checks.check_deadlock(captures, engine_status).select(
+            "capture_id", _finding(severity, section, "deadlock", error).alias("check_deadlock")))
     if "check_row_locks" in wanted:
-        r = locks.check_row_locks(captures, edges, transactions, sessions)
-        cols = ["blocking_trx_id", "waits", "blocking_session_id", "user", "host"]
-        parts.append(r.select(
-            "capture_id", F.lit(9).alias("item_no"), "severity",
-            F.when(F.col("severity") > 0, F.lit("row lock waits")).alias("issue"),
-            F.when(F.col("severity") > 0, F.array(_row_map(cols))).cast(RESULT_TYPE).alias("result"),
-            "error",
-        ))
+        blocker = F.when(severity > 0, F.array(_row_map(["blocking_trx_id", "waits", "blocking_session_id", "user", "host"])))
+        out.append(locks.check_row_locks(captures, edges, transactions, sessions).select(
+            "capture_id", _finding(severity, blocker, "row lock waits", error).alias("check_row_locks")))
     if "check_metadata_locks" in wanted:
         waiters = locks.mdl_waiters(sessions)
-        m = locks.check_metadata_locks(captures, waiters)
         evidence = waiters.groupBy("capture_id").agg(
-            sorted_maps(["id"], ["id", "state", "command", "info", "time"]).alias("evidence")
-        )
-        parts.append(m.join(evidence, "capture_id", "left").select(
-            "capture_id", F.lit(10).alias("item_no"), "severity",
-            F.when(F.col("severity") > 0, F.lit("metadata lock waits")).alias("issue"),
-            F.when(F.col("severity") > 0, F.col("evidence")).cast(RESULT_TYPE).alias("result"),
-            "error",
-        ))
-    found = parts[0].select(*FINDING_COLUMNS)
-    for p in parts[1:]:
-        found = found.unionByName(p.select(*FINDING_COLUMNS))
-
-    meta = F.array(*[
-        F.struct(F.lit(i).alias("item_no"), F.lit(n).alias("check"), F.lit(c).alias("category"),
-                 F.lit(d).alias("description"), F.lit(s).alias("solution"))
-        for i, n, c, d, s in ITEMS if n in wanted
-    ])
-    grid = captures.select("capture_id", "instance_id", "captured_at", F.col("error").alias("capture_error"),
-                           F.inline(meta))
-    joined = grid.join(found, ["capture_id", "item_no"], "left")
-    failed = F.col("capture_error").isNotNull()
-    missing = F.col("severity").isNull() & F.col("error").isNull()
-    return joined.select(
-        "capture_id", "instance_id", "captured_at", F.col("item_no").cast("int").alias("item_no"), "check",
-        "category",
-        F.when(~failed, F.col("severity")).cast("int").alias("severity"),
-        F.when(~failed, F.col("issue")).alias("issue"),
-        "description", F.lit(REFERENCE).alias("reference"), "solution",
-        F.when(~failed, F.col("result")).alias("result"),
-        F.when(failed, F.lit("capture failed"))
-        .when(missing, F.lit("no input for this item in the capture"))
-        .otherwise(F.col("error")).alias("error"),
-    )
-
-
-REPORT_FIELDS = ["item_no", "check", "category", "severity", "issue", "description", "reference", "solution",
-                 "result", "error"]
+            sorted_maps(["id"], ["id", "state", "command", "info", "time"]).alias("evidence"))
+        out.append(locks.check_metadata_locks(captures, waiters).join(evidence, "capture_id", "left").select(
+            "capture_id", _finding(severity, F.when(severity > 0, F.col("evidence")), "metadata lock waits", error)
+            .alias("check_metadata_locks")))
+    return out
 
 
-def health_report(findings: DataFrame, captures: DataFrame) -> DataFrame:
+def graded_captures(captures: DataFrame, lines: DataFrame, catalog: DataFrame, engine_status: DataFrame,
+                    sessions: DataFrame, transactions: DataFrame, edges: DataFrame, checks_wanted="all") -> DataFrame:
+    """One row per capture with its ``findings`` (all, or only the named ones) as an array in item order."""
+    wanted = set(ITEM_NAMES) if checks_wanted == "all" else set(checks_wanted)
+    rules = [name for name in ITEM_NAMES if name in wanted and name in checks.RULES]
+    parts = [_snapshot_findings(lines, captures, rules)] if rules else []
+    parts += _catalogue_findings(catalog, wanted)
+    parts += _lock_findings(captures, engine_status, sessions, transactions, edges, wanted)
+    wide = captures.select("capture_id", "instance_id", "captured_at", F.col("error").alias("capture_error"))
+    for part in parts:
+        wide = wide.join(part, "capture_id", "left")
+
+    def text(value: str) -> str:
+        return "'" + value.replace("'", "\\'") + "'"
+
+    items = ", ".join(
+        f"named_struct('item_no', {no}, 'check', {text(name)}, 'category', {text(category)}, "
+        f"'description', {text(description)}, 'solution', {text(solution)}, 'found', {name})"
+        for no, name, category, description, solution in ITEMS if name in wide.columns)
+    findings = f"""transform(array({items}), x -> named_struct(
+        'item_no', x.item_no, 'check', x.check, 'category', x.category,
+        'severity', if(capture_error is null, x.found.severity, null),
+        'issue', if(capture_error is null, x.found.issue, null),
+        'description', x.description, 'reference', {text(REFERENCE)}, 'solution', x.solution,
+        'result', if(capture_error is null, x.found.result, null),
+        'error', case when capture_error is not null then 'capture failed'
+                      when x.found.severity is null and x.found.error is null then 'no input for this item in the capture'
+                      else x.found.error end)) as findings"""
+    return wide.selectExpr("capture_id", "instance_id", "captured_at", "capture_error", findings)
+
+
+def health_findings(graded: DataFrame) -> DataFrame:
+    """One row for each finding of ``graded_captures``."""
+    return graded.select("capture_id", "instance_id", "captured_at", F.inline("findings"))
+
+
+def health_report(graded: DataFrame) -> DataFrame:
     """One nested report per capture: findings in item order and an overall status."""
-    nested = findings.groupBy("capture_id").agg(
-        F.array_sort(
-            F.collect_list(F.struct(*REPORT_FIELDS)),
-            lambda a, b: F.when(a["item_no"] < b["item_no"], -1).when(a["item_no"] > b["item_no"], 1).otherwise(0),
-        ).alias("data"),
-        F.max("severity").alias("worst"),
-    )
-    out = captures.select("capture_id", "instance_id", "captured_at", "error").join(nested, "capture_id", "left")
-    errors = F.concat(
-        F.when(F.col("error").isNotNull(), F.array(F.col("error"))).otherwise(F.array().cast("array<string>")),
-        F.filter(F.transform(F.coalesce(F.col("data"), F.array()), lambda x: x["error"]), lambda e: e.isNotNull()),
-    )
-    code = F.when(F.size(errors) > 0, 1).otherwise(0)
-    return out.select(
-        "capture_id", "instance_id", "captured_at", code.cast("int").alias("code"),
-        F.when(F.size(errors) > 0, F.array_join(errors, "; ")).alias("msg"),
-        F.col("worst").cast("int").alias("worst"), "data",
-    )
+    errors = F.expr("""filter(concat(array(capture_error), transform(findings, x -> x.error)), e -> e is not null)""")
+    return graded.withColumn("errors", errors).selectExpr(
+        "capture_id", "instance_id", "captured_at", "if(size(errors) > 0, 1, 0) as code",
+        "if(size(errors) > 0, array_join(errors, '; '), null) as msg",
+        "array_max(transform(findings, x -> x.severity)) as worst", "findings as data")
 
 
 def finding_transitions(findings: DataFrame, captures: DataFrame) -> DataFrame:
@@ -274,29 +217,26 @@ def finding_transitions(findings: DataFrame, captures: DataFrame) -> DataFrame:
              F.col("severity").cast("int"))
 
 
-def fleet_health_scoreboard(findings: DataFrame, captures: DataFrame) -> DataFrame:
+def fleet_health_scoreboard(graded: DataFrame) -> DataFrame:
     """Per instance and day: captures by worst severity and the check firing most.
 
-    The findings are reduced once, to one row per capture holding its worst
-    severity and the (at most 22) items of severity 2 or more.  The daily
-    aggregation then counts captures and gathers those items; the top check
-    is picked from that bounded list (most findings, then item order).
+    Each capture is reduced to its worst severity and the (at most 22) items
+    of severity 2 or more.  The daily aggregation then counts captures and
+    gathers those items; the top check is picked from that bounded list (most
+    findings, then item order).
     """
-    per_capture = findings.groupBy("capture_id").agg(
-        F.max("severity").alias("worst"),
-        F.collect_list(F.when(F.col("severity") >= 2, F.struct("item_no", "check"))).alias("fired"),
-    )
-    caps = captures.select("capture_id", "instance_id", utc_day(F.col("captured_at")).alias("day"), "error").join(
-        per_capture, "capture_id", "left"
-    )
+    caps = graded.select(
+        "instance_id", utc_day(F.col("captured_at")).alias("day"), F.col("capture_error").alias("error"),
+        F.expr("array_max(transform(findings, x -> x.severity))").alias("worst"),
+        F.expr("""transform(filter(findings, x -> x.severity >= 2),
+                            x -> named_struct('item_no', x.item_no, 'check', x.check))""").alias("fired"))
     daily = caps.groupBy("instance_id", "day").agg(
         F.count(F.lit(1)).alias("captures"),
         F.count(F.col("error")).alias("failed"),
         F.count(F.when(F.col("worst") == 1, 1)).alias("sev1"),
         F.count(F.when(F.col("worst") == 2, 1)).alias("sev2"),
         F.count(F.when(F.col("worst") == 3, 1)).alias("sev3"),
-        F.flatten(F.collect_list(F.coalesce("fired", F.array().cast("array<struct<item_no:int,check:string>>"))))
-        .alias("fired"),
+        F.flatten(F.collect_list("fired")).alias("fired"),
     )
     fired = F.col("fired")
     ranked = F.transform(

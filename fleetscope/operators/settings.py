@@ -23,13 +23,15 @@ def _usable_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def settings_snapshot(lines: DataFrame, captures: DataFrame) -> DataFrame:
+def settings_snapshot(lines: DataFrame, captures: DataFrame, names: list[str] | None = None) -> DataFrame:
     """One row per successful capture with ``variables`` and ``status`` maps.
 
-    For a repeated name the value on the highest line number wins (it is the
+    With ``names``, the maps hold these settings only, and no other lines are read. For a repeated name the value on the highest line number wins (it is the
     run-time value); a null value there stays null.  The per-name reduction
     and the per-capture map building share the partitioning on ``capture_id``.
     """
+    if names is not None:
+        lines = lines.where(F.col("name").isin(names))
     latest = (
         _usable_lines(lines)
         .groupBy("capture_id", "dump", "name")

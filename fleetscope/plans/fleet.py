@@ -221,9 +221,9 @@ def disk_runway(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- settings and checks ----------------------------------------------------------
 
-def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def _snapshot(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:
     t = Telemetry(spark, data_dir)
-    return st.settings_snapshot(t.setting_lines, t.capture_runs)
+    return st.settings_snapshot(t.setting_lines, t.capture_runs, names)
 
 
 def settings_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,7 +263,7 @@ def setting_line_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _snapshot_check(name: str):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return ck.snapshot_check(_snapshot(spark, data_dir), name)
+        return ck.snapshot_check(_snapshot(spark, data_dir, ck.settings_of([name])), name)
 
     run.__name__ = name
     run.__doc__ = f"The {name.replace('_', ' ')} finding per successful capture."
@@ -282,11 +282,7 @@ check_query_cache = _snapshot_check("check_query_cache")
 check_sort_buffer = _snapshot_check("check_sort_buffer")
 check_join_buffer = _snapshot_check("check_join_buffer")
 check_open_files = _snapshot_check("check_open_files")
-
-
-def check_thread_cache(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thread creation against the thread cache per successful capture."""
-    return ck.check_thread_cache(_snapshot(spark, data_dir))
+check_thread_cache = _snapshot_check("check_thread_cache")
 
 
 def check_deadlock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,32 +398,30 @@ def mdl_hotspot_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- health report ------------------------------------------------------------------
 
-def _findings(t: Telemetry, checks_wanted="all") -> DataFrame:
-    return fd.health_findings(t.capture_runs, t.setting_lines, t.table_catalog, t.engine_status,
+def _graded(t: Telemetry, checks_wanted="all") -> DataFrame:
+    return fd.graded_captures(t.capture_runs, t.setting_lines, t.table_catalog, t.engine_status,
                               t.session_snapshots, t.open_transactions, t.lock_wait_edges, checks_wanted)
 
 
 def health_findings(spark: SparkSession, data_dir: str, checks_wanted="all") -> DataFrame:
     """All 22 graded findings per capture, in item order."""
-    return _findings(Telemetry(spark, data_dir), checks_wanted)
+    return fd.health_findings(_graded(Telemetry(spark, data_dir), checks_wanted))
 
 
 def health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested health report per capture."""
-    t = Telemetry(spark, data_dir)
-    return fd.health_report(_findings(t), t.capture_runs)
+    return fd.health_report(_graded(Telemetry(spark, data_dir)))
 
 
 def finding_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Severity changes per check between consecutive successful captures."""
     t = Telemetry(spark, data_dir)
-    return fd.finding_transitions(_findings(t), t.capture_runs)
+    return fd.finding_transitions(fd.health_findings(_graded(t)), t.capture_runs)
 
 
 def fleet_health_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per instance and day: worst severities and the check firing most."""
-    t = Telemetry(spark, data_dir)
-    return fd.fleet_health_scoreboard(_findings(t), t.capture_runs)
+    return fd.fleet_health_scoreboard(_graded(Telemetry(spark, data_dir)))
 
 
 # --- hosts --------------------------------------------------------------------------

@@ -112,8 +112,7 @@ def slow_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_health_report_job(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
     """Raw capture tables to one JSON health report per capture, by day."""
-    t = Telemetry(spark, source_dir)
-    report = fd.health_report(fleet._findings(t), t.capture_runs)
+    report = fd.health_report(fleet._graded(Telemetry(spark, source_dir)))
     doc = F.to_json(F.struct(*[F.col(c) for c in report.columns]), JSON_OPTIONS)
     out = report.select(utc_day(F.col("captured_at")).alias("day"), doc.alias("value"))
     _overwrite_days(out, target, fmt="text")

@@ -81,10 +81,10 @@ def run_findings_stream(spark: SparkSession, landings: dict[str, str], target: s
         redo, context = affected_captures(runs, touched)
         tables = {name: _seen(spark, root, name, batch_id).join(context, "capture_id", "left_semi")
                   for name in STREAMED}
-        found = fd.health_findings(
+        found = fd.health_findings(fd.graded_captures(
             tables["capture_runs"], tables["setting_lines"], tables["table_catalog"], tables["engine_status"],
             tables["session_snapshots"], tables["open_transactions"], tables["lock_wait_edges"],
-        ).join(redo, "capture_id", "left_semi")
+        ).join(redo, "capture_id", "left_semi"))
         found.select(*FINDING_KEYS).write.mode("overwrite").parquet(f"{root}/updates/batch_id={batch_id}")
         batch.unpersist()
 

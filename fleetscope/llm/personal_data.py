@@ -43,7 +43,7 @@ def rule_spans(text: str) -> list[tuple[str, int, int]]:
             found.append(("email", start, m.end()))
             end = m.end()
     found += [("ip", *m.span()) for m in ADDRESS.finditer(text)
-              if all(len(part.lstrip("0")) < 4 and int(part) < 256 for part in m[0].split("."))]
+              if all(len(part) < 4 and int(part or 0) < 256 for part in (p.lstrip("0") for p in m[0].split(".")))]
     found += [("card", *m.span()) for m in CARD.finditer(text)
               if 16 <= len(digits := _digits(m[0])) <= 19 and luhn(digits)]
     found += [("phone", *m.span()) for m in PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15]

@@ -28,3 +28,11 @@ def test_every_group_keeps_a_document_whatever_its_id(spark):
     rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3]), (None, texts[3])]
     kept = corpus_pipeline.near_dedup(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, texts[0]), (0, texts[1]), (7, texts[2]), (7, texts[3])])
+
+
+def test_clashing_columns_do_not_matter_to_near_dedup(spark):
+    text = " ".join(f"word{k}" for k in range(80)) + "."
+    docs = spark.createDataFrame([(1, text, 5, 6, 7), (2, text, 5, 6, 7), (3, "", 5, 6, 7)],
+                                 "doc_id long, text string, first_id long, key long, doc long")
+    kept = corpus_pipeline.near_dedup(spark, docs, "")
+    assert kept.schema == docs.schema and sorted(r.doc_id for r in kept.collect()) == [1, 3]

@@ -46,15 +46,16 @@ def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     Documents that share an id, or have none, are told apart by their texts, so every group keeps
     one. A document without an id stays only if its whole group has none.
     """
-    text = F.coalesce("text", F.lit(""))
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.unhex(F.md5(text)).alias("digest"))
-    groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"))
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("first_id"))
-    kept = docs.join(first, key == F.col("first_id"), "left_semi")
-    repeated = first.groupBy("first_id").count().where("count > 1")
-    if repeated.isEmpty():
-        return kept
-    return kept.withColumn("first_id", key).dropDuplicates(["first_id"]).drop("first_id")
+    text = F.coalesce("doc.text", F.lit(""))
+    key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", F.unhex(F.md5(text)).alias("digest"))
+    # The columns stay in one struct, so that none can clash with the key's.
+    keyed = docs.select(F.struct("*").alias("doc")).withColumn("key", key)
+    groups = simhash.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "doc.text"))
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("key"))
+    kept = keyed.join(first, "key", "left_semi")
+    if not first.groupBy("key").count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["key"])
+    return kept.select("doc.*")
 
 
 def secret_removal(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

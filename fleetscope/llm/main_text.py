@@ -1,9 +1,9 @@
 """Main text of web pages by composite text density.
 
 A page is parsed into a tree without what is never part of an article (scripts, menus, notices,
-adverts, reader comments). Forms, and elements whose names may also be those of chapters, go only if
-they hold little text or mostly links or input fields; else they count as less dense. Every node gets a density: its characters per tag, lowered
-by the share of them that sit in links. The node whose children have the largest density sum is
+adverts, reader comments). Forms, and elements whose names may also be those of chapters, go only
+if they hold little text or mostly links or input fields; else they count as less dense. Every node
+gets a density: its characters per tag, lowered by the share of them that sit in links. The node whose children have the largest density sum is
 the heart of the article; it grows to those ancestors that are at least as dense as the page
 body, so that headings and neighbouring sections belong to it.
 """
@@ -18,7 +18,9 @@ from html import unescape
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S)
+# Quotes count only after an equals sign; a tag that the end of the page cuts off is one too.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?+)*+)>|<[!?/][^>]*>
+                 |<[a-zA-Z/!?][^>]*\Z""", re.S | re.X)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -28,21 +30,27 @@ BLOCK = set("""address article aside blockquote body caption center dd details d
     menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 # Elements that are never part of an article.
 FURNITURE = set("nav footer aside button select svg canvas menu dialog object audio video head".split())
-# A class, id or role with one of these names marks furniture too.
-FURNITURE_NAME = re.compile(r"""(?:site|page|main|top|bottom|global|left|right|user|reader)?[-_]?(?:
-    ads?|adv|advert\w*|adsense|sponsor\w*|promo\w*|banner|sidebar|side|complementary|menu|menubar|nav|navbar|
+# A class, id or role that consists of such names marks furniture too.
+PLACE = r"(?:(?:site|page|main|top|bottom|global|left|right|user|reader)[-_]?)?"
+NAME = r"""(?:ads?|adv|advert\w*|adsense|sponsor\w*|promo\w*|banner|sidebar|side|complementary|menu|menubar|nav|navbar|
     navigation|breadcrumbs?|footer|contentinfo|header|masthead|cookies?|consent|gdpr|notices?|alert|popup|modal|
-    overlay|newsletter|subscribe|signup|login|search|comments?|commentlist|disqus|respond|replies|discussion|
-    share|sharing|social|related|recommended|widget|tags|toolbar|pagination|pager)(?:[-_].*)?""", re.I | re.X)
-# These names may also be those of an article's chapters, such as "related-work".
-DOUBTFUL_NAME = re.compile(r"""(?:site|page|main|top|bottom|global|left|right|user|reader)?[-_]?(?:
+    overlay|newsletter|subscribe|signup|login|search|comments?|commentlist|disqus|respond|replies|reply|discussion|
+    share|sharing|social|related|recommended|teaser|widget|tags|toolbar|pagination|pager)"""
+PART = rf"""(?:[-_](?:{NAME}|area|bar|block|body|box|button|container|content|form|group|icons?|inner|item|items|links?|list|
+    message|outer|panel|policy|posts?|section|slot|text|thread|title|unit|wrap|wrapper|[0-9]\w*))*"""
+FURNITURE_NAME = re.compile(rf"{PLACE}{NAME}{PART}", re.I | re.X)
+# With other words after them, as in "footer-notes", they may name an article's chapter, and so may
+# some of them by themselves or with any word, such as "related-work".
+DOUBTFUL_NAME = re.compile(rf"{PLACE}{NAME}(?:[-_].*)?", re.I | re.X)
+AMBIGUOUS_NAME = re.compile(rf"""{PLACE}(?:
     side|menu|navigation|header|notices?|alert|signup|login|search|discussion|share|sharing|social|related|
     recommended|widget|tags|toolbar|pagination|pager)(?:[-_].*)?""", re.I | re.X)
 # A doubtful element is furniture with fewer characters than this, or than this for each input field.
 LITTLE_TEXT, FIELD_TEXT = 100, 40
 DOUBTFUL_SHARE = 0.5  # of its density counts
 NEVER_FURNITURE = {"html", "body", "article", "main", "h1", "h2", "h3", "h4", "h5", "h6"}
-COMMENT_NAME = re.compile(r"(?:user|reader)?[-_]?(?:comments?|replies|reply|respond|related|teaser|promo\w*)(?:[-_].*)?", re.I)
+# An article element is no part of the article if it holds a comment or leads to another page.
+COMMENT_NAME = re.compile(rf"(?:user|reader)?[-_]?(?:comments?|replies|reply|respond|related|teaser|promo\w*){PART}", re.I | re.X)
 
 # A start tag ends these open elements, which page authors leave unclosed.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
@@ -56,10 +64,13 @@ def _furniture(tag: str, attributes: str, inside_article: bool) -> tuple[bool, b
         return True, True
     if not attributes or tag in NEVER_FURNITURE - {"article"}:
         return False, tag == "form"
-    names = COMMENT_NAME if tag == "article" else FURNITURE_NAME
     found = [name for m in NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split()
-             if names.fullmatch(name)]
-    return any(not DOUBTFUL_NAME.fullmatch(name) for name in found), bool(found) or tag == "form"
+             if DOUBTFUL_NAME.fullmatch(name)]
+    if tag == "article":
+        return any(COMMENT_NAME.fullmatch(name) and not AMBIGUOUS_NAME.fullmatch(name) for name in found), any(
+            COMMENT_NAME.fullmatch(name) for name in found)
+    return any(FURNITURE_NAME.fullmatch(name) and not AMBIGUOUS_NAME.fullmatch(name) for name in found), (
+        bool(found) or tag == "form")
 
 
 class _Page:

@@ -46,31 +46,35 @@ def _first_match(text: Column, pattern: str) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
 
 
-def host_inventory(outputs: DataFrame) -> DataFrame:
-    """Kernel, OS family, CPUs, model and memory per host capture.
-
-    Each output row is parsed where it lies (a narrow step) and only the few
-    parsed fields are gathered per capture, so the command texts never shuffle.
-    """
-    cmd, text = F.col("command"), F.col("output")
+def _facts() -> dict[str, Column]:
+    """Kernel, OS family, CPUs, model and memory, each from the output of its own command."""
+    text = F.col("output")
 
     def only(command: str, value: Column) -> Column:
-        return F.when(cmd == command, value)
+        return F.when(F.col("command") == command, value)
 
     family = (
         F.when(text.contains("Red Hat"), "redhat").when(text.contains("Ubuntu"), "ubuntu").otherwise("other")
     )
-    parsed = outputs.select(
-        *HKEY,
-        only(VERSION_CMD, _first_match(text, r"Linux version (\S+)")).alias("kernel"),
-        only(VERSION_CMD, F.when(text.isNotNull(), family)).alias("os_family"),
-        only(CPU_CMD, _first_match(text, r"(?m)^CPU\(s\):\s*(\d+)").cast("int")).alias("cpus"),
-        only(CPU_CMD, F.trim(_first_match(text, r"(?m)^Model name:[ \t]*([^\n]*)"))).alias("model"),
-        only(MEMORY_CMD, _first_match(text, r"(?m)^Mem:\s+(\d+)").cast("bigint")).alias("mem_total_kb"),
-        only(MEMORY_CMD, _first_match(text, r"(?m)^Swap:\s+(\d+)").cast("bigint")).alias("swap_total_kb"),
-    )
-    facts = ["kernel", "os_family", "cpus", "model", "mem_total_kb", "swap_total_kb"]
-    return parsed.groupBy(*HKEY).agg(*[F.max(c).alias(c) for c in facts])
+    return {
+        "kernel": only(VERSION_CMD, _first_match(text, r"Linux version (\S+)")),
+        "os_family": only(VERSION_CMD, F.when(text.isNotNull(), family)),
+        "cpus": only(CPU_CMD, _first_match(text, r"(?m)^CPU\(s\):\s*(\d+)").cast("int")),
+        "model": only(CPU_CMD, F.trim(_first_match(text, r"(?m)^Model name:[ \t]*([^\n]*)"))),
+        "mem_total_kb": only(MEMORY_CMD, _first_match(text, r"(?m)^Mem:\s+(\d+)").cast("bigint")),
+        "swap_total_kb": only(MEMORY_CMD, _first_match(text, r"(?m)^Swap:\s+(\d+)").cast("bigint")),
+    }
+
+
+def host_inventory(outputs: DataFrame) -> DataFrame:
+    """Kernel, OS family, CPUs, model and memory per host capture.
+
+    Each output row is parsed where it lies (a narrow step) and only the few
+    parsed fields are gathered per capture, so the command texts never shuffle.
+    """
+    facts = _facts()
+    parsed = outputs.select(*HKEY, *[value.alias(name) for name, value in facts.items()])
+    return parsed.groupBy(*HKEY).agg(*[F.max(name).alias(name) for name in facts])
 
 
 def size_bytes(text: Column) -> Column:
@@ -85,21 +89,22 @@ def size_bytes(text: Column) -> Column:
     return F.when(number != "", F.round(exact, 0).cast("bigint"))
 
 
+def _filesystems(lines: Column) -> Column:
+    """The mounted filesystems of a ``df -h`` output."""
+    def parsed(f: Column) -> Column:
+        return F.struct(
+            f[0].alias("filesystem"), f[5].alias("mount"), size_bytes(f[1]).alias("size_bytes"),
+            size_bytes(f[2]).alias("used_bytes"), size_bytes(f[3]).alias("avail_bytes"),
+            F.regexp_extract(f[4], r"^(\d+)%$", 1).try_cast("int").alias("use_pct"))
+
+    rows = F.filter(F.transform(F.slice(lines, 2, F.size(lines)), fields), lambda f: F.size(f) == 6)
+    return F.filter(F.transform(rows, parsed), lambda x: x["size_bytes"].isNotNull() & x["used_bytes"].isNotNull()
+                    & x["avail_bytes"].isNotNull() & x["use_pct"].isNotNull())
+
+
 def host_filesystems(outputs: DataFrame) -> DataFrame:
     """One row per mounted filesystem of each ``df -h`` output."""
-    rows = _output_of(outputs, DF_CMD).select(*HKEY, F.posexplode(text_lines()).alias("pos", "line"))
-    f = fields(F.col("line"))
-    parsed = rows.where((F.col("pos") > 0) & (F.size(f) == 6)).select(
-        *HKEY,
-        f[0].alias("filesystem"), f[5].alias("mount"),
-        size_bytes(f[1]).alias("size_bytes"), size_bytes(f[2]).alias("used_bytes"),
-        size_bytes(f[3]).alias("avail_bytes"),
-        F.regexp_extract(f[4], r"^(\d+)%$", 1).try_cast("int").alias("use_pct"),
-    )
-    return parsed.where(
-        F.col("size_bytes").isNotNull() & F.col("used_bytes").isNotNull()
-        & F.col("avail_bytes").isNotNull() & F.col("use_pct").isNotNull()
-    ).select(*HKEY, "filesystem", "mount", "size_bytes", "used_bytes", "avail_bytes", "use_pct")
+    return _output_of(outputs, DF_CMD).select(*HKEY, F.inline(_filesystems(text_lines())))
 
 
 def clock(time_text: Column, meridiem: Column) -> tuple[Column, Column, Column]:
@@ -108,39 +113,39 @@ def clock(time_text: Column, meridiem: Column) -> tuple[Column, Column, Column]:
     return hour, parts[1].cast("int"), parts[2].cast("int")
 
 
-def host_history(outputs: DataFrame) -> DataFrame:
-    """Long rows of the historical ``sar`` series (cpu, load, memory)."""
+def _dated_series(outputs: DataFrame, *columns: str) -> DataFrame:
+    """The ``sar`` outputs with their ``series``, ``date``, column ``names`` and sample lines as ``data``."""
     series = F.create_map(*[x for k, v in SAR_SERIES.items() for x in (F.lit(k), F.lit(v))])
-    src = outputs.where(F.col("command").isin(list(SAR_SERIES)) & F.col("output").isNotNull()).select(
-        *HKEY, series[F.col("command")].alias("series"), text_lines().alias("lines")
-    )
-    dated = src.select(
-        *HKEY, "series",
-        F.regexp_extract(F.col("lines")[0], r"(\d\d)/(\d\d)/(\d{4})", 0).alias("date"),
-        F.element_at(F.filter("lines", lambda l: l.rlike(TIME_PREFIX) & ~l.rlike(NUMERIC_TAIL)), 1).alias("header"),
+    lines = F.when(F.col("command").isin(list(SAR_SERIES)), text_lines())
+    return outputs.select(*columns, series[F.col("command")].alias("series"), lines.alias("lines")).select(
+        *columns, "series",
+        F.regexp_extract(F.get("lines", F.lit(0)), r"(\d\d)/(\d\d)/(\d{4})", 0).alias("date"),
+        fields(F.get(F.filter("lines", lambda l: l.rlike(TIME_PREFIX) & ~l.rlike(NUMERIC_TAIL)), F.lit(0))).alias("names"),
         F.filter("lines", lambda l: l.rlike(TIME_PREFIX) & l.rlike(NUMERIC_TAIL)).alias("data"),
-    ).where((F.col("date") != "") & F.col("header").isNotNull())
-    rows = dated.select(*HKEY, "series", "date", fields(F.col("header")).alias("names"),
-                        F.explode("data").alias("line"))
+    )
+
+
+def _readings(tokens: Column) -> Column:
+    """The named values of one ``sar`` sample line, which follow its time and, for the CPU, the device."""
+    first = F.when(F.col("series") == "cpu", 4).otherwise(3)
+    pairs = F.zip_with(
+        F.slice(F.col("names"), first, F.size("names")), F.slice(tokens, first, F.size(tokens)),
+        lambda name, value: F.struct(name.alias("metric"), value.try_cast("double").alias("value")))
+    return F.filter(pairs, lambda p: p["metric"].isNotNull() & p["value"].isNotNull())
+
+
+def host_history(outputs: DataFrame) -> DataFrame:
+    """Long rows of the historical ``sar`` series (cpu, load, memory)."""
+    dated = _dated_series(outputs.where(F.col("command").isin(list(SAR_SERIES)) & F.col("output").isNotNull()), *HKEY)
+    rows = dated.where((F.col("date") != "") & F.col("names").isNotNull()).select(
+        *HKEY, "series", "date", "names", F.explode("data").alias("line"))
     tokens = fields(F.col("line"))
-    first_metric = F.when(F.col("series") == "cpu", 4).otherwise(3)
     hour, minute, second = clock(tokens[0], tokens[1])
     d = F.split(F.col("date"), "/")
     stamp = F.make_timestamp(d[2].cast("int"), d[0].cast("int"), d[1].cast("int"), hour, minute, second,
                              F.lit("UTC"))
-    pairs = F.arrays_zip(
-        F.slice(F.col("names"), first_metric, F.size("names")).alias("metric"),
-        F.slice(tokens, first_metric, F.size(tokens)).alias("value"),
-    )
-    long = rows.select(
-        *HKEY, "series", stamp.alias("sample_time"),
-        F.when(F.col("series") == "cpu", tokens[2]).alias("device"),
-        F.explode(pairs).alias("p"),
-    )
-    return long.select(
-        *HKEY, "series", "sample_time", "device", F.col("p.metric").alias("metric"),
-        F.col("p.value").try_cast("double").alias("value"),
-    ).where(F.col("metric").isNotNull() & F.col("value").isNotNull())
+    return rows.select(*HKEY, "series", stamp.alias("sample_time"),
+                       F.when(F.col("series") == "cpu", tokens[2]).alias("device"), F.inline(_readings(tokens)))
 
 
 def host_samples(outputs: DataFrame) -> DataFrame:
@@ -161,13 +166,16 @@ def host_samples(outputs: DataFrame) -> DataFrame:
 PEER_PATTERN = r"^(.*):([^:]*)$"
 
 
+def _is_socket(f: Column) -> Column:
+    return f[0].startswith("tcp") & (F.size(f) >= 6)
+
+
 def host_sockets(outputs: DataFrame) -> DataFrame:
     """TCP socket lines of ``netstat -nat`` with peer address, port and state."""
     rows = _output_of(outputs, NETSTAT_CMD).select(*HKEY, F.posexplode(text_lines()).alias("pos", "line"))
     f = fields(F.col("line"))
-    sockets = rows.where(f[0].startswith("tcp") & (F.size(f) >= 6))
     peer = f[4]
-    return sockets.select(
+    return rows.where(_is_socket(f)).select(
         *HKEY, (F.col("pos") + 1).cast("int").alias("line_no"), f[0].alias("protocol"), f[3].alias("local"),
         F.regexp_extract(peer, PEER_PATTERN, 1).alias("peer_address"),
         F.regexp_extract(peer, PEER_PATTERN, 2).try_cast("int").alias("peer_port"),
@@ -178,15 +186,20 @@ def host_sockets(outputs: DataFrame) -> DataFrame:
 PS_PATTERN = r"^\s*(\S+)\s+(\S+)\s+(\S+)\s+(\S+)\s+\S+\s+\S+\s+\S+\s+\S+\s+\S+\s+\S+\s+(\S.*)$"
 
 
+def _processes(lines: Column) -> Column:
+    """The processes of a ``ps -aux`` output."""
+    def parsed(line: Column) -> Column:
+        user, pid, cpu, memory, command = [F.regexp_extract(line, PS_PATTERN, k) for k in range(1, 6)]
+        return F.struct(pid.try_cast("bigint").alias("pid"), user.alias("user"), cpu.try_cast("double").alias("cpu_pct"),
+                        memory.try_cast("double").alias("mem_pct"), command.alias("command"))
+
+    rows = F.filter(F.slice(lines, 2, F.size(lines)), lambda line: line.rlike(PS_PATTERN))
+    return F.filter(F.transform(rows, parsed), lambda x: x["pid"].isNotNull())
+
+
 def host_processes(outputs: DataFrame) -> DataFrame:
     """Process lines of ``ps -aux``: user, pid, CPU and memory share, command."""
-    rows = _output_of(outputs, PS_CMD).select(*HKEY, F.posexplode(text_lines()).alias("pos", "line"))
-    g = [F.regexp_extract(F.col("line"), PS_PATTERN, i) for i in range(1, 6)]
-    parsed = rows.where((F.col("pos") > 0) & F.col("line").rlike(PS_PATTERN)).select(
-        *HKEY, g[1].try_cast("bigint").alias("pid"), g[0].alias("user"),
-        g[2].try_cast("double").alias("cpu_pct"), g[3].try_cast("double").alias("mem_pct"), g[4].alias("command"),
-    )
-    return parsed.where(F.col("pid").isNotNull())
+    return _output_of(outputs, PS_CMD).select(*HKEY, F.inline(_processes(text_lines())))
 
 
 def connection_states(sockets: DataFrame) -> DataFrame:
@@ -238,52 +251,64 @@ def host_cpu_daily(history: DataFrame) -> DataFrame:
     )
 
 
-def host_report(outputs: DataFrame) -> DataFrame:
-    """One record per host capture: facts, filesystems, connections, top processes."""
-    inventory = host_inventory(outputs)
-    fs = host_filesystems(outputs).groupBy(*HKEY).agg(
-        F.array_sort(F.collect_list(F.struct("mount", "size_bytes", "used_bytes", "use_pct"))).alias("filesystems")
-    )
-    sockets = host_sockets(outputs)
-    states = connection_states(sockets).groupBy(*HKEY).agg(
-        F.map_from_entries(F.collect_list(F.struct("state", "sockets"))).alias("states")
-    )
-    procs = host_processes(outputs)
-
-    def top(by: str, name: str) -> DataFrame:
-        t = top_processes(procs, by)
-        return t.groupBy(*HKEY).agg(
-            F.transform(F.array_sort(F.collect_list(F.struct("rank", "pid", by, "command"))),
-                        lambda x: F.struct(x["pid"].alias("pid"), x[by].alias(by), x["command"].alias("command")))
-            .alias(name)
-        )
-
-    history = host_history(outputs).groupBy(*HKEY).agg(F.count(F.lit(1)).alias("history_points"))
-    samples = host_samples(outputs).groupBy(*HKEY).agg(F.count_distinct("sample_no").cast("int").alias("samples"))
-    out = inventory
-    for part in (fs, states, top("cpu_pct", "top_cpu"), top("mem_pct", "top_memory"), history, samples):
-        out = out.join(part, HKEY, "left")
-    return out.select(
-        *HKEY, "kernel", "os_family", "cpus", "mem_total_kb",
-        F.coalesce("filesystems", F.array().cast(fs.schema["filesystems"].dataType)).alias("filesystems"),
-        F.coalesce("states", F.create_map().cast("map<string,bigint>")).alias("states"),
-        F.coalesce("top_cpu", F.array().cast("array<struct<pid:bigint,cpu_pct:double,command:string>>"))
-        .alias("top_cpu"),
-        F.coalesce("top_memory", F.array().cast("array<struct<pid:bigint,mem_pct:double,command:string>>"))
-        .alias("top_memory"),
-        F.coalesce("history_points", F.lit(0).cast("bigint")).alias("history_points"),
-        F.coalesce("samples", F.lit(0)).cast("int").alias("samples"),
-    )
+def _leading(processes: Column, by: str, n: int = 5) -> Column:
+    """The ``n`` processes with the highest ``by`` share, ties by pid."""
+    # Null shares come last: a false flag sorts before a true one.
+    keyed = F.transform(processes, lambda x: F.struct(
+        x[by].isNull().alias("unknown"), (-x[by]).alias("falling"), x["pid"].alias("pid"), x[by].alias(by),
+        x["command"].alias("command")))
+    return F.transform(F.slice(F.array_sort(keyed), 1, n), lambda x: F.struct(
+        x["pid"].alias("pid"), x[by].alias(by), x["command"].alias("command")))
+
 
+def host_summaries(outputs: DataFrame) -> DataFrame:
+    """``host_report`` with the number of commands that gave output (``sections``) and that ``failed``.
 
-def section_counts(outputs: DataFrame) -> DataFrame:
-    """Commands with and without output per host capture."""
-    return outputs.groupBy(*HKEY).agg(
-        F.count("output").cast("int").alias("sections"),
-        F.sum(F.when(F.col("output").isNull(), 1).otherwise(0)).cast("int").alias("failed"),
+    Every output is parsed where it lies into the part of the report that it holds, and these parts
+    are gathered once per capture: one scan, and no command text is shuffled.
+    """
+    def only(command: str, value: Column) -> Column:
+        return F.when(F.col("command") == command, value)
+
+    parsed = _dated_series(outputs, *HKEY, "command", "output").withColumn("lines", text_lines()).withColumn(
+        "processes", only(PS_CMD, _processes(F.col("lines")))).withColumn(
+        "socket_states", only(NETSTAT_CMD, F.transform(
+            F.filter(F.transform("lines", fields), _is_socket), lambda f: f[5])))
+    states = F.transform(F.array_distinct("socket_states"), lambda s: F.struct(
+        s.alias("state"), F.size(F.filter("socket_states", lambda x: x == s)).cast("bigint").alias("sockets")))
+    points = F.aggregate("data", F.lit(0).cast("bigint"), lambda n, line: n + F.size(_readings(fields(line))))
+    samples = F.size(F.filter(F.slice("lines", 3, F.size("lines")), lambda line: F.trim(line) != ""))
+    filesystems = F.array_sort(F.transform(_filesystems(F.col("lines")), lambda x: F.struct(
+        *[x[name].alias(name) for name in ("mount", "size_bytes", "used_bytes", "use_pct")])))
+    parts = _facts() | {
+        "filesystems": only(DF_CMD, filesystems),
+        "states": states,
+        "top_cpu": _leading(F.col("processes"), "cpu_pct"),
+        "top_memory": _leading(F.col("processes"), "mem_pct"),
+        "samples": only(VMSTAT_CMD, F.when(F.size("lines") > 1, samples)),
+    }
+    dated = (F.col("date") != "") & F.col("names").isNotNull()
+    gathered = parsed.select(*HKEY, "output", *[value.alias(name) for name, value in parts.items()],
+                             F.when(dated, points).alias("history_points")).groupBy(*HKEY).agg(
+        *[F.max(name).alias(name) for name in parts], F.sum("history_points").alias("history_points"),
+        F.count("output").cast("int").alias("sections"), F.count_if(F.col("output").isNull()).cast("int").alias("failed"))
+
+    def filled(name: str) -> Column:
+        return F.coalesce(F.col(name), F.array().cast(gathered.schema[name].dataType))
+
+    return gathered.select(
+        *HKEY, "kernel", "os_family", "cpus", "mem_total_kb", filled("filesystems").alias("filesystems"),
+        F.map_from_entries(filled("states")).alias("states"), filled("top_cpu").alias("top_cpu"),
+        filled("top_memory").alias("top_memory"), F.coalesce("history_points", F.lit(0).cast("bigint")).alias("history_points"),
+        F.coalesce("samples", F.lit(0)).alias("samples"), "sections", "failed",
     )
 
 
+def host_report(outputs: DataFrame) -> DataFrame:
+    """One record per host capture: facts, filesystems, connections, top processes."""
+    return host_summaries(outputs).drop("sections", "failed")
+
+
 # Reference SQL (DuckDB) for the host parsers; tests compare it with the plans.
 # ``_LINES`` numbers every line of every non-null output from 1.
 _LINES = """

@@ -54,9 +54,7 @@ def mdl_blocked_tables(waiters: DataFrame) -> DataFrame:
 def open_transaction_ages(transactions: DataFrame, sessions: DataFrame, captures: DataFrame) -> DataFrame:
     """Open transactions with their session and whole-second age at capture time."""
     sess = sessions.select("capture_id", "id", "user", "db", "command", "state")
-    trx = transactions.join(
-        sess, (transactions["capture_id"] == sess["capture_id"]) & (transactions["trx_mysql_thread_id"] == sess["id"])
-    ).drop(sess["capture_id"])
+    trx = transactions.withColumn("id", F.col("trx_mysql_thread_id")).join(sess, ["capture_id", "id"])
     with_time = trx.join(captures.select("capture_id", "captured_at"), "capture_id")
     age = ((F.unix_micros("captured_at") - F.unix_micros("trx_started")) / F.lit(1_000_000.0)).cast("bigint")
     return with_time.select(
@@ -212,6 +210,23 @@ def mdl_plan(captures: DataFrame, waiters: DataFrame, case_a: DataFrame, case_b:
     )
 
 
+def capture_plans(captures: DataFrame, sessions: DataFrame, transactions: DataFrame, threads: DataFrame,
+                  statements: DataFrame) -> DataFrame:
+    """``mdl_plan`` from the captured tables.
+
+    Only captures with a waiter need a holder found, and they are few, so all
+    other rows are dropped right where they are read.
+    """
+    waiters = mdl_waiters(sessions)
+    blocked = waiters.select("capture_id").distinct()
+    runs, sessions, transactions, threads, statements = [
+        table.join(blocked, "capture_id", "left_semi") for table in (captures, sessions, transactions, threads, statements)]
+    ages = open_transaction_ages(transactions, sessions, runs)
+    return mdl_plan(captures, waiters, mdl_long_transactions(waiters, ages, runs),
+                    mdl_other_transactions(transactions, sessions),
+                    mdl_failed_statements(threads, statements, mdl_blocked_tables(waiters)))
+
+
 def mdl_report(captures: DataFrame, plan: DataFrame, waiters: DataFrame, ages: DataFrame,
                failed: DataFrame) -> DataFrame:
     """One incident record per successful capture with evidence and actions."""

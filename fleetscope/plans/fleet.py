@@ -355,10 +355,7 @@ def mdl_other_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _plan(t: Telemetry) -> DataFrame:
-    return lk.mdl_plan(
-        t.capture_runs, lk.mdl_waiters(t.session_snapshots), _case_a(t),
-        lk.mdl_other_transactions(t.open_transactions, t.session_snapshots), _failed(t),
-    )
+    return lk.capture_plans(t.capture_runs, t.session_snapshots, t.open_transactions, t.perf_threads, t.perf_statements)
 
 
 def mdl_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,8 +136,7 @@ def health_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_host_report_job(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
     """Raw host command output to one JSON host report per host capture, by day."""
-    outputs = Telemetry(spark, source_dir).host_outputs
-    report = hs.host_report(outputs).join(hs.section_counts(outputs), hs.HKEY, "left")
+    report = hs.host_summaries(Telemetry(spark, source_dir).host_outputs)
     body = [c for c in report.columns if c not in ("sections", "failed")]
     doc = F.to_json(F.struct(*[F.col(c) for c in body]), JSON_OPTIONS)
     out = report.select(

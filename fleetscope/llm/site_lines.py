@@ -14,6 +14,8 @@ from fleetscope.session import ensure_checkpoint_dir
 SKETCH_BITS = 12
 # Three standard errors of a sketch with 2^12 buckets.
 SKETCH_ERROR = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
+# A very frequent line is joined in so many parts.
+PARTS = 64
 
 
 def _key(line: Column) -> Column:
@@ -22,8 +24,8 @@ def _key(line: Column) -> Column:
 
 
 def _keys(text: Column) -> Column:
-    """The keys of a text's lines that hold more than blanks."""
-    return F.transform(F.filter(F.split(text, "\n"), lambda x: x.rlike(r"\S")), _key)
+    """The key of every line of a text, null for lines of blanks."""
+    return F.transform(F.split(text, "\n"), lambda x: F.when(x.rlike(r"\S"), _key(x)))
 
 
 def widespread_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
@@ -32,7 +34,8 @@ def widespread_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     ``docs`` has the columns ``site`` and ``text``. Rows without a site count for no site.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    lines = docs.where("site is not null").select("site", F.explode(_keys(F.col("text"))).alias("line"))
+    lines = docs.where("site is not null").select("site", F.explode(_keys(F.col("text"))).alias("line")).where(
+        "line is not null")
     margin = max(1.0, SKETCH_ERROR * min_sites)
     # A line with fewer copies than the threshold cannot reach it, so its estimate is not needed.
     likely = (lines.groupBy("line").agg(F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sketch"),
@@ -58,16 +61,23 @@ def remove_widespread_lines(docs: DataFrame, site_column: str = "source", text_c
     rows = docs.select(F.struct("*").alias("doc")).select(
         "doc", F.col(f"doc.`{text_column}`").alias("text"), F.col(f"doc.`{site_column}`").cast("string").alias("site"))
     # Rows with equal texts lose the same lines, so the text's digest is the key of the join. Only
-    # digests and line keys take part in it until the few affected texts are known.
+    # digests, line keys and places take part in it until the few affected texts are known.
     digest = [F.xxhash64("text").alias("digest"), F.crc32(F.col("text").cast("binary")).alias("digest2")]
-    found = (rows.select(*digest, F.explode(F.array_distinct(_keys(F.col("text")))).alias("line"))
-             .join(widespread_lines(rows.select("site", "text"), min_sites), "line", "left_semi")
-             .groupBy("digest", "digest2").agg(F.collect_set("line").alias("removed")))
-    joined = rows.select("doc", "text", *digest).join(found, ["digest", "digest2"], "left")
-    lines = F.coalesce(F.split("text", "\n"), F.array().cast("array<string>"))
-    stays = F.filter(lines, lambda x: ~x.rlike(r"\S") | ~F.array_contains("removed", _key(x)))
-    n_lines = F.size(F.filter(lines, lambda x: x.rlike(r"\S")))
+    widespread = widespread_lines(rows.select("site", "text"), min_sites).select(
+        "line", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    found = (rows.select(*digest, F.posexplode(_keys(F.col("text"))).alias("place", "line")).where("line is not null")
+             .withColumn("part", F.pmod("digest", F.lit(PARTS)).cast("int")).join(widespread, ["line", "part"], "left_semi")
+             .groupBy("digest", "digest2").agg(F.array_sort(F.collect_set("place")).alias("removed")))
+    joined = rows.select("doc", "text", *digest).join(found, ["digest", "digest2"], "left").select(
+        "doc", "text", "removed", F.coalesce(F.split("text", "\n"), F.array().cast("array<string>")).alias("lines"))
+
+    def between(k: Column) -> Column:
+        """The lines after the removed one before ``k`` and before the ``k``th."""
+        start = F.coalesce(F.get("removed", k - 1) + 1, F.lit(0))
+        return F.slice("lines", start + 1, F.coalesce(F.get("removed", k), F.size("lines")) - start)
+
+    stays = F.flatten(F.transform(F.sequence(F.lit(0), F.size("removed")), between))
     return joined.select(
         "doc", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(stays, "\n")).alias("clean_text"),
-        n_lines.cast("long").alias("n_lines"),
-        F.when(F.col("removed").isNull(), 0).otherwise(F.size(lines) - F.size(stays)).cast("long").alias("n_removed"))
+        F.size(F.filter("lines", lambda x: x.rlike(r"\S"))).cast("long").alias("n_lines"),
+        F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).cast("long").alias("n_removed"))

@@ -28,14 +28,23 @@ def _keys(text: Column) -> Column:
     return F.transform(F.split(text, "\n"), lambda x: F.when(x.rlike(r"\S"), _key(x)))
 
 
+def _part(digest: Column) -> Column:
+    return F.pmod(digest, F.lit(PARTS)).cast("int").alias("part")
+
+
+def in_parts(lines: DataFrame) -> DataFrame:
+    """Every ``line`` once for each part, so that its occurrences can be joined in as many tasks."""
+    return lines.select("line", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+
+
 def widespread_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     """Keys (column ``line``) of the lines that occur on at least ``min_sites`` distinct sites.
 
     ``docs`` has the columns ``site`` and ``text``. Rows without a site count for no site.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    lines = docs.where("site is not null").select("site", F.explode(_keys(F.col("text"))).alias("line")).where(
-        "line is not null")
+    lines = docs.where("site is not null").select("site", _part(F.xxhash64("text")), F.explode(
+        _keys(F.col("text"))).alias("line")).where("line is not null")
     margin = max(1.0, SKETCH_ERROR * min_sites)
     # A line with fewer copies than the threshold cannot reach it, so its estimate is not needed.
     likely = (lines.groupBy("line").agg(F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sketch"),
@@ -44,7 +53,7 @@ def widespread_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
               .select("line", F.hll_sketch_estimate("sketch").alias("sites"))
               .where(F.col("sites") >= min_sites - margin).checkpoint())
     near = likely.where(F.col("sites") <= min_sites + margin)
-    exact = (lines.join(near.select("line"), "line", "left_semi").distinct()
+    exact = (lines.join(in_parts(near), ["line", "part"], "left_semi").select("line", "site").distinct()
              .groupBy("line").count().where(F.col("count") >= min_sites))
     # Written, so that the joins with it can split a frequent line over tasks.
     return likely.where(F.col("sites") > min_sites + margin).select("line").union(exact.select("line")).checkpoint()
@@ -63,10 +72,9 @@ def remove_widespread_lines(docs: DataFrame, site_column: str = "source", text_c
     # Rows with equal texts lose the same lines, so the text's digest is the key of the join. Only
     # digests, line keys and places take part in it until the few affected texts are known.
     digest = [F.xxhash64("text").alias("digest"), F.crc32(F.col("text").cast("binary")).alias("digest2")]
-    widespread = widespread_lines(rows.select("site", "text"), min_sites).select(
-        "line", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
-    found = (rows.select(*digest, F.posexplode(_keys(F.col("text"))).alias("place", "line")).where("line is not null")
-             .withColumn("part", F.pmod("digest", F.lit(PARTS)).cast("int")).join(widespread, ["line", "part"], "left_semi")
+    widespread = in_parts(widespread_lines(rows.select("site", "text"), min_sites))
+    found = (rows.select(*digest, _part(F.xxhash64("text")), F.posexplode(_keys(F.col("text"))).alias("place", "line"))
+             .where("line is not null").join(widespread, ["line", "part"], "left_semi")
              .groupBy("digest", "digest2").agg(F.array_sort(F.collect_set("place")).alias("removed")))
     joined = rows.select("doc", "text", *digest).join(found, ["digest", "digest2"], "left").select(
         "doc", "text", "removed", F.coalesce(F.split("text", "\n"), F.array().cast("array<string>")).alias("lines"))

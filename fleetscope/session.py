@@ -21,6 +21,8 @@ SESSION_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Row counts per partition folder come from the files' footers.
+    "spark.sql.parquet.aggregatePushdown": "true",
     # Noting the Python line of every column takes half the planning time of the larger reports.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

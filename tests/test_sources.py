@@ -96,3 +96,12 @@ def test_export_of_nothing_and_of_failing_pairs(spark, tmp_path, monkeypatch):
     assert audit(["a", "b", "c"], str(tmp_path / "one")) == [("a", "ok", 1), ("b", "failed", 0), ("c", "ok", 1)]
     monkeypatch.setattr(export, "_bulk_copy", failing(["a", "b", "c"]))
     assert {s for _, s, _ in audit(["a", "b", "c"], str(tmp_path / "all"))} == {"failed"}
+
+
+def test_collection_rows_come_from_footers(spark, tmp_path, capsys):
+    rows = spark.range(60).selectExpr("'i' as instance_id", "'d' as database", "string(id % 3) as collection", "id")
+    rows.write.partitionBy(*export.KEYS).parquet(str(tmp_path / "lake"))
+    counted = export.collection_rows(spark, str(tmp_path / "lake"), rows.schema)
+    assert sorted((r.collection, r.rows) for r in counted.collect()) == [("0", 20), ("1", 20), ("2", 20)]
+    counted.explain("formatted")
+    assert "PushedAggregation: [COUNT(*)]" in capsys.readouterr().out

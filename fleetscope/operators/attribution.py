@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetscope.functions.text import statement_shape
 from fleetscope.operators.settings import consecutive_pairs
 from fleetscope.operators.slowlog import distinct_measures, without_monitoring
 
@@ -53,10 +54,42 @@ def slow_table_load(slow_log: DataFrame, catalog: DataFrame, captures: DataFrame
         "instance_id", "table_schema", "table_name").agg(
         F.count(F.lit(1)).alias("executions"), (F.sum("query_time_us") / F.lit(1e6)).alias("total_seconds"),
         F.sum("rows_examined").alias("rows_examined"))
+    return load.join(latest_table_rows(catalog, captures), ["instance_id", "table_schema", "table_name"], "left")
+
+
+def latest_table_rows(catalog: DataFrame, captures: DataFrame) -> DataFrame:
+    """``table_rows`` of every table in each instance's latest catalogue."""
     latest = captures.join(catalog.select("capture_id").distinct(), "capture_id").groupBy("instance_id").agg(
         F.max_by("capture_id", F.struct("captured_at", "capture_id")).alias("capture_id"))
-    sizes = catalog.join(latest, "capture_id").select("instance_id", "table_schema", "table_name", "table_rows")
-    return load.join(sizes, ["instance_id", "table_schema", "table_name"], "left")
+    return catalog.join(latest, "capture_id").select("instance_id", "table_schema", "table_name", "table_rows")
+
+
+def full_scan_statements(slow_log: DataFrame, catalog: DataFrame, captures: DataFrame) -> DataFrame:
+    """Statement shapes that examined at least as many rows as the largest table they name holds.
+
+    The largest table is looked up once for each distinct list of named tables, of which there are
+    few, so the statements themselves are never multiplied.
+    """
+    statements = distinct_measures(
+        without_monitoring(slow_log), "instance_id", "query_time_us", "rows_examined", "rows_sent",
+        statement_shape(F.col("sql_text")).alias("shape"), named_tables(F.col("sql_text"), F.col("db")).alias("tables"))
+    lists = without_monitoring(slow_log).select(
+        "instance_id", named_tables(F.col("sql_text"), F.col("db")).alias("tables")).distinct()
+    largest = lists.select("*", F.inline("tables")).join(
+        latest_table_rows(catalog, captures).where("table_rows > 0"), ["instance_id", "table_schema", "table_name"]
+    ).groupBy("instance_id", "tables").agg(
+        F.min(F.struct((-F.col("table_rows")).alias("negative"), "table_schema", "table_name")).alias("largest"))
+    scan = F.col("rows_examined") >= F.col("table_rows")
+
+    def of_scans(value: str) -> Column:
+        return F.sum(F.when(scan, F.col(value)))
+
+    return statements.join(largest, ["instance_id", "tables"]).select(
+        "*", "largest.table_schema", "largest.table_name", (-F.col("largest.negative")).alias("table_rows")).groupBy(
+        "instance_id", "shape", "table_schema", "table_name", "table_rows").agg(
+        F.count(F.lit(1)).alias("executions"), F.count_if(scan).alias("scans"),
+        (of_scans("query_time_us") / F.lit(1e6)).alias("total_seconds"),
+        of_scans("rows_examined").alias("rows_examined"), of_scans("rows_sent").alias("rows_sent")).where("scans > 0")
 
 
 def config_change_impact(drift: DataFrame, captures: DataFrame, slow_log: DataFrame, hours: int = 24) -> DataFrame:

@@ -367,6 +367,37 @@ def deadlock_history(deadlocks: DataFrame) -> DataFrame:
     )
 
 
+# A deadlock section has one part per transaction, with the lock that it waited for.
+_PART = r"^\*\*\* \((\d+)\) TRANSACTION:"
+_SESSION = r"MySQL thread id (\d+)[^\n]*+((?:\n(?!\*\*\*)[^\n]*+)*+)"
+_WAITED = rf"(?s){_PART}.*?\n\*\*\* \(\1\) WAITING FOR THIS LOCK TO BE GRANTED:[^\n]*\n([^\n]*)"
+_NAME = r"(?:`[^`]+`|[^\s`.]+)"
+
+
+def deadlock_participants(deadlocks: DataFrame) -> DataFrame:
+    """The transactions of each distinct deadlock, as the first capture that shows it has them.
+
+    A section without a readable time gives no rows; what a transaction's part doesn't say is null.
+    """
+    def found(text: str | Column, pattern: str, group: int = 1) -> Column:
+        return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
+
+    stamp = utc_timestamp(found("section", DEADLOCK_TIME_PATTERN), "yyyy-MM-dd HH:mm:ss")
+    sections = deadlocks.select("instance_id", stamp.alias("deadlock_at"), "captured_at", "capture_id", "section").where(
+        "deadlock_at is not null").groupBy("instance_id", "deadlock_at").agg(
+        F.min_by("section", F.struct("captured_at", "capture_id")).alias("section"))
+    parts = sections.select("*", F.explode(F.split("section", f"(?m)(?={_PART})")).alias("part")).where(
+        F.col("part").rlike(_PART)).withColumns({"n": found("part", _PART), "lock": found("part", _WAITED, 2)})
+    return parts.select(
+        "instance_id", "deadlock_at", F.col("n").cast("int").alias("n"),
+        found("part", r"^[^\n]*\n[^\n]*?TRANSACTION (\d+)").alias("trx_id"),
+        found("part", _SESSION).cast("bigint").alias("session_id"),
+        F.nullif(F.regexp_replace(F.regexp_extract("part", _SESSION, 2), r"^\s++|\s++$", ""), F.lit("")).alias("statement"),
+        F.replace(found("lock", rf"of table ({_NAME}(?:\.{_NAME})?)"), F.lit("`"), F.lit("")).alias("waits_for"),
+        found("lock", r"\bindex (\S+)").alias("index_name"),
+        F.contains("section", F.concat(F.lit("WE ROLL BACK TRANSACTION ("), "n", F.lit(")"))).alias("rolled_back"))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) stating
 # the same answers as the plans above; tests compare the two.
 _SESSIONS = "(SELECT DISTINCT * FROM session_snapshots)"

@@ -19,6 +19,7 @@ from fleetscope.operators import forecast as fc
 from fleetscope.operators import host_io as io
 from fleetscope.operators import hosts as hs
 from fleetscope.operators import locks as lk
+from fleetscope.operators import pileups
 from fleetscope.operators import settings as st
 from fleetscope.operators import slowlog as sl
 from fleetscope.session import ensure_checkpoint_dir
@@ -153,6 +154,17 @@ def slow_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return at.slow_table_load(t.slow_queries, t.table_catalog, t.capture_runs)
 
 
+def full_scan_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement shapes that read whole tables, the first candidates for a missing index."""
+    t = Telemetry(spark, data_dir)
+    return at.full_scan_statements(t.slow_queries, t.table_catalog, t.capture_runs)
+
+
+def slow_pileups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which at least two slow statements of an instance ran at every moment."""
+    return pileups.slow_pileups(Telemetry(spark, data_dir).slow_queries)
+
+
 def config_change_impact(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
     """Slow-log volume and mean time before and after each configuration change."""
     t = Telemetry(spark, data_dir)
@@ -296,6 +308,11 @@ def deadlock_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return lk.deadlock_history(check_deadlock(spark, data_dir))
 
 
+def deadlock_participants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions of each distinct deadlock and which one was rolled back."""
+    return lk.deadlock_participants(check_deadlock(spark, data_dir))
+
+
 # --- locks ------------------------------------------------------------------------
 
 def mdl_waiters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,3 +69,25 @@ def test_timeline_holds_every_event_once_after_a_rerun(spark, sf0001, tmp_path):
     assert {k: n for k, n in kinds.items() if k.startswith("table_")} == changes
     assert kinds.get("mdl_recovered", 0) <= kinds.get("mdl_blocked", 0)
     assert rows.where("day <> to_date(at)").count() == 0
+
+
+def test_full_scans_of_the_largest_named_table(spark):
+    """Made-up statements: the larger table decides, ties go to the lower name, unknown tables don't count."""
+    def statement(n, sql, examined, sent=1):
+        return ("db-a", AT, AT, "app[app] @ [10.0.0.1]", n * 1_000_000, 0, sent, examined, "app", n, 1, sql)
+
+    log = spark.createDataFrame([
+        statement(1, "select * from big join small where id = 1", 1000), statement(2, "select * from big join small where id = 2", 999),
+        statement(2, "select * from big join small where id = 2", 999), statement(3, "select * from small join twin", 10, 7),
+        statement(4, "select * from empty", 5), statement(5, "select * from gone", 5), statement(6, "select 1", 5),
+        statement(7, "select a from big", 3), statement(8, "select * from big /* analysis_ */", 5000),
+    ], SCHEMAS["slow_queries"])
+    captures = spark.createDataFrame([(1, "db-a", AT, AT, 1, None)], SCHEMAS["capture_runs"])
+    catalog = spark.createDataFrame([
+        (1, "app", name, "BASE TABLE", "InnoDB", rows, 1, 1)
+        for name, rows in [("big", 1000), ("small", 10), ("twin", 10), ("empty", 0)]], SCHEMAS["table_catalog"])
+    found = at.full_scan_statements(log, catalog, captures).select(
+        "shape", "table_name", "table_rows", "executions", "scans", "total_seconds", "rows_examined", "rows_sent")
+    assert sorted(map(tuple, found.collect())) == [
+        ("select * from big join small where id = N", "big", 1000, 2, 1, 1.0, 1000, 1),
+        ("select * from small join twin", "small", 10, 1, 1, 3.0, 10, 7)]

@@ -80,3 +80,26 @@ def test_plan_outcomes(spark):
                        lk.mdl_failed_statements(threads, stmts, lk.mdl_blocked_tables(waiters)))
     got = sorted((r.capture_id, r.outcome, r.action) for r in plan.collect())
     assert got == [(1, "case_a", "kill 11;"), (2, "case_b", "kill 11;"), (3, "unresolved", None), (4, "clear", None)]
+
+
+def test_deadlock_participants(spark):
+    """Made-up sections: a repeated one, parts with missing facts, and one without a time."""
+    head = "LATEST DETECTED DEADLOCK\n------------------------\n"
+    section = (
+        head + "2024-03-02 14:21:15 0x25\n"
+        "*** (1) TRANSACTION:\nTRANSACTION 927, ACTIVE 25 sec starting index read\n"
+        "MySQL thread id 107, OS thread handle 5, query id 9 10.0.0.1 app updating\n"
+        "UPDATE t\nSET a = 1 \n"
+        "*** (1) HOLDS THE LOCK(S):\nRECORD LOCKS index held of table `shop`.`other` trx id 927\n"
+        "*** (1) WAITING FOR THIS LOCK TO BE GRANTED:\n"
+        "RECORD LOCKS space id 4 index PRIMARY of table `shop`.`order item` trx id 927 lock_mode X\n"
+        "*** (2) TRANSACTION:\nTRANSACTION 677, ACTIVE 17 sec\nMySQL thread id 562, OS thread handle 1\n"
+        "*** WE ROLL BACK TRANSACTION (2)\n")
+    first, later = dt.datetime(2024, 3, 2, 15), dt.datetime(2024, 3, 2, 16)
+    deadlocks = spark.createDataFrame(
+        [("db-a", 2, later, section.replace("927", "1")), ("db-a", 1, first, section), ("db-a", 3, later, None),
+         ("db-a", 4, later, head + "no time\n*** (1) TRANSACTION:\nTRANSACTION 5\n")],
+        "instance_id string, capture_id long, captured_at timestamp, section string")
+    rows = sorted(tuple(r)[2:] for r in lk.deadlock_participants(deadlocks).collect())
+    assert rows == [(1, "927", 107, "UPDATE t\nSET a = 1", "shop.order item", "PRIMARY", False),
+                    (2, "677", 562, None, None, None, True)]

@@ -8,10 +8,13 @@ the (much smaller) capture list only after aggregation.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions.numeric import ratio_half_up
+from fleetscope.operators.settings import whole_setting
 
 MIB = 1_048_576
 GIB = 1024 ** 3
@@ -227,6 +230,72 @@ FROM m LEFT JOIN ({CAPACITY_GROWTH_SQL}) USING (instance_id) WHERE place = 1 GRO
 """
 
 
+# Server memory: one shared buffer, and three that every connection may allocate.
+SHARED_BUFFER = "innodb_buffer_pool_size"
+CONNECTION_BUFFERS = ("sort_buffer_size", "read_rnd_buffer_size", "join_buffer_size")
+
+
+def memory_headroom(instances: DataFrame, peaks: DataFrame, memory: DataFrame) -> DataFrame:
+    """Memory that each host's servers may take with all connections open, beside what the host has.
+
+    ``peaks`` has ``peak`` and ``suggested_peak`` bytes per instance, null or missing where the
+    settings don't tell; such instances count as ``unknown``. ``memory`` has the rows of host
+    inventories; each host's latest one with a memory size counts.
+    """
+    sizes = memory.where("mem_total_kb is not null").groupBy("host_id").agg(
+        (F.max_by("mem_total_kb", "captured_at") * 1024).alias("memory_bytes"))
+    hosts = instances.where("host_id is not null").select("instance_id", "host_id").join(
+        peaks, "instance_id", "left").groupBy("host_id").agg(
+        F.count(F.lit(1)).alias("instances"), F.count_if(F.col("peak").isNull()).alias("unknown"),
+        F.sum("peak").alias("peak_bytes"), F.sum("suggested_peak").alias("suggested_peak_bytes"))
+    return hosts.join(sizes, "host_id", "left").select(
+        "host_id", "instances", "unknown", "peak_bytes", "suggested_peak_bytes", "memory_bytes",
+        F.try_divide("peak_bytes", "memory_bytes").alias("peak_ratio"),
+        F.try_divide("suggested_peak_bytes", "memory_bytes").alias("suggested_ratio"))
+
+
+def connection_peaks(snapshots: DataFrame, limits: DataFrame) -> DataFrame:
+    """Peak memory per snapshot at its connection limit and at the suggested one.
+
+    ``limits`` is the connection check of the same snapshots; its suggestion counts where it is severe.
+    """
+    per_connection = reduce(F.try_add, [whole_setting("variables", name) for name in CONNECTION_BUFFERS])
+
+    def peak(connections: Column) -> Column:
+        return F.try_add(whole_setting("variables", SHARED_BUFFER), F.try_multiply(connections, per_connection))
+
+    limit = whole_setting("variables", "max_connections")
+    return snapshots.join(limits.select("capture_id", "severity", "suggested"), "capture_id").select(
+        "instance_id", peak(limit).alias("peak"),
+        peak(F.when(F.col("severity") == 2, F.col("suggested")).otherwise(limit)).alias("suggested_peak"))
+
+
+def memory_headroom_sql(limits_sql: str, inventory_sql: str) -> str:
+    """Reference SQL (DuckDB) for ``memory_headroom`` over the telemetry tables."""
+    names = (SHARED_BUFFER, *CONNECTION_BUFFERS)
+    values = ", ".join(f"try_cast(max(value) FILTER (WHERE name = '{n}') AS BIGINT) AS {n}" for n in names)
+    each = " + ".join(CONNECTION_BUFFERS)
+    return f"""
+WITH v AS (
+    SELECT capture_id, {values}
+    FROM (SELECT capture_id, name, arg_max_null(value, line_no) AS value FROM setting_lines
+          WHERE dump = 'variables' GROUP BY ALL)
+    WHERE regexp_full_match(trim(value), '[+-]?[0-9]+') GROUP BY ALL
+),
+c AS (SELECT * FROM ({limits_sql})
+      QUALIFY row_number() OVER (PARTITION BY instance_id ORDER BY captured_at DESC, capture_id DESC) = 1),
+p AS (SELECT instance_id, {SHARED_BUFFER} + max_connections * ({each}) AS peak,
+             {SHARED_BUFFER} + CASE WHEN severity = 2 THEN suggested ELSE max_connections END * ({each}) AS suggested_peak
+      FROM c JOIN v USING (capture_id)),
+m AS (SELECT host_id, 1024 * arg_max(mem_total_kb, captured_at) AS memory_bytes FROM ({inventory_sql}) GROUP BY ALL)
+SELECT host_id, count(*) AS instances, count(*) FILTER (WHERE peak IS NULL) AS unknown,
+       CAST(sum(peak) AS BIGINT) AS peak_bytes, CAST(sum(suggested_peak) AS BIGINT) AS suggested_peak_bytes, memory_bytes,
+       sum(peak) / nullif(memory_bytes, 0) AS peak_ratio, sum(suggested_peak) / nullif(memory_bytes, 0) AS suggested_ratio
+FROM db_instances LEFT JOIN p USING (instance_id) LEFT JOIN m USING (host_id)
+WHERE host_id IS NOT NULL GROUP BY host_id, memory_bytes
+"""
+
+
 def _catalogue_captures(catalog: DataFrame, captures: DataFrame) -> DataFrame:
     ids = catalog.select("capture_id").distinct()
     return ids.join(captures.select("capture_id", "instance_id", "captured_at"), "capture_id")

@@ -231,6 +231,22 @@ def disk_runway(spark: SparkSession, data_dir: str) -> DataFrame:
     return cap.disk_runway(folders, hs.host_filesystems(t.host_outputs), capacity_growth(spark, data_dir))
 
 
+def memory_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Memory that each host's servers may take at full connections, now and with the suggested limits.
+
+    Only the settings of each instance's latest successful capture are read.
+    """
+    t = Telemetry(spark, data_dir)
+    good = t.capture_runs.where("error is null")
+    latest = good.groupBy("instance_id").agg(
+        F.max_by("capture_id", F.struct("captured_at", "capture_id")).alias("capture_id")).select("capture_id")
+    names = [cap.SHARED_BUFFER, *cap.CONNECTION_BUFFERS, "max_connections", "Max_used_connections", "Threads_connected"]
+    snapshots = st.settings_snapshot(
+        t.setting_lines.join(latest, "capture_id", "left_semi"), good.join(latest, "capture_id", "left_semi"), names)
+    peaks = cap.connection_peaks(snapshots, ck.snapshot_check(snapshots, "check_max_connections"))
+    return cap.memory_headroom(t.db_instances, peaks, hs.host_inventory(t.host_outputs))
+
+
 # --- settings and checks ----------------------------------------------------------
 
 def _snapshot(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:

@@ -25,6 +25,7 @@ from fleetscope.operators import quality
 from fleetscope.operators.slowlog import SLOW_LOG_COLUMNS
 from fleetscope.plans import fleet
 from fleetscope.session import work_dir
+from fleetscope.sources import incremental_export
 from fleetscope.streaming.incidents import capture_outcomes, incidents
 from fleetscope.streaming.slowlog import run_stream_ingest
 from fleetscope.tables import CAPTURE_CHILD_TABLES, SCHEMAS, Telemetry, read_if_written, table_path
@@ -108,6 +109,15 @@ def slow_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_slow_log_ingest(spark, data_dir, work_dir(spark, "slow_log", data_dir))
 
 
+# --- changes-only export ------------------------------------------------------------
+
+def run_incremental_export(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
+    """Export what changed in each table catalogue since the last export to ``target``, then check every state."""
+    t = Telemetry(spark, source_dir)
+    incremental_export.export_changes(spark, t.capture_runs, t.table_catalog, target)
+    return incremental_export.audit(spark, t.table_catalog, target)
+
+
 # --- health reports ----------------------------------------------------------------
 
 def run_health_report_job(spark: SparkSession, source_dir: str, target: str) -> DataFrame:

@@ -17,12 +17,13 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from fleetscope.functions.text import utc_day
 from fleetscope.operators import attribution as at
+from fleetscope.operators import client_reports as cr
 from fleetscope.operators import findings as fd
 from fleetscope.operators import host_io as io
 from fleetscope.operators import hosts as hs
 from fleetscope.operators import locks as lk
 from fleetscope.operators import quality
-from fleetscope.operators.slowlog import SLOW_LOG_COLUMNS
+from fleetscope.operators.slowlog import SLOW_LOG_COLUMNS, distinct_measures, without_monitoring
 from fleetscope.plans import fleet
 from fleetscope.session import work_dir
 from fleetscope.sources import incremental_export
@@ -35,11 +36,11 @@ from fleetscope.tables import CAPTURE_CHILD_TABLES, SCHEMAS, Telemetry, read_if_
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def _overwrite_days(df: DataFrame, target: str, fmt: str = "parquet", **options) -> None:
+def _overwrite_days(df: DataFrame, target: str, fmt: str = "parquet", by: str = "day", **options) -> None:
     # REBALANCE lets adaptive execution split an oversized day and merge small
     # ones, so each task writes files of a reasonable size into few folders.
-    writer = (df.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("day"))
+    writer = (df.hint("rebalance", by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy(by))
     for key, value in options.items():
         writer = writer.option(key, value)
     writer.format(fmt).save(target)
@@ -188,11 +189,15 @@ def host_pressure_job(spark: SparkSession, data_dir: str) -> DataFrame:
 TIMELINE = ("instance_id string, at timestamp, day date, kind string, subject string, `before` string, `after` string")
 
 
+def _lock_incidents(t: Telemetry) -> DataFrame:
+    return incidents(capture_outcomes(t.capture_runs, t.session_snapshots, t.open_transactions, t.perf_threads,
+                                      t.perf_statements))
+
+
 def timeline_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Restarts, changed settings and tables, deadlocks, lock incidents and changed severities."""
     t = Telemetry(spark, source_dir)
-    blocked = incidents(capture_outcomes(t.capture_runs, t.session_snapshots, t.open_transactions, t.perf_threads,
-                                         t.perf_statements))
+    blocked = _lock_incidents(t)
     tables = fleet.catalog_changes(spark, source_dir).join(
         t.capture_runs.select("capture_id", "captured_at"), "capture_id")
 
@@ -229,6 +234,26 @@ def instance_timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_instance_timeline_job(spark, data_dir, work_dir(spark, "instance_timeline", data_dir))
 
 
+# --- client reports -----------------------------------------------------------------------
+
+def run_client_report_job(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
+    """One JSON service report per client and week; a rerun replaces the weeks that it writes."""
+    t = Telemetry(spark, source_dir)
+    statements = distinct_measures(without_monitoring(t.slow_queries), "instance_id", "start_time", "sql_text", "query_time_us")
+    report = cr.client_reports(
+        t.db_instances, statements, t.capture_runs, fleet.health_findings(spark, source_dir),
+        fleet.restart_detection(spark, source_dir), fleet.deadlock_history(spark, source_dir), _lock_incidents(t))
+    _overwrite_days(report.select("week", F.to_json(F.struct(*report.columns), JSON_OPTIONS).alias("value")), target,
+                    fmt="text", by="week")
+    written = spark.read.schema("value string, week date").text(target)
+    return written.select(F.from_json("value", cr.REPORT).alias("report")).select("report.*")
+
+
+def client_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly client reports written as JSON, read back."""
+    return run_client_report_job(spark, data_dir, work_dir(spark, "client_reports", data_dir))
+
+
 # --- metadata-lock incidents ----------------------------------------------------------
 
 def run_mdl_incident_job(spark: SparkSession, source_dir: str, target: str) -> DataFrame:

@@ -62,14 +62,15 @@ def export_changes(spark: SparkSession, captures: DataFrame, catalog: DataFrame,
     last = done.groupBy("instance_id").agg(F.max("run").alias("last_run"), F.max(at).alias("last_at"))
     in_order = Window.partitionBy("instance_id").orderBy("captured_at", "capture_id")
     runs = captures.select("instance_id", "captured_at", "capture_id").join(
-        catalog.select("capture_id"), "capture_id", "left_semi").join(last, "instance_id", "left").where(
+        catalog.select("capture_id").distinct(), "capture_id", "left_semi").join(last, "instance_id", "left").where(
         F.col("last_at").isNull() | (at >= F.col("last_at"))).withColumns({
             "is_base": F.coalesce(at == F.col("last_at"), F.lit(False)),
             "run": F.coalesce(F.col("last_run") - 1, F.lit(0)) + F.row_number().over(in_order)}).withColumn(
         "newest", F.max("run").over(Window.partitionBy("instance_id"))).where("not is_base or newest > run")
     if runs.isEmpty():
         return
-    states = catalog.join(runs, "capture_id")
+    # Catalogues compress so well that their files look small enough to broadcast; as rows they are not.
+    states = catalog.hint("merge").join(runs, "capture_id")
     (_changes(states).hint("rebalance", "run").write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("run").parquet(f"{dest}/changes/export={export}"))
     written = spark.read.parquet(f"{dest}/changes/export={export}").groupBy("instance_id", "run").agg(*[
@@ -91,10 +92,10 @@ def restore(spark: SparkSession, dest: str) -> DataFrame:
     changes = read_if_written(lambda: spark.read.schema(CHANGES).parquet(f"{dest}/changes"))
     if changes is None:
         changes = spark.createDataFrame([], CHANGES)
-    changes = changes.join(exports, "export", "left_semi").join(last, "instance_id")
+    changes = changes.join(exports, "export", "left_semi").hint("merge").join(last, "instance_id")
     until = F.coalesce(F.lead("run").over(Window.partitionBy(*DOCUMENT).orderBy("run")) - 1, F.col("last_run"))
     return changes.withColumn("until", until).where("kind <> 'removed'").select(
-        *DOCUMENT, *VALUES, F.explode(F.sequence("run", "until")).alias("run")).join(
+        *DOCUMENT, *VALUES, F.explode(F.sequence("run", "until")).alias("run")).hint("merge").join(
         runs.select("instance_id", "run", "capture_id"), ["instance_id", "run"]).drop("run")
 
 

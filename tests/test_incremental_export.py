@@ -34,3 +34,17 @@ def test_nothing_to_export(spark, tmp_path):
     t = Telemetry(spark, os.path.join(data_root(), "sf0.001"))
     ie.export_changes(spark, t.capture_runs.limit(0), t.table_catalog, str(tmp_path))
     assert ie.audit(spark, t.table_catalog, str(tmp_path)).isEmpty()
+
+
+def test_catalogues_are_not_broadcast(spark, tmp_path, monkeypatch):
+    """Their files are small, but the rows of a large fleet don't fit one machine."""
+    t, joins, changes = Telemetry(spark, os.path.join(data_root(), "sf0.001")), [], ie._changes
+
+    def noted(states):
+        plan = states._jdf.queryExecution().executedPlan().toString()
+        joins.append(next(line for line in plan.splitlines() if "Join" in line))
+        return changes(states)
+
+    monkeypatch.setattr(ie, "_changes", noted)
+    ie.export_changes(spark, t.capture_runs, t.table_catalog, str(tmp_path))
+    assert len(joins) == 1 and "SortMergeJoin" in joins[0]

@@ -105,3 +105,10 @@ def test_collection_rows_come_from_footers(spark, tmp_path, capsys):
     assert sorted((r.collection, r.rows) for r in counted.collect()) == [("0", 20), ("1", 20), ("2", 20)]
     counted.explain("formatted")
     assert "PushedAggregation: [COUNT(*)]" in capsys.readouterr().out
+
+
+def test_small_collections_are_written_by_many_tasks(spark, tmp_path):
+    rows = spark.range(200).selectExpr("'i' as instance_id", "'d' as database", "string(id) as collection", "id")
+    export._bulk_copy(rows, str(tmp_path))
+    tasks = {path.name.split("-")[1] for path in tmp_path.rglob("*.parquet")}
+    assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))

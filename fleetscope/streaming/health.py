@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from fleetscope.operators import findings as fd
-from fleetscope.tables import COPY_KEYS, SCHEMAS, read_if_written
+from fleetscope.tables import COPY_KEYS, SCHEMAS, read_if_written, read_landed
 
 STREAMED = ["capture_runs", "setting_lines", "engine_status", "session_snapshots", "open_transactions",
             "lock_wait_edges", "table_catalog"]
@@ -60,11 +60,10 @@ def affected_captures(runs: DataFrame, touched: DataFrame) -> tuple[DataFrame, D
 
 
 def run_findings_stream(spark: SparkSession, landings: dict[str, str], target: str, checkpoint: str,
-                        files_per_batch: int = 1) -> None:
+                        files_per_batch: int | None = None) -> None:
     """Keep findings current until every landing folder is drained."""
     streams = [
-        spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landings[name]).withColumn("_table", F.lit(name))
+        read_landed(spark, name, landings[name], files_per_batch).withColumn("_table", F.lit(name))
         for name in STREAMED
     ]
     arriving = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)

@@ -10,6 +10,7 @@ import pytest
 
 from fleetscope.operators import slowlog as sl
 from fleetscope.plans.jobs import ingest_slow_log, run_slow_log_ingest
+from fleetscope.streaming import health
 from fleetscope.streaming import incidents as inc
 from fleetscope.streaming import slowlog as stream_sl
 from fleetscope.tables import SCHEMAS
@@ -208,3 +209,20 @@ def test_incident_stream_places_late_captures(spark, tmp_path, delay_seconds):
     assert rows(got) == rows(want.select(*got.columns))
     starts = sorted(r.started_at.replace(tzinfo=None) for r in got.collect())
     assert starts == [x.replace(tzinfo=None) for x in (t[1], t[2], t[5], t[7], t[9])]
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    for i, part in enumerate(deliveries()):
+        land(spark, part, str(tmp_path / "in" / str(i)))
+    stream_sl.run_stream_top(spark, str(tmp_path / "in/*"), str(tmp_path / "out"), str(tmp_path / "ck"), *WINDOW)
+    assert [f.name for f in (tmp_path / "out/counts").glob("batch_id=*")] == ["batch_id=0"]
+
+
+def test_findings_take_small_files_together(spark, tmp_path):
+    folders = {name: str(tmp_path / name) for name in health.STREAMED}
+    for name, folder in folders.items():
+        for i in range(3):
+            spark.createDataFrame([], SCHEMAS[name]).repartition(1).write.parquet(f"{folder}/{i}")
+    health.run_findings_stream(spark, {k: f"{v}/*" for k, v in folders.items()}, str(tmp_path / "out"),
+                               str(tmp_path / "ck"))
+    assert [f.name for f in (tmp_path / "out/updates").glob("batch_id=*")] == ["batch_id=0"]

@@ -78,6 +78,11 @@ def encode_texts(docs: DataFrame, path: str, text_column: str = "text") -> DataF
     return docs.select("doc_id", F.col(text_column)).mapInArrow(run, "doc_id long, ids array<int>")
 
 
+def decode_lists(lists: pa.Array, encoding: tiktoken.Encoding) -> pa.Array:
+    """The bytes that each list of ids stands for; only one list at a time is held as Python numbers."""
+    return pa.array([encoding.decode_bytes(ids.as_py() or []) for ids in lists], pa.binary())
+
+
 def decode_texts(encoded: DataFrame, path: str) -> DataFrame:
     """Add the column ``data``, the bytes that ``ids`` stand for, to ``doc_id`` and ``ids``.
 
@@ -86,8 +91,7 @@ def decode_texts(encoded: DataFrame, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(path)
         for batch in batches:
-            data = [encoding.decode_bytes(ids or []) for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())],
+            yield pa.RecordBatch.from_arrays([*batch.columns, decode_lists(batch.column(1), encoding)],
                                              names=["doc_id", "ids", "data"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, data binary")

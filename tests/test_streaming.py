@@ -8,6 +8,7 @@ import random
 import pandas as pd
 import pytest
 
+from fleetscope.operators import findings
 from fleetscope.operators import slowlog as sl
 from fleetscope.plans.jobs import ingest_slow_log, run_slow_log_ingest
 from fleetscope.streaming import health
@@ -226,3 +227,57 @@ def test_findings_take_small_files_together(spark, tmp_path):
     health.run_findings_stream(spark, {k: f"{v}/*" for k, v in folders.items()}, str(tmp_path / "out"),
                                str(tmp_path / "ck"))
     assert [f.name for f in (tmp_path / "out/updates").glob("batch_id=*")] == ["batch_id=0"]
+
+
+def capture_deliveries():
+    """Invented captures in arrival order: two of an instance, then one that lies between them, with a failed one.
+
+    Lines of capture 4 arrive before its run and rows come twice. From the late capture on, the last one shows
+    many new threads a second.
+    """
+    def run(capture, minute, error=None, instance="db-a"):
+        at = DAY + dt.timedelta(minutes=minute)
+        return (capture, instance, at, at, 1, error)
+
+    def lines(capture, minute, created):
+        values = {"Uptime": 100_000 + 60 * minute, "Threads_created": created, "Threads_cached": 0}
+        return [(capture, "status", i, name, str(value)) for i, (name, value) in enumerate(values.items())]
+
+    def tables(*captures):
+        return [(c, "shop", name, "BASE TABLE", "InnoDB", 1, 1 << 30, 1 << 20) for c in captures for name in ("a", "b")]
+
+    waits = [(2, 7, "app", "10.0.0.1:1", "shop", "Query", 30, "Waiting for table metadata lock", "drop table a")]
+    return [
+        {"capture_runs": [run(1, 0), run(3, 60)], "table_catalog": tables(1, 3),
+         "setting_lines": lines(1, 0, 0) + lines(3, 60, 3000) + lines(4, 0, 9)},
+        {"capture_runs": [run(2, 50), run(5, 55, "timeout"), run(6, 5, instance=None), run(1, 0)],
+         "setting_lines": lines(2, 50, 0) + lines(1, 0, 0), "session_snapshots": waits * 2, "table_catalog": tables(2, 2)},
+        {"capture_runs": [run(4, 0, instance="db-b")]},
+    ]
+
+
+def test_findings_stream_equals_batch_with_late_captures(spark, tmp_path):
+    folders = {name: str(tmp_path / "in" / name) for name in health.STREAMED}
+    severities = []
+    for i, delivery in enumerate(capture_deliveries()):
+        for name, folder in folders.items():
+            spark.createDataFrame(delivery.get(name, []), SCHEMAS[name]).repartition(1).write.parquet(f"{folder}/{i}")
+        health.run_findings_stream(spark, {k: f"{v}/*" for k, v in folders.items()}, str(tmp_path / "out"),
+                                   str(tmp_path / "ck"))
+        got = health.read_findings(spark, str(tmp_path / "out"))
+        severities.append(got.where("capture_id = 3 and check = 'check_thread_cache'").first().severity)
+    tables = [spark.read.parquet(f"{folders[name]}/*").distinct() for name in (
+        "capture_runs", "setting_lines", "table_catalog", "engine_status", "session_snapshots", "open_transactions",
+        "lock_wait_edges")]
+    want = findings.health_findings(findings.graded_captures(*tables)).select(*health.FINDING_KEYS)
+    assert rows(got) == rows(want)
+    assert severities == [0, 2, 2]
+
+
+def test_affected_captures_come_from_one_pass_over_the_runs(spark):
+    runs = spark.createDataFrame([(k, "db-a", DAY + dt.timedelta(minutes=k), DAY, 1, "timeout" if k == 4 else None)
+                                  for k in range(8)], SCHEMAS["capture_runs"])
+    affected = health.affected_captures(runs, spark.createDataFrame([(3,), (99,)], "capture_id bigint"))
+    assert {r.capture_id: r.redo for r in affected.collect()} == {2: False, 3: True, 5: True}
+    plan = affected._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") == 2 and plan.count("Window ") == 1

@@ -7,6 +7,7 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql.streaming.readwriter import DataStreamWriter
 
 from fleetscope.operators import findings
 from fleetscope.operators import slowlog as sl
@@ -89,6 +90,20 @@ def test_top_stream_equals_batch(spark, tmp_path):
     assert written[2] == written[3]
 
 
+def test_top_stream_reads_each_delivery_once(spark, tmp_path, monkeypatch):
+    queries, start = [], DataStreamWriter.start
+
+    def followed(*args, **kwargs):
+        queries.append(start(*args, **kwargs))
+        return queries[-1]
+
+    monkeypatch.setattr(DataStreamWriter, "start", followed)
+    for i, batch in enumerate(deliveries()):
+        land(spark, batch, str(tmp_path / "in" / str(i)))
+        stream_sl.run_stream_top(spark, str(tmp_path / "in/*"), str(tmp_path / "out"), str(tmp_path / "ck"), *WINDOW)
+    assert [sum(p["numInputRows"] for p in query.recentProgress) for query in queries] == [3, 2, 2]
+
+
 def test_ingest_notices_rewritten_files(spark, tmp_path):
     source, target = tmp_path / "in", str(tmp_path / "out")
     folder = str(source / "slow_queries.parquet")

@@ -73,6 +73,28 @@ def test_cut_last_record_is_reported(spark, tmp_path):
         (False, None, None), (True, None, "select 1\nuse x;\n+ 1")]
 
 
+def test_slow_log_lines_are_matched_once(spark, tmp_path):
+    header = "# Time: 2024-03-01 00:00:0{}Z\n# User@Host: app[app] @  [10.0.0.1]  Id: 7\n# Query_time: {}\n"
+    write(tmp_path / "db-a" / "slow.log", "".join([
+        header.format(1, "1.5  Lock_time: 0.25 Rows_sent: 3  Rows_examined: 99999999999999999999"),
+        "use ;\nSET timestamp=1;\nselect 1;\n",
+        header.format(2, "1.5  Lock_time: x Rows_sent: 3  Rows_examined: 4"), "SET timestamp=1;\nselect 2;\n",
+        "# Time: yesterday\n", "# Time: 2024-03-01T00:00:03Z\nuse a b;\nselect 3;\n"]))
+    read = slowlog_files.read_slow_log(spark, str(tmp_path))
+    found = [(r.start_time and r.start_time.second, r.user_host, r.query_time_us, r.lock_time_us, r.rows_sent,
+              r.rows_examined, r.db, r.sql_text, r.error) for r in read.collect()]
+    user = "app[app] @  [10.0.0.1]"
+    assert sorted(found) == [
+        (1, user, 1_500_000, 250_000, 3, None, "", "select 1", None),
+        (2, user, None, None, None, None, None, "select 2", "unreadable # Query_time line"),
+        (3, None, None, None, None, None, "a b", None, "truncated record: no statement ended by ';'; "
+         "unreadable # Query_time line; missing # User@Host line"),
+    ]
+    plan = read._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(line) for line in (slowlog_files.TIME_LINE, slowlog_files.QUERY_LINE, slowlog_files.USE_LINE)] == [
+        1, 1, 1]
+
+
 def test_export_of_nothing_and_of_failing_pairs(spark, tmp_path, monkeypatch):
     source = spark.createDataFrame([("i", "d", c, 1) for c in "abc"],
                                    "instance_id string, database string, collection string, n int")
